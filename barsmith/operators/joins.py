@@ -1,0 +1,19 @@
+"""Join helpers that only broadcast a side of proven size."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count we broadcast without asking the planner.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows. Stops reading after
+    ``max_rows + 1`` rows, so the check stays cheap on a large side."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast when the side is small enough; otherwise leave the
+    choice to adaptive execution (shuffle join with skew splitting)."""
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
