@@ -87,3 +87,42 @@ def with_views(sql: str, **views: str) -> str:
 def with_decoded_ticks(sql: str, **views: str) -> str:
     """``sql`` over the decoded ticks view ``ticks`` plus further views."""
     return with_views(sql, ticks=DECODED_TICKS_SQL, **views)
+
+
+def _duck_time(field: str) -> str:
+    return (f"timezone('UTC', TRY_CAST(CASE WHEN json_type(j, '$.{field}') = 'VARCHAR' THEN j->>'$.{field}' END "
+            f"AS TIMESTAMPTZ))")
+
+
+# DuckDB SQL that decodes the published bar topic (view `bar_records`).
+DECODED_BARS_SQL = f"""
+SELECT "partition", "offset", timezone('UTC', "timestamp") AS broker_time, decode(key) AS key,
+       {_duck_text('symbol')} AS symbol, {_duck_double('vwap_price_per_sec')} AS vwap_price_per_sec,
+       {_duck_bigint('volume_till_now')} AS volume_till_now, {_duck_bigint('size_per_sec')} AS size_per_sec,
+       {_duck_time('last_data_time')} AS last_data_time, {_duck_bool('isContinuous')} AS "isContinuous",
+       {_duck_time('start')} AS start, {_duck_time('end')} AS "end", {_duck_time('current_time')} AS "current_time"
+FROM (SELECT *, CASE WHEN is_object THEN CAST(v AS JSON) END AS j
+      FROM (SELECT r.*, v, coalesce(CASE WHEN json_valid(v) THEN json_type(v) = 'OBJECT' END, false) AS is_object
+            FROM (SELECT *, decode(value) AS v FROM bar_records) r))
+"""
+
+# DuckDB SQL that decodes landed frames (view `feed_frames`) and applies the
+# subscription rule with a correlated lookup of the latest request.
+DECODED_FRAMES_SQL = f"""
+SELECT f.*, coalesce((
+         SELECT action FROM subscriptions s
+         WHERE s.gateway = f.gateway AND s.channel = 'trades' AND upper(trim(s.symbol)) = f.payload_symbol
+           AND s.requested_at <= f.received_at_tz
+         ORDER BY s.requested_at DESC, s.sub_id DESC LIMIT 1) = 'subscribe', false) AS subscribed
+FROM (
+  SELECT frame_id, gateway, timezone('UTC', received_at) AS received_at, received_at AS received_at_tz, frame,
+         parsed, CASE WHEN parsed THEN {_duck_text('event')} END AS event,
+         CASE WHEN parsed THEN {_duck_text('channel')} END AS channel,
+         CASE WHEN json_type(j, '$.data') = 'OBJECT' THEN CAST(json_extract(j, '$.data') AS VARCHAR) END AS payload,
+         CASE WHEN json_type(j, '$.data') = 'OBJECT' THEN
+              CASE json_type(j, '$.data.symbol') WHEN 'VARCHAR' THEN j->>'$.data.symbol' WHEN 'NULL' THEN NULL
+                   ELSE CAST(json_extract(j, '$.data.symbol') AS VARCHAR) END END AS payload_symbol
+  FROM (SELECT *, CASE WHEN parsed THEN CAST(frame AS JSON) END AS j
+        FROM (SELECT *, coalesce(CASE WHEN json_valid(frame) THEN json_type(frame) = 'OBJECT' END, false) AS parsed
+              FROM feed_frames))) f
+"""

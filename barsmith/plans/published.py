@@ -100,3 +100,72 @@ def backfill_bar_table(spark: SparkSession, data_dir: str, out_dir: str | None =
     merged = both.groupBy("symbol", "start").agg(*[F.min_by(c, "_prefer").alias(c) for c in cols])
     out = output_folder(spark, "backfill_bar_table", out_dir)
     return materialize(merged.select(*BAR_COLUMNS, "source"), out)
+
+
+# DuckDB SQL over the decoded bars view `decoded`, to test the plans above.
+PUBLICATIONS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER w AS rn, count(*) OVER (PARTITION BY symbol, vwap_price_per_sec, volume_till_now,
+         size_per_sec, last_data_time, "isContinuous", start, "end") AS copies
+  FROM decoded
+  WINDOW w AS (PARTITION BY symbol, vwap_price_per_sec, volume_till_now, size_per_sec, last_data_time,
+               "isContinuous", start, "end" ORDER BY broker_time, "partition", "offset"))
+WHERE rn = 1
+"""
+
+CONSOLIDATED_SQL = """
+SELECT symbol, start, start + INTERVAL 1 SECOND AS "end",
+       sum(vwap_price_per_sec * size_per_sec) FILTER (WHERE vwap_price_per_sec IS NOT NULL AND size_per_sec IS NOT NULL)
+           / nullif(sum(size_per_sec), 0) AS vwap_price_per_sec,
+       last(volume_till_now ORDER BY "current_time" NULLS FIRST, broker_time, "partition", "offset")
+           FILTER (WHERE volume_till_now IS NOT NULL) AS volume_till_now,
+       sum(size_per_sec) AS size_per_sec,
+       last(last_data_time ORDER BY "current_time" NULLS FIRST, broker_time, "partition", "offset") AS last_data_time,
+       last("isContinuous" ORDER BY "current_time" NULLS FIRST, broker_time, "partition", "offset")
+           FILTER (WHERE "isContinuous" IS NOT NULL) AS "isContinuous",
+       last("current_time" ORDER BY "current_time" NULLS FIRST, broker_time, "partition", "offset") AS "current_time",
+       count(*) AS parts
+FROM pubs WHERE start IS NOT NULL GROUP BY symbol, start
+"""
+
+BAR_SPLITS_SQL = """
+SELECT symbol, start, count(*) AS publications, sum(copies) AS records,
+       min("current_time") AS first_published, max("current_time") AS last_published
+FROM pubs GROUP BY symbol, start HAVING count(*) >= 2
+"""
+
+UPSERTED_BARS_SQL = """
+SELECT symbol, start, "end", vwap_price_per_sec, volume_till_now, size_per_sec, last_data_time, "isContinuous",
+       "current_time", "partition", "offset" FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, start ORDER BY broker_time DESC, "partition" DESC, "offset" DESC) AS rn
+  FROM decoded WHERE symbol IS NOT NULL AND start IS NOT NULL) WHERE rn = 1
+"""
+
+PUBLISHED_1M_SQL = """
+SELECT symbol,
+       sum(vwap_price_per_sec * size_per_sec) FILTER (WHERE vwap_price_per_sec IS NOT NULL AND size_per_sec IS NOT NULL)
+           / nullif(sum(size_per_sec), 0) AS vwap_price_per_sec,
+       last(volume_till_now ORDER BY start) FILTER (WHERE volume_till_now IS NOT NULL) AS volume_till_now,
+       sum(size_per_sec) AS size_per_sec, last(last_data_time ORDER BY start) AS last_data_time,
+       last("isContinuous" ORDER BY start) FILTER (WHERE "isContinuous" IS NOT NULL) AS "isContinuous",
+       date_trunc('minute', start) AS start, date_trunc('minute', start) + INTERVAL 1 MINUTE AS "end",
+       TIMESTAMP '2025-09-12 00:00:00' AS "current_time"
+FROM merged GROUP BY symbol, date_trunc('minute', start)
+"""
+
+PUBLISH_LATENCY_SQL = """
+SELECT symbol, CAST(start AS DATE) AS day, count(*) AS publications,
+       avg((epoch_us("current_time") - epoch_us("end")) / 1e6) AS avg_latency_s,
+       max((epoch_us("current_time") - epoch_us("end")) / 1e6) AS max_latency_s,
+       count(*) FILTER (WHERE epoch_us("current_time") - epoch_us("end") > 1000000) AS over_1s
+FROM pubs WHERE "current_time" IS NOT NULL AND "end" IS NOT NULL GROUP BY ALL
+"""
+
+BACKFILL_SQL = """
+SELECT symbol, vwap_price_per_sec, volume_till_now, size_per_sec, last_data_time, "isContinuous", start, "end",
+       "current_time", 'ticks' AS source FROM bars
+UNION ALL
+SELECT m.symbol, m.vwap_price_per_sec, m.volume_till_now, m.size_per_sec, m.last_data_time, m."isContinuous",
+       m.start, m."end", m."current_time", 'published' AS source
+FROM merged m ANTI JOIN bars b ON m.symbol IS NOT DISTINCT FROM b.symbol AND m.start = b.start
+"""
