@@ -133,7 +133,7 @@ SELECT symbol,
        make_timestamp(b) AS start, make_timestamp(b + {width_us}) AS "end",
        TIMESTAMP '2025-09-12 00:00:00' AS "current_time"
 FROM (SELECT *, epoch_us(time) - epoch_us(time) % {width_us} AS b FROM {source} WHERE time IS NOT NULL)
-GROUP BY symbol, b
+GROUP BY {group}symbol, b
 """
 
 # DuckDB SQL for the trailing mean over the bars view `bars`.

@@ -1,7 +1,7 @@
 """Readers and writers: topics (Kafka or their Parquet twins), landed tables
 and keyed-record sinks."""
 
-from barsmith.sources.tables import read_table, work_folder
+from barsmith.sources.tables import read_table, shared_folder, work_folder
 from barsmith.sources.records import (
     kafka_options,
     read_records,
@@ -11,5 +11,5 @@ from barsmith.sources.records import (
 
 __all__ = [
     "kafka_options", "read_records", "read_records_stream", "read_table",
-    "work_folder", "write_keyed_records",
+    "shared_folder", "work_folder", "write_keyed_records",
 ]

@@ -12,18 +12,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
-def work_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the cluster's shared
-    checkpoint folder (``spark.checkpoint.dir``).
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     The setting is read from the session. Only when it is unset, as in a
-    local test session, a temporary folder is created and registered as the
-    checkpoint folder, so later calls share it."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    local test session, a temporary folder is created and registered, so
+    later calls and ``DataFrame.checkpoint`` share it."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         base = tempfile.mkdtemp(prefix="barsmith-")
         spark.conf.set("spark.checkpoint.dir", base)
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
-    return os.path.join(base.rstrip("/"), "barsmith", job, uuid.uuid4().hex)
+    return base
+
+
+def work_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` under the shared folder."""
+    return os.path.join(shared_folder(spark).rstrip("/"), "barsmith", job, uuid.uuid4().hex)
