@@ -31,6 +31,28 @@ def add_micros(ts: Column, micros: int) -> Column:
     return F.timestamp_micros(F.unix_micros(ts) + F.lit(micros))
 
 
+def bar_aggregates(order: Column) -> list[Column]:
+    """Aggregate columns of a bar; ``order`` is the arrival-order column."""
+    return [
+        F.sum(notional(F.col("price"), F.col("size"))).alias("_notional"),
+        F.sum("size").alias("size_per_sec"),
+        last_non_null(F.col("volume"), order).alias("volume_till_now"),
+        last_by(F.col("time"), order).alias("last_data_time"),
+        last_non_null(F.col("isContinuous"), order).alias("isContinuous"),
+    ]
+
+
+def bar_columns(start: Column, end: Column, as_of: Column | None = None) -> list[Column]:
+    """Project aggregated bar rows to the published bar columns."""
+    return [
+        F.col("symbol"),
+        ratio(F.col("_notional"), F.col("size_per_sec")).alias("vwap_price_per_sec"),
+        F.col("volume_till_now"), F.col("size_per_sec"), F.col("last_data_time"), F.col("isContinuous"),
+        start.alias("start"), end.alias("end"),
+        (as_of if as_of is not None else F.current_timestamp()).alias("current_time"),
+    ]
+
+
 def vwap_bars(ticks: DataFrame, width="1 second", order: str = "arrival", *,
               group_by: tuple = (), as_of: Column | None = None) -> DataFrame:
     """One bar per symbol (null symbol is its own group) and ``width`` bucket.
@@ -49,26 +71,8 @@ def vwap_bars(ticks: DataFrame, width="1 second", order: str = "arrival", *,
     id for per-batch partial bars)."""
     w = duration_micros(width)
     keyed = ticks.where(F.col("time").isNotNull()).withColumn("start", floor_time(F.col("time"), w))
-    o = F.col(order)
-    agg = keyed.groupBy(*group_by, "symbol", "start").agg(
-        F.sum(notional(F.col("price"), F.col("size"))).alias("_notional"),
-        F.sum("size").alias("size_per_sec"),
-        last_non_null(F.col("volume"), o).alias("volume_till_now"),
-        last_by(F.col("time"), o).alias("last_data_time"),
-        last_non_null(F.col("isContinuous"), o).alias("isContinuous"),
-    )
-    return agg.select(
-        *group_by,
-        "symbol",
-        ratio(F.col("_notional"), F.col("size_per_sec")).alias("vwap_price_per_sec"),
-        "volume_till_now",
-        "size_per_sec",
-        "last_data_time",
-        "isContinuous",
-        "start",
-        add_micros(F.col("start"), w).alias("end"),
-        (as_of if as_of is not None else F.current_timestamp()).alias("current_time"),
-    )
+    agg = keyed.groupBy(*group_by, "symbol", "start").agg(*bar_aggregates(F.col(order)))
+    return agg.select(*group_by, *bar_columns(F.col("start"), add_micros(F.col("start"), w), as_of))
 
 
 def window_totals(ticks: DataFrame, width="1 hour") -> DataFrame:
