@@ -110,13 +110,13 @@ def decode_bars(records: DataFrame) -> DataFrame:
 
     Missing fields are null, unknown ones ignored; text that is not a JSON
     object gives null bar fields. Times are parsed from ISO-8601 text with
-    zone."""
-    parsed = F.from_json(F.col("value").cast("string"), BAR_PAYLOAD_SCHEMA)
-    cols = [F.col("partition"), F.col("offset"), F.col("timestamp").alias("broker_time"),
-            F.col("key").cast("string").alias("key")]
+    zone. The JSON is parsed once per record (unpacked by a generator, so
+    the parse is not copied into later filters)."""
+    parsed = records.select(
+        "partition", "offset", F.col("timestamp").alias("broker_time"), F.col("key").cast("string").alias("key"),
+        F.inline(F.array(F.from_json(F.col("value").cast("string"), BAR_PAYLOAD_SCHEMA))))
+    cols = []
     for name in BAR_COLUMNS:
-        if name in ("last_data_time", "start", "end", "current_time"):
-            cols.append(_iso_time(parsed[name]).alias(name))
-        else:
-            cols.append(parsed[name].alias(name))
-    return records.select(*cols)
+        c = F.col(name)
+        cols.append((_iso_time(c) if name in ("last_data_time", "start", "end", "current_time") else c).alias(name))
+    return parsed.select("partition", "offset", "broker_time", "key", *cols)

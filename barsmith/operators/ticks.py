@@ -9,20 +9,28 @@ from barsmith.schemas import TICK_FIELDS, TICK_PAYLOAD_SCHEMA
 ARRIVAL = "arrival"
 
 
-def decode_payload(text: Column, fields=TICK_FIELDS) -> list[Column]:
-    """Typed payload columns from tick JSON text.
-
-    A field of the wrong JSON kind (a quoted or fractional number for a
-    bigint, a quoted number for a double) becomes null on its own; text that
-    is not a JSON object nulls every field. ``time`` becomes a timestamp."""
-    parsed = F.from_json(text, TICK_PAYLOAD_SCHEMA)
-    cols = []
-    for name in fields:
-        if name == "time":
-            cols.append(event_time_from_micros(parsed["time"]).alias("time"))
-        else:
-            cols.append(parsed[name].alias(name))
-    return cols
+def with_payload(df: DataFrame, text: Column, fields=TICK_FIELDS, keep=None) -> DataFrame:
+    """``keep`` columns (default: all) plus typed payload fields parsed from
+    tick JSON ``text``.
+
+    The text is parsed exactly once per record: the parsed struct is
+    unpacked by a generator (``inline``), which the optimizer does not
+    inline into later projections or pushed-down filters, as it would a
+    plain ``from_json(...)`` column referenced per field. A field of the wrong JSON kind (a
+    quoted or fractional number for a bigint, a quoted number for a double)
+    becomes null on its own; text that is not a JSON object nulls every
+    field. ``time`` becomes a timestamp."""
+    keep = list(df.columns if keep is None else keep)
+    parsed = df.select(*keep, F.inline(F.array(F.from_json(text, TICK_PAYLOAD_SCHEMA))))
+    cols = [event_time_from_micros(F.col("time")).alias("time") if name == "time" else F.col(name)
+            for name in fields]
+    return parsed.select(*keep, *cols)
+
+
+def payload_field(text: Column, name: str) -> Column:
+    """One text-typed payload field (``symbol``, ``exchange``, ...) from tick
+    JSON, parsed with the tick schema."""
+    return F.from_json(text, TICK_PAYLOAD_SCHEMA)[name].alias(name)
 
 
 def parse_ticks(records: DataFrame, fields=TICK_FIELDS, *, with_arrival: bool = False,
@@ -33,16 +41,17 @@ def parse_ticks(records: DataFrame, fields=TICK_FIELDS, *, with_arrival: bool =
     ``with_arrival`` adds the arrival-order key (broker timestamp, partition,
     offset); ``with_status`` adds ``is_object`` (value is one complete JSON
     object); ``keep_value`` keeps the raw value text."""
-    text = F.col("value").cast("string")
-    cols = decode_payload(text, fields) + [
-        F.col("partition"), F.col("offset"), F.col("timestamp").alias("broker_time")]
+    base = records.select(F.col("value").cast("string").alias("_text"), "partition", "offset",
+                          F.col("timestamp").alias("broker_time"))
+    t = with_payload(base, F.col("_text"), fields)
+    extra = []
     if with_arrival:
-        cols.append(arrival_key(F.col("timestamp"), F.col("partition"), F.col("offset")).alias(ARRIVAL))
+        extra.append(arrival_key(F.col("broker_time"), F.col("partition"), F.col("offset")).alias(ARRIVAL))
     if with_status:
-        cols.append(is_json_object(text).alias("is_object"))
+        extra.append(is_json_object(F.col("_text")).alias("is_object"))
     if keep_value:
-        cols.append(text.alias("value_text"))
-    return records.select(*cols)
+        extra.append(F.col("_text").alias("value_text"))
+    return t.select(*fields, "partition", "offset", "broker_time", *extra)
 
 
 def with_record_arrival(records: DataFrame) -> DataFrame:

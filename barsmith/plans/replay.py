@@ -12,7 +12,7 @@ from barsmith.functions import seconds_between
 from barsmith.operators.averages import trailing_mean
 from barsmith.operators.bars import vwap_bars
 from barsmith.operators.replay import closed_by, final_watermark_micros, kept, mark_late, with_batch
-from barsmith.operators.ticks import decode_payload, with_record_arrival
+from barsmith.operators.ticks import with_payload, with_record_arrival
 from barsmith.plans.bars import latest_bars
 from barsmith.plans.common import BAR_FIELDS, load_ticks
 from barsmith.plans.feed import feed_ticks, ingest
@@ -86,8 +86,8 @@ def stream_dedupe_ticks(spark: SparkSession, data_dir: str, delay=DELAY) -> Data
     watermark join is a broadcast of per-second rows."""
     rec = with_record_arrival(read_table(spark, data_dir, "tick_records"))
     by_value = Window.partitionBy("value")
-    rec = rec.select("*", decode_payload(F.col("value").cast("string"), ("time",))[0],
-                     F.count(F.lit(1)).over(by_value).alias("copies"))
+    rec = with_payload(rec, F.col("value").cast("string"), ("time",))
+    rec = rec.withColumn("copies", F.count(F.lit(1)).over(by_value))
     marked, _ = mark_late(with_batch(rec, "timestamp"), delay)
     ranked = kept(marked).withColumn("_n", F.row_number().over(by_value.orderBy("arrival")))
     return ranked.where("_n = 1").select("partition", "offset", "key", "value",

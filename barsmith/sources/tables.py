@@ -8,8 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from a folder of ``<name>.parquet`` tables."""
-    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    """Read table ``name`` from a folder of ``<name>.parquet`` tables.
+
+    A large table arrives in many file splits and is read as is. A table
+    that yields fewer splits than the session has task slots (one row group,
+    say) is spread round-robin first, so the JSON decoding that follows runs
+    on every core instead of one."""
+    df = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        df = df.repartition(slots)
+    return df
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -12,7 +12,7 @@ from barsmith.functions import arrival_key, duration_micros, seconds_between, ut
 from barsmith.operators.bars import bar_aggregates, bar_columns, decode_bars, vwap_bars
 from barsmith.operators.feed import classify_frames, decode_frames, forwarded_records
 from barsmith.operators.published import consolidate, publications
-from barsmith.operators.ticks import decode_payload, parse_ticks
+from barsmith.operators.ticks import parse_ticks, with_payload
 from barsmith.schemas import BAR_COLUMNS, TICK_COLUMNS
 from barsmith.streaming.sinks import BatchFolder, UpsertTable, publish_bar_batch
 
@@ -216,7 +216,7 @@ def start_dedupe_ticks(records: DataFrame, out: str, checkpoint: str, *, delay="
     """Drop re-sent records (same value bytes) within the event-time
     watermark and append the kept ones, partitioned by key. State holds the
     values seen within the watermark delay."""
-    t = records.select("*", decode_payload(F.col("value").cast("string"), ("time",))[0])
+    t = with_payload(records, F.col("value").cast("string"), ("time",))
     t = t.where(F.col("time").isNotNull()).withWatermark("time", delay).dropDuplicatesWithinWatermark(["value"])
     rows = t.select("partition", "offset", "key", "value", F.col("timestamp").alias("broker_time"))
     return _start(rows, _append(lambda df: df, out, "key"), checkpoint, trigger)
