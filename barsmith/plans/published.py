@@ -27,7 +27,11 @@ def read_published_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _publications(spark, data_dir) -> DataFrame:
-    return publications(decoded_bar_records(spark, data_dir, with_arrival=True))
+    # Hash on (symbol, start) once: the publication window, the merge window
+    # and the merge aggregate all cluster on a superset of these keys, so
+    # they reuse this single shuffle. A second holds only a few records.
+    decoded = decoded_bar_records(spark, data_dir, with_arrival=True).repartition("symbol", "start")
+    return publications(decoded)
 
 
 def dedupe_replayed_bars(spark: SparkSession, data_dir: str) -> DataFrame:

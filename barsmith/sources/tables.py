@@ -12,12 +12,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     A large table arrives in many file splits and is read as is. A table
     that yields fewer splits than the session has task slots (one row group,
-    say) is spread round-robin first, so the JSON decoding that follows runs
-    on every core instead of one."""
+    say) is hash-spread first, so the JSON decoding that follows runs on
+    every core instead of one. Hashing on the record position keeps the
+    spread deterministic when a task is retried."""
     df = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
     slots = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
-        df = df.repartition(slots)
+        by = [c for c in ("partition", "offset") if c in df.columns] or df.columns[:1]
+        df = df.repartition(slots, *by)
     return df
 
 
