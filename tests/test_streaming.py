@@ -73,3 +73,58 @@ def test_replay_plan_equals_the_stream_on_the_golden_set(spark):
     assert [r.offset for r in marked.where("late").collect()] == [11]
     final = closed_by(vwap_bars(kept(marked), "1 second"), final_watermark_micros(wm))
     assert sorted(bar_tuple(r.asDict()) for r in final.collect()) == sorted(e[:7] for e in EXPECTED)
+
+
+def test_moving_average_stream_chains_after_final_bars(spark, tmp_path):
+    src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    write_batches(spark, src)
+    _run(jobs.start_moving_average(_source(spark, src), out, ck, trigger=ONE_FILE_PER_BATCH))
+    import datetime as dt
+    from tests.golden import T0
+    rows = spark.read.parquet(os.path.join(out, "averages")).collect()
+    got = sorted((r.symbol, int((r.start.replace(tzinfo=dt.timezone.utc) - T0).total_seconds()), r.ma_price, r.ma_points)
+                 for r in rows)
+    assert got == sorted((e[0], e[1], e[7], e[8]) for e in EXPECTED)
+
+
+def test_lander_resumes_without_loss_or_repeat(spark, tmp_path):
+    src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    write_batches(spark, src, files={0, 1, 2})
+    _run(jobs.start_land_ticks(_source(spark, src), out, ck, ONE_FILE_PER_BATCH))
+    write_batches(spark, src, files={3, 4, 5})
+    _run(jobs.start_land_ticks(_source(spark, src), out, ck, ONE_FILE_PER_BATCH))
+    offsets = sorted(r.offset for r in jobs.landed_ticks(spark, out).collect())
+    assert offsets == sorted(t[1] for t in GOLDEN)
+
+
+def test_live_merge_of_partial_bars_equals_the_batch_merge(spark, tmp_path):
+    from barsmith.operators.bars import encode_bars
+    from barsmith.operators.published import consolidate, publications
+    from barsmith.functions import arrival_key
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    # Per-batch partial bars of the golden set, published as a bar topic.
+    ticks = with_batch(parse_ticks(golden_records(spark), with_arrival=True), "broker_time")
+    parts = vwap_bars(ticks, "1 second", group_by=("batch",))
+    recs = encode_bars(parts.withColumn("current_time", F.col("batch") + F.expr("INTERVAL 1 SECOND")),
+                       keep=("batch",))
+    recs = recs.select("key", "value", F.lit("bars_out").alias("topic"), F.lit(0).alias("partition"),
+                       F.row_number().over(Window.orderBy("batch", "key")).cast("long").alias("offset"), F.col("batch").alias("timestamp"), F.lit(1).alias("timestampType"))
+    rows = recs.toPandas()
+    src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    os.makedirs(src)
+    for i, (_, g) in enumerate(rows.groupby("timestamp", sort=True)):
+        path = os.path.join(src, f"b{i:03d}.parquet")
+        g.to_parquet(path, index=False, coerce_timestamps="us", allow_truncated_timestamps=True)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    _run(jobs.start_consolidate(_source(spark, src), out, ck, ONE_FILE_PER_BATCH))
+    live = jobs.consolidated_table(spark, out)
+    from barsmith.schemas import RECORD_SCHEMA
+    decoded = decode_bars(spark.read.schema(RECORD_SCHEMA).parquet(src)).withColumn(
+        "arrival", arrival_key(F.col("broker_time"), F.col("partition"), F.col("offset")))
+    batch = consolidate(publications(decoded))
+    cols = ["symbol", "start", "vwap_price_per_sec", "size_per_sec", "volume_till_now", "parts"]
+    assert sorted((tuple(r) for r in live.select(*cols).collect()), key=repr) == \
+        sorted((tuple(r) for r in batch.select(*cols).collect()), key=repr)
+    merged = {(r.symbol, r.parts) for r in live.collect()}
+    assert ("2330", 3) in merged
