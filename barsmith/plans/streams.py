@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from barsmith.plans.common import output_folder, sub
-from barsmith.schemas import FRAME_SCHEMA
-from barsmith.sources import read_records_stream, read_table
+from barsmith.sources import read_frames_stream, read_records_stream, read_table
 from barsmith.streaming import jobs
 
 UNTIL_CAUGHT_UP = {"availableNow": True}
@@ -24,7 +23,7 @@ def _source(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.readStream.schema(FRAME_SCHEMA).parquet(os.path.join(data_dir, "feed_frames*.parquet"))
+    return read_frames_stream(spark, os.path.join(data_dir, "feed_frames*.parquet"))
 
 
 def run(query: StreamingQuery) -> None:

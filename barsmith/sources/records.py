@@ -8,7 +8,7 @@ The Parquet twin has the same columns; it is what tests and replays use."""
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.schemas import RECORD_SCHEMA
+from barsmith.schemas import FRAME_SCHEMA, RECORD_SCHEMA
 
 
 def kafka_options(servers: str, topic: str, starting_offsets: str = "earliest",
@@ -62,3 +62,17 @@ def write_keyed_records(records: DataFrame, path: str | None = None, *, kafka: d
     out = records.select(*cols)
     out = out.repartition(partitions, "key") if partitions else out.repartition("key")
     out.write.mode(mode).parquet(path)
+
+
+def read_frames(spark: SparkSession, path: str) -> DataFrame:
+    """Landed feed frames (one JSON text per row, with gateway and receipt
+    time) as a batch table."""
+    return spark.read.schema(FRAME_SCHEMA).parquet(path)
+
+
+def read_frames_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed feed frames as a stream of new files under ``path``."""
+    reader = spark.readStream.schema(FRAME_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(path)

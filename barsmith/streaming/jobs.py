@@ -14,7 +14,9 @@ from barsmith.operators.feed import classify_frames, decode_frames, forwarded_re
 from barsmith.operators.published import consolidate, publications
 from barsmith.operators.ticks import parse_ticks, with_payload
 from barsmith.schemas import BAR_COLUMNS, TICK_COLUMNS
-from barsmith.streaming.sinks import BatchFolder, UpsertTable, publish_bar_batch
+from barsmith.streaming.sinks import BatchFolder, KafkaTopic, UpsertTable, publish_bar_batch
+
+__all__ = ["KafkaTopic", "UpsertTable"]
 
 BAR_FIELDS = ("symbol", "price", "size", "volume", "isContinuous", "time")
 EVERY_SECOND = {"processingTime": "1 second"}
@@ -40,12 +42,14 @@ def stream_bars(records: DataFrame, width="1 second", delay="1 minute") -> DataF
 
 
 def start_final_bars(records: DataFrame, out: str, checkpoint: str, *, width="1 second", delay="1 minute",
-                     trigger: dict | None = None) -> StreamingQuery:
+                     trigger: dict | None = None, publish_to=None) -> StreamingQuery:
     """Final bars in append mode: a bar is published once, when the
     watermark passes its end. Lands ``<out>/bars`` and publishes keyed JSON
-    records to ``<out>/published``."""
+    records to ``<out>/published``, or to ``publish_to`` (e.g. a
+    ``KafkaTopic``)."""
     bars = stream_bars(records, width, delay).drop("window")
-    table, published = BatchFolder(os.path.join(out, "bars")), BatchFolder(os.path.join(out, "published"), "key")
+    table = BatchFolder(os.path.join(out, "bars"))
+    published = publish_to or BatchFolder(os.path.join(out, "published"), "key")
     return _start(bars, lambda df, i: publish_bar_batch(df, i, table, published), checkpoint, trigger, "append")
 
 
@@ -73,11 +77,12 @@ def latest_bar_table(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_partial_bars(records: DataFrame, out: str, checkpoint: str, *, width="1 second",
-                       trigger: dict | None = None) -> StreamingQuery:
+                       trigger: dict | None = None, publish_to=None) -> StreamingQuery:
     """The per-batch job: each micro-batch is reduced to bars on its own and
     published; nothing is kept across batches, so a second that spans
     batches yields one partial bar per batch."""
-    table, published = BatchFolder(os.path.join(out, "bars")), BatchFolder(os.path.join(out, "published"), "key")
+    table = BatchFolder(os.path.join(out, "bars"))
+    published = publish_to or BatchFolder(os.path.join(out, "published"), "key")
 
     def sink(df, i):
         ticks = parse_ticks(df, BAR_FIELDS, with_arrival=True)

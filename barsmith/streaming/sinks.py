@@ -42,7 +42,20 @@ class UpsertTable(BatchFolder):
         return latest.select(*[c for c in log.columns if c != BATCH])
 
 
-def publish_bar_batch(bars: DataFrame, batch_id: int, table: BatchFolder, records: BatchFolder) -> None:
+class KafkaTopic:
+    """Keyed records of each micro-batch produced to a Kafka topic (at least
+    once: a replayed batch is produced again). Same interface as
+    ``BatchFolder`` for the publishing jobs."""
+
+    def __init__(self, servers: str, topic: str):
+        self.servers, self.topic = servers, topic
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        (df.select("key", "value").write.format("kafka")
+         .option("kafka.bootstrap.servers", self.servers).option("topic", self.topic).save())
+
+
+def publish_bar_batch(bars: DataFrame, batch_id: int, table: BatchFolder, records) -> None:
     """Land a batch of bars and publish them as keyed JSON records. Empty
     batches write nothing."""
     if bars.isEmpty():

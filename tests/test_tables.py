@@ -38,7 +38,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, sf01, job, sql, key):
+def test_job_matches_duckdb_sql(spark, sf01, job, sql, key):
     got = spark_pdf(job(spark, sf01))
     want = duck(sf01).sql(sql).df()
     assert_frames_equal(got, want, key, ignore=("current_time",))
