@@ -225,3 +225,33 @@ def start_dedupe_ticks(records: DataFrame, out: str, checkpoint: str, *, delay="
     t = t.where(F.col("time").isNotNull()).withWatermark("time", delay).dropDuplicatesWithinWatermark(["value"])
     rows = t.select("partition", "offset", "key", "value", F.col("timestamp").alias("broker_time"))
     return _start(rows, _append(lambda df: df, out, "key"), checkpoint, trigger)
+
+
+def feed_records(forwarded: DataFrame, partitions: int) -> DataFrame:
+    """Forwarded frames in the raw topic's record layout: a symbol keeps one
+    partition (hash of the key), the frame id is the position and the
+    receipt time the append time."""
+    part = F.pmod(F.hash(F.col("key")), F.lit(partitions)).cast("int")
+    return forwarded.select("key", "value", F.lit("trades_raw").alias("topic"), part.alias("partition"),
+                            F.col("frame_id").alias("offset"), F.col("received_at").alias("timestamp"),
+                            F.lit(1).alias("timestampType"))
+
+
+def start_feed_to_bars(spark: SparkSession, frames: DataFrame, subscriptions: DataFrame, out: str,
+                       checkpoint: str, *, partitions: int = 5, width="1 second", delay="1 minute",
+                       trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+    """The whole service as two chained streams, each with its own
+    checkpoint: frames -> subscription filter -> keyed raw records in
+    ``<out>/raw`` (partitioned by key), then raw records -> final bars in
+    ``<out>/bars`` with keyed JSON in ``<out>/published``."""
+    from barsmith.schemas import RECORD_SCHEMA
+    raw = os.path.join(out, "raw")
+    ingest = _start(frames, _append(lambda df: feed_records(forwarded_records(classify_frames(df, subscriptions)),
+                                                            partitions), raw, "key"),
+                    os.path.join(checkpoint, "ingest"), trigger)
+    if (trigger or {}).get("availableNow"):
+        ingest.awaitTermination()
+    records = spark.readStream.schema(RECORD_SCHEMA).parquet(raw)
+    bars = start_final_bars(records, out, os.path.join(checkpoint, "bars"), width=width, delay=delay,
+                            trigger=trigger)
+    return ingest, bars

@@ -25,3 +25,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sf01():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def sf001_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
