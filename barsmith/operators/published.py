@@ -17,11 +17,14 @@ DECODED = ("partition", "offset", "broker_time", "key") + BAR_COLUMNS
 
 
 def publications(decoded: DataFrame, order: str = "arrival") -> DataFrame:
-    """One row per publication: the decoded columns of its earliest record
-    and ``copies``, the number of its records."""
+    """One row per publication: the decoded columns of its earliest record,
+    ``copies`` (the number of its records) and ``first_stamp`` /
+    ``last_stamp`` (least and greatest publication stamp of its copies)."""
     ident = Window.partitionBy(*IDENTITY)
     ranked = decoded.select("*", F.row_number().over(ident.orderBy(order)).alias("_n"),
-                            F.count(F.lit(1)).over(ident).alias("copies"))
+                            F.count(F.lit(1)).over(ident).alias("copies"),
+                            F.min("current_time").over(ident).alias("first_stamp"),
+                            F.max("current_time").over(ident).alias("last_stamp"))
     return ranked.where("_n = 1").drop("_n")
 
 

@@ -53,11 +53,12 @@ def consolidate_published_bars(spark: SparkSession, data_dir: str, out_dir: str
 
 def published_bar_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds published as two or more partial bars: publications, records
-    and the first and last publication stamps."""
+    (copies included) and the first and last publication stamps over all
+    those records."""
     pubs = _publications(spark, data_dir)
     agg = pubs.groupBy("symbol", "start").agg(
         F.count(F.lit(1)).alias("publications"), F.sum("copies").alias("records"),
-        F.min("current_time").alias("first_published"), F.max("current_time").alias("last_published"))
+        F.min("first_stamp").alias("first_published"), F.max("last_stamp").alias("last_published"))
     return agg.where(F.col("publications") >= 2)
 
 
@@ -133,9 +134,11 @@ FROM pubs WHERE start IS NOT NULL GROUP BY symbol, start
 """
 
 BAR_SPLITS_SQL = """
-SELECT symbol, start, count(*) AS publications, sum(copies) AS records,
-       min("current_time") AS first_published, max("current_time") AS last_published
-FROM pubs GROUP BY symbol, start HAVING count(*) >= 2
+SELECT p.symbol, p.start, p.publications, r.records, r.first_published, r.last_published
+FROM (SELECT symbol, start, count(*) AS publications FROM pubs GROUP BY ALL HAVING count(*) >= 2) p
+JOIN (SELECT symbol, start, count(*) AS records, min("current_time") AS first_published,
+             max("current_time") AS last_published FROM decoded GROUP BY ALL) r
+  ON p.symbol IS NOT DISTINCT FROM r.symbol AND p.start IS NOT DISTINCT FROM r.start
 """
 
 UPSERTED_BARS_SQL = """
