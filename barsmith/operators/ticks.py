@@ -21,12 +21,31 @@ def with_payload(df: DataFrame, text: Column, fields=TICK_FIELDS, keep=None) ->
     becomes null on its own; text that is not a JSON object nulls every
     field. ``time`` becomes a timestamp."""
     keep = list(df.columns if keep is None else keep)
-    parsed = df.select(*keep, F.inline(F.array(F.from_json(text, TICK_PAYLOAD_SCHEMA))))
-    cols = [event_time_from_micros(F.col("time")).alias("time") if name == "time" else F.col(name)
-            for name in fields]
+    parsed = df.select(*keep, text.alias("_raw"), F.inline(F.array(F.from_json(text, TICK_PAYLOAD_SCHEMA))))
+    cols = []
+    for name in fields:
+        if name == "time":
+            cols.append(event_time_from_micros(F.col("time")).alias("time"))
+        elif name in TEXT_FIELDS:
+            cols.append(_digits_as_written(F.col(name), F.col("_raw"), name).alias(name))
+        else:
+            cols.append(F.col(name))
     return parsed.select(*keep, *cols)
 
 
+# Payload fields read as text; a bare JSON number there keeps its digits.
+TEXT_FIELDS = ("symbol", "type", "exchange", "market", "serial", "id", "channel")
+
+
+def _digits_as_written(value: Column, raw: Column, name: str) -> Column:
+    """The JSON reader re-prints a bare non-integer number in a text field
+    (``10000000.0`` becomes ``1.0E7``). In that rare case take the number's
+    digits from the raw text instead; every other value passes through."""
+    reprinted = value.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$") & ~value.rlike(r"^-?[0-9]+$")
+    token = F.regexp_extract(raw, '"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return F.when(reprinted & (token != ""), token).otherwise(value)
+
+
 def payload_field(text: Column, name: str) -> Column:
     """One text-typed payload field (``symbol``, ``exchange``, ...) from tick
     JSON, parsed with the tick schema."""
