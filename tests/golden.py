@@ -85,3 +85,11 @@ def bar_tuple(r):
     return (r["symbol"], sec, r["vwap_price_per_sec"], r["size_per_sec"], r["volume_till_now"], last_ms,
             r["isContinuous"])
 
+
+
+def write_records(spark: SparkSession, path: str, rows, mtime: int) -> None:
+    """Write topic record tuples as one Parquet file with a given
+    modification time (the order a file stream reads it in)."""
+    df = spark.createDataFrame(rows, RECORD_SCHEMA).toPandas()
+    df.to_parquet(path, index=False, coerce_timestamps="us", allow_truncated_timestamps=True)
+    os.utime(path, (mtime, mtime))

@@ -150,3 +150,16 @@ def test_feed_to_bars_service_chains_two_checkpointed_streams(spark, tmp_path, s
     cols = ["symbol", "start", "vwap_price_per_sec", "size_per_sec", "volume_till_now", "last_data_time"]
     assert sorted((tuple(r) for r in live.select(*cols).collect()), key=repr) == \
         sorted((tuple(r) for r in closed.select(*cols).collect()), key=repr)
+
+
+def test_dedupe_stream_drops_a_resend_within_the_watermark(spark, tmp_path):
+    import datetime as dt
+    from tests.golden import T0, payload, record, write_records
+    src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    write_batches(spark, src, files={0, 1})
+    # A made-up re-send: tick 5's exact bytes again, one broker second later, in a new file.
+    again = [record(payload("2330", 1000, 103.0, 20, 70, True), "2330", 0, 99, T0 + dt.timedelta(seconds=2))]
+    write_records(spark, os.path.join(src, "batch-002.parquet"), again, 1_700_000_002)
+    _run(jobs.start_dedupe_ticks(_source(spark, src), out, ck, trigger=ONE_FILE_PER_BATCH))
+    offsets = sorted(r.offset for r in spark.read.parquet(out).collect())
+    assert offsets == [1, 2, 3, 4, 5, 6, 7, 8]
