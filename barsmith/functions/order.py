@@ -53,3 +53,12 @@ def last_non_null(value: Column, order: Column) -> Column:
 def last_by(value: Column, order: Column) -> Column:
     """``value`` of the latest row by ``order``, even when it is null."""
     return F.max_by(value, order)
+
+
+def split_arrival(key: Column) -> tuple[Column, Column, Column]:
+    """(broker timestamp, partition, offset) back from an ``arrival_key``
+    built with a position."""
+    ts = F.floor(key / _pow10(_PART_DIGITS + _OFFSET_DIGITS)).cast("bigint")
+    part = F.pmod(F.floor(key / _pow10(_OFFSET_DIGITS)), F.lit(10 ** _PART_DIGITS)).cast("int")
+    offset = F.pmod(key, _pow10(_OFFSET_DIGITS)).cast("bigint")
+    return F.timestamp_micros(ts), part, offset

@@ -1,20 +1,33 @@
-"""Producer re-sends: records whose value bytes repeat."""
+"""Producer re-sends: records whose value bytes repeat.
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+One value may be sent very many times, so copies are folded by hash
+aggregation, not by a window over the value: the map side collapses each
+task's copies to one row per (value, key) before the shuffle, and a second,
+much smaller aggregate picks the first copy. The first copy's broker time,
+partition and offset come back out of its packed arrival key."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-def rank_copies(records: DataFrame, by="value", order="arrival") -> DataFrame:
-    """Add ``copy_no`` (1 for the earliest record of each ``by`` value in
-    ``order``) and ``copies`` (records sharing the value).
+from barsmith.functions.order import split_arrival
 
-    The shuffle is on the value itself; copies of one value are few, so no
-    group is large."""
-    w = Window.partitionBy(by).orderBy(order)
-    return records.select("*", F.row_number().over(w).alias("copy_no"),
-                          F.count(F.lit(1)).over(Window.partitionBy(by)).alias("copies"))
 
+def first_copies(records: DataFrame, by="value", order="arrival", *, only=None) -> DataFrame:
+    """One row per distinct ``by`` value: ``by``, ``copies`` (all records
+    with the value), the first record's ``key``, ``partition``, ``offset``,
+    ``timestamp`` and ``order`` key, and ``last_timestamp`` (latest broker
+    time among the copies).
 
-def first_copies(records: DataFrame, by="value", order="arrival") -> DataFrame:
-    """The earliest record of each distinct ``by`` value, with ``copies``."""
-    return rank_copies(records, by, order).where("copy_no = 1").drop("copy_no")
+    With ``only`` (a boolean column), the first copy is chosen among the
+    records where it holds; values with none are left out, while ``copies``
+    still counts every record."""
+    eligible = F.col(order) if only is None else F.when(only, F.col(order))
+    per_key = records.groupBy(by, "key").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(eligible).alias("_first"), F.max("timestamp").alias("_last"))
+    agg = per_key.groupBy(by).agg(
+        F.sum("_n").alias("copies"), F.min("_first").alias(order),
+        F.min_by("key", "_first").alias("key"), F.max("_last").alias("last_timestamp"))
+    ts, part, offset = split_arrival(F.col(order))
+    return agg.where(F.col(order).isNotNull()).select(
+        by, "key", part.alias("partition"), offset.alias("offset"), ts.alias("timestamp"), order, "copies",
+        "last_timestamp")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions import floor_time, last_by, last_non_null
+from barsmith.functions.order import split_arrival
 from barsmith.operators.bars import add_micros, ratio
 from barsmith.schemas import BAR_COLUMNS
 
@@ -16,16 +17,37 @@ IDENTITY = tuple(c for c in BAR_COLUMNS if c != "current_time")
 DECODED = ("partition", "offset", "broker_time", "key") + BAR_COLUMNS
 
 
+# Published prices carry at most a few decimals; weighting them as exact
+# decimals makes merged prices independent of summation order.
+WEIGHT_DECIMAL = "decimal(24,8)"
+
+
+def weighted_price():
+    """vwap x size as an exact decimal, null unless both are present."""
+    return F.when(F.col("vwap_price_per_sec").isNotNull() & F.col("size_per_sec").isNotNull(),
+                  F.col("vwap_price_per_sec").cast(WEIGHT_DECIMAL) * F.col("size_per_sec"))
+
+
 def publications(decoded: DataFrame, order: str = "arrival") -> DataFrame:
     """One row per publication: the decoded columns of its earliest record,
     ``copies`` (the number of its records) and ``first_stamp`` /
-    ``last_stamp`` (least and greatest publication stamp of its copies)."""
-    ident = Window.partitionBy(*IDENTITY)
-    ranked = decoded.select("*", F.row_number().over(ident.orderBy(order)).alias("_n"),
-                            F.count(F.lit(1)).over(ident).alias("copies"),
-                            F.min("current_time").over(ident).alias("first_stamp"),
-                            F.max("current_time").over(ident).alias("last_stamp"))
-    return ranked.where("_n = 1").drop("_n")
+    ``last_stamp`` (least and greatest publication stamp of its copies).
+
+    A replayed batch may copy one publication very many times, so copies are
+    folded by a two-stage hash aggregate (map-side combine first), not by a
+    window over the publication; the earliest record's position comes back
+    out of its packed arrival key."""
+    per_key = decoded.groupBy(*IDENTITY, "key").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(order).alias("_first"),
+        F.min_by("current_time", order).alias("_stamp"),
+        F.min("current_time").alias("_fs"), F.max("current_time").alias("_ls"))
+    agg = per_key.groupBy(*IDENTITY).agg(
+        F.sum("_n").alias("copies"), F.min("_first").alias(order), F.min_by("key", "_first").alias("key"),
+        F.min_by("_stamp", "_first").alias("current_time"),
+        F.min("_fs").alias("first_stamp"), F.max("_ls").alias("last_stamp"))
+    ts, part, offset = split_arrival(F.col(order))
+    return agg.select(part.alias("partition"), offset.alias("offset"), ts.alias("broker_time"), "key",
+                      *BAR_COLUMNS, "copies", "first_stamp", "last_stamp", order)
 
 
 def consolidate(pubs: DataFrame, order: str = "arrival") -> DataFrame:
@@ -41,8 +63,7 @@ def consolidate(pubs: DataFrame, order: str = "arrival") -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("symbol", "start").orderBy("current_time", order))
     ranked = parts.withColumn("_rank", rank)
     r = F.col("_rank")
-    weighted = F.when(F.col("vwap_price_per_sec").isNotNull() & F.col("size_per_sec").isNotNull(),
-                      F.col("vwap_price_per_sec") * F.col("size_per_sec"))
+    weighted = weighted_price()
     agg = ranked.groupBy("symbol", "start").agg(
         F.sum(weighted).alias("_weighted"),
         F.sum("size_per_sec").alias("size_per_sec"),
@@ -66,8 +87,7 @@ def rollup(bars: DataFrame, width="1 minute") -> DataFrame:
     w = duration_micros(width)
     keyed = bars.withColumn("_bucket", floor_time(F.col("start"), w)).withColumn("_o", F.unix_micros("start"))
     o = F.col("_o")
-    weighted = F.when(F.col("vwap_price_per_sec").isNotNull() & F.col("size_per_sec").isNotNull(),
-                      F.col("vwap_price_per_sec") * F.col("size_per_sec"))
+    weighted = weighted_price()
     agg = keyed.groupBy("symbol", "_bucket").agg(
         F.sum(weighted).alias("_weighted"),
         F.sum("size_per_sec").alias("size_per_sec"),

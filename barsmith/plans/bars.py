@@ -71,7 +71,7 @@ def dedup_vwap_bars_1s(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-second bars where a re-sent record (same value bytes as an earlier
     record) counts once; the first copy defines arrival order."""
     records = with_record_arrival(read_table(spark, data_dir, "tick_records"))
-    first = first_copies(records.select("value", "timestamp", "partition", "offset", "arrival"))
+    first = first_copies(records.select("key", "value", "timestamp", "partition", "offset", "arrival"))
     ticks = parse_ticks(first, BAR_FIELDS, with_arrival=True)
     return vwap_bars(ticks, "1 second")
 

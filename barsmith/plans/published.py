@@ -27,11 +27,7 @@ def read_published_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _publications(spark, data_dir) -> DataFrame:
-    # Hash on (symbol, start) once: the publication window, the merge window
-    # and the merge aggregate all cluster on a superset of these keys, so
-    # they reuse this single shuffle. A second holds only a few records.
-    decoded = decoded_bar_records(spark, data_dir, with_arrival=True).repartition("symbol", "start")
-    return publications(decoded)
+    return publications(decoded_bar_records(spark, data_dir, with_arrival=True))
 
 
 def dedupe_replayed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +116,7 @@ WHERE rn = 1
 
 CONSOLIDATED_SQL = """
 SELECT symbol, start, start + INTERVAL 1 SECOND AS "end",
-       sum(vwap_price_per_sec * size_per_sec) FILTER (WHERE vwap_price_per_sec IS NOT NULL AND size_per_sec IS NOT NULL)
+       CAST(sum(CAST(vwap_price_per_sec AS DECIMAL(24,8)) * size_per_sec) FILTER (WHERE vwap_price_per_sec IS NOT NULL AND size_per_sec IS NOT NULL) AS DOUBLE)
            / nullif(sum(size_per_sec), 0) AS vwap_price_per_sec,
        last(volume_till_now ORDER BY "current_time" NULLS FIRST, broker_time, "partition", "offset")
            FILTER (WHERE volume_till_now IS NOT NULL) AS volume_till_now,
@@ -150,7 +146,7 @@ SELECT symbol, start, "end", vwap_price_per_sec, volume_till_now, size_per_sec,
 
 PUBLISHED_1M_SQL = """
 SELECT symbol,
-       sum(vwap_price_per_sec * size_per_sec) FILTER (WHERE vwap_price_per_sec IS NOT NULL AND size_per_sec IS NOT NULL)
+       CAST(sum(CAST(vwap_price_per_sec AS DECIMAL(24,8)) * size_per_sec) FILTER (WHERE vwap_price_per_sec IS NOT NULL AND size_per_sec IS NOT NULL) AS DOUBLE)
            / nullif(sum(size_per_sec), 0) AS vwap_price_per_sec,
        last(volume_till_now ORDER BY start) FILTER (WHERE volume_till_now IS NOT NULL) AS volume_till_now,
        sum(size_per_sec) AS size_per_sec, last(last_data_time ORDER BY start) AS last_data_time,

@@ -5,11 +5,12 @@ it is replayed one micro-batch per second of broker time they leave exactly
 these tables. Computing them directly serves backfills after an outage and
 audits of a live run (see ``operators.replay`` for the watermark rule)."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.functions import seconds_between
 from barsmith.operators.averages import trailing_mean
+from barsmith.operators.dedupe import first_copies
 from barsmith.operators.bars import vwap_bars
 from barsmith.operators.replay import closed_by, final_watermark_micros, kept, mark_late, with_batch
 from barsmith.operators.ticks import with_payload, with_record_arrival
@@ -82,16 +83,13 @@ def stream_late_tick_quarantine(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_dedupe_ticks(spark: SparkSession, data_dir: str, delay=DELAY) -> DataFrame:
     """Records kept by the watermarked dedupe stream: timed, not late, first
     of their value bytes among kept records; ``copies`` counts the value over
-    the whole topic. Both windows share one shuffle on the value; the
+    the whole topic. One pass of two-stage aggregation on the value; the
     watermark join is a broadcast of per-second rows."""
     rec = with_record_arrival(read_table(spark, data_dir, "tick_records"))
-    by_value = Window.partitionBy("value")
     rec = with_payload(rec, F.col("value").cast("string"), ("time",))
-    rec = rec.withColumn("copies", F.count(F.lit(1)).over(by_value))
     marked, _ = mark_late(with_batch(rec, "timestamp"), delay)
-    ranked = kept(marked).withColumn("_n", F.row_number().over(by_value.orderBy("arrival")))
-    return ranked.where("_n = 1").select("partition", "offset", "key", "value",
-                                         F.col("timestamp").alias("broker_time"), "copies")
+    first = first_copies(marked, only=F.col("time").isNotNull() & ~F.col("late"))
+    return first.select("partition", "offset", "key", "value", F.col("timestamp").alias("broker_time"), "copies")
 
 
 def stream_partial_bars(spark: SparkSession, data_dir: str) -> DataFrame:

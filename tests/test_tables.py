@@ -127,3 +127,27 @@ def test_bar_plan_is_one_hash_aggregate_shuffle_without_python(spark, sf01):
     assert "HashAggregate" in plan and "SortAggregate" not in plan
     assert plan.count("hashpartitioning(symbol") == 1
     assert "Python" not in plan and plan.count("from_json(") == 1
+
+
+def test_rejects_and_forwarded_frames_cover_every_frame_once(spark, sf01):
+    frames = {r.frame_id for r in spark.read.parquet(f"{sf01}/feed_frames.parquet").select("frame_id").collect()}
+    fwd = [r.frame_id for r in feed.ingest_feed(spark, sf01).select("frame_id").collect()]
+    rej = [r.frame_id for r in feed.feed_frame_rejects(spark, sf01).select("frame_id").collect()]
+    assert len(fwd) + len(rej) == len(frames) and set(fwd) | set(rej) == frames and not set(fwd) & set(rej)
+
+
+def test_partial_bars_conserve_traded_size(spark, sf01):
+    from pyspark.sql import functions as F
+    part = replay.stream_partial_bars(spark, sf01).agg(F.sum("size_per_sec")).first()[0]
+    whole = bars.vwap_bars_1s(spark, sf01).agg(F.sum("size_per_sec")).first()[0]
+    assert part == whole
+
+
+def test_lag_quantiles_are_within_one_percent_rank(spark, sf01, decoded):
+    d = decoded[decoded.time.notna()].copy()
+    d["lag"] = (d.broker_time - d.time).dt.total_seconds()
+    groups = {p: g.lag.to_numpy() for p, g in d.groupby("partition")}
+    for r in ticks.approx_ingest_lag_quantiles(spark, sf01).collect():
+        vals = groups[r.partition]
+        assert r.timed == len(vals)
+        assert all(_rank_ok(vals, v, q) for v, q in ((r.p50, .5), (r.p90, .9), (r.p99, .99)))
