@@ -4,6 +4,7 @@ and checkpoint folders, and returns the running ``StreamingQuery``."""
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -253,3 +254,37 @@ def start_feed_to_bars(spark: SparkSession, frames: DataFrame, subscriptions: Da
     bars = start_final_bars(records, out, os.path.join(checkpoint, "bars"), width=width, delay=delay,
                             trigger=trigger)
     return ingest, bars
+
+
+def start_late_quarantine(records: DataFrame, out: str, checkpoint: str, *, delay="1 minute",
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Side output of the watermarked bar stream: ticks that arrive at or
+    before the watermark (greatest event time of all earlier micro-batches
+    minus ``delay``) are appended to ``<out>/late`` with that watermark.
+
+    Spark drops late rows without exposing them, so this job keeps its own
+    watermark: each micro-batch appends its greatest event time to
+    ``<out>/maxima`` (one row per batch id, overwritten on replay) and reads
+    the maximum of earlier batch ids back."""
+    d = duration_micros(delay)
+    maxima, late = os.path.join(out, "maxima"), BatchFolder(os.path.join(out, "late"))
+
+    def sink(df, i):
+        t = parse_ticks(df, ("symbol", "time")).where(F.col("time").isNotNull()).persist()
+        spark = df.sparkSession
+        try:
+            prev = spark.read.parquet(maxima).where(F.col("batch_id") < i).agg(F.max("mx")).first()[0]
+        except AnalysisException:  # no earlier batch has recorded a maximum yet
+            prev = None
+        if prev is not None:
+            rows = t.where(F.unix_micros("time") <= F.lit(prev - d)).select(
+                "partition", "offset", "symbol", "time", "broker_time",
+                seconds_between(F.col("broker_time"), F.col("time")).alias("lag_seconds"),
+                F.timestamp_micros(F.lit(prev - d)).alias("watermark"))
+            if not rows.isEmpty():
+                late.write(rows, i)
+        mx = t.agg(F.max(F.unix_micros("time")).alias("mx"))
+        if mx.first()[0] is not None:
+            mx.write.mode("overwrite").parquet(os.path.join(maxima, f"batch_id={i}"))
+        t.unpersist()
+    return _start(records, sink, checkpoint, trigger)

@@ -163,3 +163,13 @@ def test_dedupe_stream_drops_a_resend_within_the_watermark(spark, tmp_path):
     _run(jobs.start_dedupe_ticks(_source(spark, src), out, ck, trigger=ONE_FILE_PER_BATCH))
     offsets = sorted(r.offset for r in spark.read.parquet(out).collect())
     assert offsets == [1, 2, 3, 4, 5, 6, 7, 8]
+
+
+def test_late_quarantine_stream_keeps_the_late_tick(spark, tmp_path):
+    import datetime as dt
+    from tests.golden import T0
+    src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    write_batches(spark, src)
+    _run(jobs.start_late_quarantine(_source(spark, src), out, ck, trigger=ONE_FILE_PER_BATCH))
+    rows = spark.read.parquet(os.path.join(out, "late")).collect()
+    assert [(r.offset, r.watermark) for r in rows] == [(11, (T0 + dt.timedelta(seconds=61)).replace(tzinfo=None))]
