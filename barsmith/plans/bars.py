@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from barsmith.functions import seconds_between, utc_day
 from barsmith.operators.averages import trailing_mean
 from barsmith.operators.bars import encode_bars as encode_bar_records
-from barsmith.operators.bars import vwap_bars, window_totals
+from barsmith.operators.bars import latest_bars, vwap_bars, window_totals
 from barsmith.operators.dedupe import first_copies
 from barsmith.operators.ticks import parse_ticks, with_record_arrival
 from barsmith.plans.common import BAR_FIELDS, load_ticks, materialize, output_folder, sub
-from barsmith.schemas import BAR_COLUMNS
 from barsmith.sources import read_table, write_keyed_records
 
 # Publication stamp used when bars are encoded for a fixed, reproducible run.
@@ -81,15 +80,6 @@ def latest_bar_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_bars(tick_bars(spark, data_dir, "1 second"))
 
 
-def latest_bars(bars: DataFrame) -> DataFrame:
-    """Per non-null symbol, every column of its bar with the greatest start.
-    One hash aggregate (one max_by per column), no window over a symbol."""
-    cols = [c for c in BAR_COLUMNS if c != "symbol"]
-    agg = (bars.where(F.col("symbol").isNotNull()).groupBy("symbol")
-           .agg(*[F.max_by(c, F.unix_micros("start")).alias(c) for c in cols]))
-    return agg.select(*BAR_COLUMNS)
-
-
 def moving_average_5s(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing five-second mean of one-second bar prices per symbol."""
     bars = tick_bars(spark, data_dir, "1 second")

@@ -8,7 +8,7 @@ from barsmith.operators.averages import trailing_mean
 from barsmith.operators.bars import decode_bars
 from barsmith.operators.published import DECODED, consolidate, publications, rollup, upsert_last_write
 from barsmith.plans.bars import tick_bars
-from barsmith.plans.common import materialize, output_folder, sub
+from barsmith.plans.common import materialize, output_folder
 from barsmith.schemas import BAR_COLUMNS
 from barsmith.sources import read_table
 

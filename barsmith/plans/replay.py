@@ -14,7 +14,7 @@ from barsmith.operators.dedupe import first_copies
 from barsmith.operators.bars import vwap_bars
 from barsmith.operators.replay import closed_by, final_watermark_micros, kept, mark_late, with_batch
 from barsmith.operators.ticks import with_payload, with_record_arrival
-from barsmith.plans.bars import latest_bars
+from barsmith.operators.bars import latest_bars
 from barsmith.plans.common import BAR_FIELDS, load_ticks
 from barsmith.plans.feed import feed_ticks, ingest
 from barsmith.sources import read_table

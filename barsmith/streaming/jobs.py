@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barsmith.functions import arrival_key, duration_micros, seconds_between, utc_day
-from barsmith.operators.bars import bar_aggregates, bar_columns, decode_bars, vwap_bars
+from barsmith.operators.bars import bar_aggregates, bar_columns, decode_bars, latest_bars, vwap_bars
 from barsmith.operators.feed import classify_frames, decode_frames, forwarded_records
 from barsmith.operators.published import consolidate, publications
 from barsmith.operators.ticks import parse_ticks, with_payload
@@ -71,7 +71,6 @@ def live_bars_table(spark: SparkSession, out: str) -> DataFrame:
 
 def latest_bar_table(spark: SparkSession, out: str) -> DataFrame:
     """Per-symbol latest bar, read from the live bars table."""
-    from barsmith.plans.bars import latest_bars
     return latest_bars(live_bars_table(spark, out))
 
 
