@@ -30,12 +30,17 @@ def publish_bars(bars: DataFrame, path: str) -> None:
     write_keyed_records(encode_bar_records(bars), path)
 
 
-def vwap_bars_1s(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def vwap_bars_1s(spark: SparkSession, data_dir: str, out_dir: str | None = None, *,
+                 kafka_servers: str | None = None, bar_topic: str = "bars_out") -> DataFrame:
     """One-second bars per symbol, landed as a bar table and published as
-    keyed JSON records (key = symbol, value = bar JSON)."""
+    keyed JSON records (key = symbol, value = bar JSON), to a folder and,
+    with ``kafka_servers``, to ``bar_topic``."""
     out = output_folder(spark, "vwap_bars_1s", out_dir)
     bars = materialize(tick_bars(spark, data_dir, "1 second"), sub(out, "bars"))
     publish_bars(bars, sub(out, "records"))
+    if kafka_servers:
+        write_keyed_records(encode_bar_records(bars), kafka={"kafka.bootstrap.servers": kafka_servers},
+                            topic=bar_topic)
     return bars
 
 
