@@ -18,12 +18,20 @@ from barsmith.streaming import jobs
 UNTIL_CAUGHT_UP = {"availableNow": True}
 
 
+def _spread(spark: SparkSession, stream: DataFrame, *by: str) -> DataFrame:
+    # A landed table arrives as one or a few files; hash-spread its records
+    # over the task slots (on their position, so a retried task sees the
+    # same rows) so decoding does not run in a single task.
+    return stream.repartition(spark.sparkContext.defaultParallelism, *by)
+
+
 def _source(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return read_records_stream(spark, os.path.join(data_dir, f"{table}*.parquet"))
+    return _spread(spark, read_records_stream(spark, os.path.join(data_dir, f"{table}*.parquet")),
+                   "partition", "offset")
 
 
 def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_frames_stream(spark, os.path.join(data_dir, "feed_frames*.parquet"))
+    return _spread(spark, read_frames_stream(spark, os.path.join(data_dir, "feed_frames*.parquet")), "frame_id")
 
 
 def run(query: StreamingQuery) -> None:
