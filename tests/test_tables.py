@@ -26,6 +26,9 @@ CASES = [
     (venues.volume_continuity_check, with_views(venues.VOLUME_CONTINUITY_SQL, ticks=DECODED_TICKS_SQL),
      ["exchange", "symbol", "day"]),
     (venues.top_symbols_by_notional, with_views(venues.TOP_SYMBOLS_SQL, ticks=DECODED_TICKS_SQL), ["day", "rank"]),
+    (venues.closing_auction_bars, with_views(venues.CLOSING_AUCTION_SQL, ticks=DECODED_TICKS_SQL),
+     ["exchange", "symbol", "day"]),
+    (venues.odd_lot_share, with_views(venues.ODD_LOT_SHARE_SQL, ticks=DECODED_TICKS_SQL), ["exchange", "symbol", "day"]),
     (published.consolidate_published_bars,
      with_views(published.CONSOLIDATED_SQL, decoded=DECODED_BARS_SQL, pubs=published.PUBLICATIONS_SQL),
      ["symbol", "start"]),
