@@ -113,7 +113,12 @@ SELECT f.*, coalesce((
          SELECT action FROM subscriptions s
          WHERE s.gateway = f.gateway AND s.channel = 'trades' AND upper(trim(s.symbol)) = f.payload_symbol
            AND s.requested_at <= f.received_at_tz
-         ORDER BY s.requested_at DESC, s.sub_id DESC LIMIT 1) = 'subscribe', false) AS subscribed
+         ORDER BY s.requested_at DESC, s.sub_id DESC LIMIT 1) = 'subscribe', false) AS subscribed,
+       coalesce((
+         SELECT action FROM subscriptions s
+         WHERE s.gateway = f.gateway AND s.channel = 'books' AND upper(trim(s.symbol)) = f.payload_symbol
+           AND s.requested_at <= f.received_at_tz
+         ORDER BY s.requested_at DESC, s.sub_id DESC LIMIT 1) = 'subscribe', false) AS books_subscribed
 FROM (
   SELECT frame_id, gateway, timezone('UTC', received_at) AS received_at, received_at AS received_at_tz, frame,
          parsed, CASE WHEN parsed THEN {_duck_text('event')} END AS event,

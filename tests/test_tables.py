@@ -34,6 +34,7 @@ CASES = [
      ["symbol", "start"]),
     (feed.ingest_feed, with_views(feed.FORWARDED_SQL, frames=DECODED_FRAMES_SQL), ["frame_id"]),
     (feed.subscription_coverage, with_views(feed.COVERAGE_SQL, frames=DECODED_FRAMES_SQL), ["gateway", "symbol"]),
+    (feed.book_spread_1m, with_views(feed.BOOK_SPREAD_SQL, frames=DECODED_FRAMES_SQL), ["symbol", "minute"]),
     (replay.stream_final_bars,
      with_views(replay.CLOSED_BARS_SQL, ticks=DECODED_TICKS_SQL, replayed=replay.REPLAYED_TICKS_SQL,
                 kept=replay.KEPT_TICKS_SQL, bars=_bars_sql(SECOND, "kept")), ["symbol", "start"]),
