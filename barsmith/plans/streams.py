@@ -88,3 +88,16 @@ def stream_consolidate_published_bars(spark: SparkSession, data_dir: str, out_di
     run(jobs.start_consolidate(_source(spark, data_dir, "bar_records"), sub(out, "table"), sub(out, "checkpoint"),
                                UNTIL_CAUGHT_UP))
     return jobs.consolidated_table(spark, sub(out, "table"))
+
+
+def stream_late_tick_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Late ticks set aside by the live quarantine stream, with the
+    watermark of their broker second."""
+    out = output_folder(spark, "stream_late_tick_quarantine", out_dir)
+    run(jobs.start_late_quarantine(_source(spark, data_dir, "tick_records"), sub(out, "table"),
+                                   sub(out, "checkpoint"), trigger=UNTIL_CAUGHT_UP))
+    try:
+        return spark.read.parquet(sub(out, "table/late")).drop("batch_id")
+    except Exception:  # nothing was late: an empty table of the same columns
+        return spark.createDataFrame([], "partition int, offset bigint, symbol string, time timestamp, "
+                                         "broker_time timestamp, lag_seconds double, watermark timestamp")

@@ -12,7 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from barsmith.functions import arrival_key, duration_micros, seconds_between, utc_day
 from barsmith.operators.bars import bar_aggregates, bar_columns, decode_bars, latest_bars, vwap_bars
 from barsmith.operators.feed import classify_frames, decode_frames, forwarded_records
+from barsmith.operators.joins import broadcast_if_small
 from barsmith.operators.published import consolidate, publications
+from barsmith.operators.replay import watermarks_from_maxima, with_batch
 from barsmith.operators.ticks import parse_ticks, with_payload
 from barsmith.schemas import BAR_COLUMNS, TICK_COLUMNS
 from barsmith.streaming.sinks import BatchFolder, UpsertTable, publish_bar_batch
@@ -257,33 +259,59 @@ def start_feed_to_bars(spark: SparkSession, frames: DataFrame, subscriptions: Da
 
 def start_late_quarantine(records: DataFrame, out: str, checkpoint: str, *, delay="1 minute",
                           trigger: dict | None = None) -> StreamingQuery:
-    """Side output of the watermarked bar stream: ticks that arrive at or
-    before the watermark (greatest event time of all earlier micro-batches
-    minus ``delay``) are appended to ``<out>/late`` with that watermark.
-
-    Spark drops late rows without exposing them, so this job keeps its own
-    watermark: each micro-batch appends its greatest event time to
-    ``<out>/maxima`` (one row per batch id, overwritten on replay) and reads
-    the maximum of earlier batch ids back."""
+    """Side output of the watermarked bar stream: ticks whose event time is
+    at or before the watermark of their broker second (greatest event time
+    of all earlier broker seconds minus ``delay``) are appended to
+    ``<out>/late`` with that watermark.
+
+    Spark drops late rows without exposing them, so the job keeps its own
+    watermark, independent of how the stream is cut into micro-batches:
+    inside a micro-batch, a prefix scan over its broker seconds; across
+    micro-batches, a one-row summary per batch in ``<out>/summary`` (first
+    and last broker second, greatest event time below the last second and
+    at it). Only the previous batch's summary is read, so the state stays
+    constant. Records are assumed to arrive in broker-time order, as a
+    topic partition delivers them."""
     d = duration_micros(delay)
-    maxima, late = os.path.join(out, "maxima"), BatchFolder(os.path.join(out, "late"))
+    summaries, late = os.path.join(out, "summary"), BatchFolder(os.path.join(out, "late"))
+
+    def previous(spark, i):
+        try:
+            return spark.read.parquet(os.path.join(summaries, f"batch_id={i - 1}")).first()
+        except AnalysisException:  # first batch, nothing carried yet
+            return None
 
     def sink(df, i):
-        t = parse_ticks(df, ("symbol", "time")).where(F.col("time").isNotNull()).persist()
         spark = df.sparkSession
-        try:
-            prev = spark.read.parquet(maxima).where(F.col("batch_id") < i).agg(F.max("mx")).first()[0]
-        except AnalysisException:  # no earlier batch has recorded a maximum yet
-            prev = None
+        t = with_batch(parse_ticks(df, ("symbol", "time")), "broker_time").where(F.col("time").isNotNull())
+        prev = previous(spark, i) if i > 0 else None
+        cur = t.groupBy("batch").agg(F.max(F.unix_micros("time")).alias("mx"))
+        span = cur.agg(F.min(F.unix_micros("batch")).alias("a"), F.max(F.unix_micros("batch")).alias("b")).first()
+        if span["a"] is None:  # no timed tick: carry the summary forward
+            if prev is not None:
+                spark.createDataFrame([prev]).write.mode("overwrite").parquet(os.path.join(summaries, f"batch_id={i}"))
+            return
+        a, b = span["a"], span["b"]
+        carried, boundary = None, None
         if prev is not None:
-            rows = t.where(F.unix_micros("time") <= F.lit(prev - d)).select(
-                "partition", "offset", "symbol", "time", "broker_time",
-                seconds_between(F.col("broker_time"), F.col("time")).alias("lag_seconds"),
-                F.timestamp_micros(F.lit(prev - d)).alias("watermark"))
-            if not rows.isEmpty():
-                late.write(rows, i)
-        mx = t.agg(F.max(F.unix_micros("time")).alias("mx"))
-        if mx.first()[0] is not None:
-            mx.write.mode("overwrite").parquet(os.path.join(maxima, f"batch_id={i}"))
-        t.unpersist()
+            if prev["b"] == a:  # the batch continues the previous batch's last second
+                carried, boundary = prev["below"], prev["at_b"]
+            else:
+                carried = max(x for x in (prev["below"], prev["at_b"]) if x is not None)
+        extra = [(a - 1_000_000, carried), (a, boundary)]
+        extra_df = spark.createDataFrame([(x, m) for x, m in extra if m is not None], "b bigint, mx bigint")
+        per = cur.unionByName(extra_df.select(F.timestamp_micros("b").alias("batch"), "mx")) \
+            .groupBy("batch").agg(F.max("mx").alias("mx"))
+        wm = watermarks_from_maxima(per, delay)
+        marked = t.join(broadcast_if_small(wm.select("batch", "wm_us", "watermark")), "batch")
+        rows = marked.where(F.col("wm_us").isNotNull() & (F.unix_micros("time") <= F.col("wm_us"))).select(
+            "partition", "offset", "symbol", "time", "broker_time",
+            seconds_between(F.col("broker_time"), F.col("time")).alias("lag_seconds"), "watermark")
+        if not rows.isEmpty():
+            late.write(rows, i)
+        bsec = F.unix_micros("batch")
+        summ = per.agg(F.max(F.when(bsec < b, F.col("mx"))).alias("below"),
+                       F.max(F.when(bsec == b, F.col("mx"))).alias("at_b")).first()
+        spark.createDataFrame([(a, b, summ["below"], summ["at_b"])], "a bigint, b bigint, below bigint, at_b bigint") \
+            .write.mode("overwrite").parquet(os.path.join(summaries, f"batch_id={i}"))
     return _start(records, sink, checkpoint, trigger)

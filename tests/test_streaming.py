@@ -173,3 +173,20 @@ def test_late_quarantine_stream_keeps_the_late_tick(spark, tmp_path):
     _run(jobs.start_late_quarantine(_source(spark, src), out, ck, trigger=ONE_FILE_PER_BATCH))
     rows = spark.read.parquet(os.path.join(out, "late")).collect()
     assert [(r.offset, r.watermark) for r in rows] == [(11, (T0 + dt.timedelta(seconds=61)).replace(tzinfo=None))]
+
+
+def test_late_quarantine_does_not_depend_on_micro_batch_cuts(spark, tmp_path, sf001_dir):
+    from barsmith.plans import replay
+    from barsmith.sources import read_table
+    from tests.golden import write_records
+    want = sorted((r.partition, r.offset, r.watermark) for r in replay.stream_late_tick_quarantine(spark, sf001_dir).collect())
+    rec = read_table(spark, sf001_dir, "tick_records").orderBy("timestamp", "partition", "offset").collect()
+    src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    os.makedirs(src)
+    step = max(1, len(rec) // 7)  # seven uneven cuts, straight through broker seconds
+    for n, lo in enumerate(range(0, len(rec), step)):
+        write_records(spark, os.path.join(src, f"cut-{n:03d}.parquet"), [tuple(r) for r in rec[lo:lo + step]],
+                      1_700_000_000 + n)
+    _run(jobs.start_late_quarantine(_source(spark, src), out, ck, trigger=ONE_FILE_PER_BATCH))
+    got = sorted((r.partition, r.offset, r.watermark) for r in spark.read.parquet(os.path.join(out, "late")).collect())
+    assert got == want and len(want) > 0
