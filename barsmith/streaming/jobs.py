@@ -257,61 +257,94 @@ def start_feed_to_bars(spark: SparkSession, frames: DataFrame, subscriptions: Da
     return ingest, bars
 
 
-def start_late_quarantine(records: DataFrame, out: str, checkpoint: str, *, delay="1 minute",
-                          trigger: dict | None = None) -> StreamingQuery:
-    """Side output of the watermarked bar stream: ticks whose event time is
-    at or before the watermark of their broker second (greatest event time
-    of all earlier broker seconds minus ``delay``) are appended to
-    ``<out>/late`` with that watermark.
-
-    Spark drops late rows without exposing them, so the job keeps its own
-    watermark, independent of how the stream is cut into micro-batches:
-    inside a micro-batch, a prefix scan over its broker seconds; across
-    micro-batches, a one-row summary per batch in ``<out>/summary`` (first
-    and last broker second, greatest event time below the last second and
-    at it). Only the previous batch's summary is read, so the state stays
-    constant. Records are assumed to arrive in broker-time order, as a
-    topic partition delivers them."""
-    d = duration_micros(delay)
-    summaries, late = os.path.join(out, "summary"), BatchFolder(os.path.join(out, "late"))
-
-    def previous(spark, i):
+class BrokerSecondWatermark:
+    """The watermark rule "late when the event time is at or before the
+    greatest event time of all earlier broker seconds minus the delay",
+    applied to a stream however it is cut into micro-batches.
+
+    Inside a micro-batch it is a prefix scan over the batch's broker
+    seconds; across micro-batches each batch leaves a one-row summary in
+    ``folder`` (first and last broker second, greatest event time below
+    the last second and at it), and only the previous batch's summary is
+    read, so the state stays constant. Records are assumed to arrive in
+    broker-time order, as a topic partition delivers them."""
+
+    def __init__(self, folder: str, delay="1 minute"):
+        self.folder, self.delay = folder, delay
+
+    def _path(self, i):
+        return os.path.join(self.folder, f"batch_id={i}")
+
+    def previous(self, spark, i):
+        if i <= 0:
+            return None
         try:
-            return spark.read.parquet(os.path.join(summaries, f"batch_id={i - 1}")).first()
-        except AnalysisException:  # first batch, nothing carried yet
+            return spark.read.parquet(self._path(i - 1)).first()
+        except AnalysisException:  # nothing carried yet
             return None
 
-    def sink(df, i):
-        spark = df.sparkSession
-        t = with_batch(parse_ticks(df, ("symbol", "time")), "broker_time").where(F.col("time").isNotNull())
-        prev = previous(spark, i) if i > 0 else None
-        cur = t.groupBy("batch").agg(F.max(F.unix_micros("time")).alias("mx"))
+    @staticmethod
+    def greatest(summary):
+        """Greatest event time seen up to and including a summary's batch."""
+        if summary is None:
+            return None
+        vals = [v for v in (summary["below"], summary["at_b"]) if v is not None]
+        return max(vals) if vals else None
+
+    def mark(self, t: DataFrame, i: int):
+        """``t`` (with ``batch`` and ``time``) with ``watermark``, ``wm_us``
+        and ``late``; returns (marked, previous summary, this summary)."""
+        spark = t.sparkSession
+        prev = self.previous(spark, i)
+        cur = t.where(F.col("time").isNotNull()).groupBy("batch").agg(F.max(F.unix_micros("time")).alias("mx"))
         span = cur.agg(F.min(F.unix_micros("batch")).alias("a"), F.max(F.unix_micros("batch")).alias("b")).first()
+        schema = "a bigint, b bigint, below bigint, at_b bigint"
         if span["a"] is None:  # no timed tick: carry the summary forward
+            summ = prev
             if prev is not None:
-                spark.createDataFrame([prev]).write.mode("overwrite").parquet(os.path.join(summaries, f"batch_id={i}"))
-            return
+                spark.createDataFrame([tuple(prev)], schema).write.mode("overwrite").parquet(self._path(i))
+            marked = t.select("*", F.lit(None).cast("timestamp").alias("watermark"),
+                              F.lit(None).cast("bigint").alias("wm_us"), F.lit(False).alias("late"))
+            return marked, prev, summ
         a, b = span["a"], span["b"]
         carried, boundary = None, None
         if prev is not None:
-            if prev["b"] == a:  # the batch continues the previous batch's last second
+            if prev["b"] == a:  # this batch continues the previous batch's last second
                 carried, boundary = prev["below"], prev["at_b"]
             else:
-                carried = max(x for x in (prev["below"], prev["at_b"]) if x is not None)
-        extra = [(a - 1_000_000, carried), (a, boundary)]
-        extra_df = spark.createDataFrame([(x, m) for x, m in extra if m is not None], "b bigint, mx bigint")
-        per = cur.unionByName(extra_df.select(F.timestamp_micros("b").alias("batch"), "mx")) \
-            .groupBy("batch").agg(F.max("mx").alias("mx"))
-        wm = watermarks_from_maxima(per, delay)
-        marked = t.join(broadcast_if_small(wm.select("batch", "wm_us", "watermark")), "batch")
-        rows = marked.where(F.col("wm_us").isNotNull() & (F.unix_micros("time") <= F.col("wm_us"))).select(
+                carried = self.greatest(prev)
+        extra = [(x, m) for x, m in ((a - 1_000_000, carried), (a, boundary)) if m is not None]
+        extra_df = spark.createDataFrame(extra, "b bigint, mx bigint").select(
+            F.timestamp_micros("b").alias("batch"), "mx")
+        per = cur.unionByName(extra_df).groupBy("batch").agg(F.max("mx").alias("mx"))
+        wm = watermarks_from_maxima(per, self.delay)
+        marked = t.join(broadcast_if_small(wm.select("batch", "wm_us", "watermark")), "batch", "left")
+        late = (F.col("time").isNotNull() & F.col("wm_us").isNotNull()
+                & (F.unix_micros("time") <= F.col("wm_us")))
+        marked = marked.withColumn("late", late)
+        bsec = F.unix_micros("batch")
+        row = per.agg(F.max(F.when(bsec < b, F.col("mx"))).alias("below"),
+                      F.max(F.when(bsec == b, F.col("mx"))).alias("at_b")).first()
+        summ = (a, b, row["below"], row["at_b"])
+        spark.createDataFrame([summ], schema).write.mode("overwrite").parquet(self._path(i))
+        return marked, prev, spark.read.parquet(self._path(i)).first()
+
+
+def start_late_quarantine(records: DataFrame, out: str, checkpoint: str, *, delay="1 minute",
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Side output of the watermarked bar stream: ticks whose event time is
+    at or before the watermark of their broker second are appended to
+    ``<out>/late`` with that watermark. Spark drops late rows without
+    exposing them, so the job keeps its own ``BrokerSecondWatermark`` (in
+    ``<out>/summary``)."""
+    clock, late = BrokerSecondWatermark(os.path.join(out, "summary"), delay), BatchFolder(os.path.join(out, "late"))
+
+    def sink(df, i):
+        t = with_batch(parse_ticks(df, ("symbol", "time")), "broker_time").where(F.col("time").isNotNull())
+        marked, _, _ = clock.mark(t, i)
+        rows = marked.where("late").select(
             "partition", "offset", "symbol", "time", "broker_time",
             seconds_between(F.col("broker_time"), F.col("time")).alias("lag_seconds"), "watermark")
         if not rows.isEmpty():
             late.write(rows, i)
-        bsec = F.unix_micros("batch")
-        summ = per.agg(F.max(F.when(bsec < b, F.col("mx"))).alias("below"),
-                       F.max(F.when(bsec == b, F.col("mx"))).alias("at_b")).first()
-        spark.createDataFrame([(a, b, summ["below"], summ["at_b"])], "a bigint, b bigint, below bigint, at_b bigint") \
-            .write.mode("overwrite").parquet(os.path.join(summaries, f"batch_id={i}"))
     return _start(records, sink, checkpoint, trigger)
