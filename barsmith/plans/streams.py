@@ -101,3 +101,56 @@ def stream_late_tick_quarantine(spark: SparkSession, data_dir: str, out_dir: str
     except Exception:  # nothing was late: an empty table of the same columns
         return spark.createDataFrame([], "partition int, offset bigint, symbol string, time timestamp, "
                                          "broker_time timestamp, lag_seconds double, watermark timestamp")
+
+
+def _exact_bars(spark: SparkSession, data_dir: str, job: str, width="1 second", out_dir: str | None = None,
+                runs: int = 1) -> str:
+    out = output_folder(spark, job, out_dir)
+    for _ in range(runs):  # a later run resumes from the same checkpoint
+        run(jobs.start_exact_bars(_source(spark, data_dir, "tick_records"), sub(out, "table"), sub(out, "checkpoint"),
+                                  width=width, trigger=UNTIL_CAUGHT_UP))
+    return sub(out, "table")
+
+
+def _final(spark: SparkSession, table: str) -> DataFrame:
+    from barsmith.schemas import BAR_COLUMNS
+    try:
+        return spark.read.parquet(sub(table, "bars")).select(*BAR_COLUMNS)
+    except Exception:  # no bar closed
+        return spark.createDataFrame([], jobs.live_bars_schema())
+
+
+def stream_final_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Final one-second bars published by the watermarked bar stream."""
+    return _final(spark, _exact_bars(spark, data_dir, "stream_final_bars", out_dir=out_dir))
+
+
+def stream_bars_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The final-bar stream run, stopped and started again on the same
+    checkpoint: the second run resumes after the last completed batch and
+    publishes nothing twice."""
+    return _final(spark, _exact_bars(spark, data_dir, "stream_bars_restart", out_dir=out_dir, runs=2))
+
+
+def stream_vwap_bars_1m(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Final one-minute bars published by the watermarked bar stream."""
+    return _final(spark, _exact_bars(spark, data_dir, "stream_vwap_bars_1m", "1 minute", out_dir))
+
+
+def stream_live_bars_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The bars table the stream keeps fresh by upserting revised bars."""
+    return jobs.exact_live_bars(spark, _exact_bars(spark, data_dir, "stream_live_bars_upsert", out_dir=out_dir))
+
+
+def stream_latest_bar_per_symbol(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per-symbol latest bar, read from the stream's live bars table."""
+    from barsmith.operators.bars import latest_bars
+    live = jobs.exact_live_bars(spark, _exact_bars(spark, data_dir, "stream_latest_bar_per_symbol", out_dir=out_dir))
+    return latest_bars(live)
+
+
+def stream_moving_average(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Five-second moving average over the stream's final one-second bars."""
+    from barsmith.operators.averages import trailing_mean
+    bars = _final(spark, _exact_bars(spark, data_dir, "stream_moving_average", out_dir=out_dir))
+    return trailing_mean(bars, "5 seconds", "1 second", chunk="1 hour")

@@ -348,3 +348,101 @@ def start_late_quarantine(records: DataFrame, out: str, checkpoint: str, *, dela
         if not rows.isEmpty():
             late.write(rows, i)
     return _start(records, sink, checkpoint, trigger)
+
+
+def start_exact_bars(records: DataFrame, out: str, checkpoint: str, *, width="1 second", delay="1 minute",
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Bars under the broker-second watermark rule, however the stream is
+    cut into micro-batches.
+
+    Each micro-batch marks its late ticks (``BrokerSecondWatermark``) and
+    lands the kept ones in ``<out>/kept``, partitioned by event hour. Then:
+
+    - ``<out>/live``: every bar the batch touched, recomputed from all kept
+      ticks of its second and upserted by (symbol, start) — the update-mode
+      table, open bars included;
+    - ``<out>/bars`` and ``<out>/published``: the bars whose end the
+      watermark passed in this batch, each exactly once (append mode); a
+      kept tick can never belong to a bar that is already final.
+
+    Reads of the landed ticks are pruned to the hours the batch touches."""
+    w = duration_micros(width)
+    d = duration_micros(delay)
+    clock = BrokerSecondWatermark(os.path.join(out, "summary"), delay)
+    kept_dir = os.path.join(out, "kept")
+    live = UpsertTable(os.path.join(out, "live"), ("symbol", "start"))
+    final, published = BatchFolder(os.path.join(out, "bars")), BatchFolder(os.path.join(out, "published"), "key")
+    hour = 3_600 * 1_000_000
+
+    def landed(spark, i, lo_us, hi_us):
+        """Kept ticks with event time in [lo_us, hi_us), from batches up to i."""
+        try:
+            t = spark.read.parquet(kept_dir)
+        except AnalysisException:  # nothing landed yet
+            return None
+        return t.where((F.col("batch_id") <= i) & (F.col("hour") >= lo_us - lo_us % hour) & (F.col("hour") <= hi_us)
+                       & (F.unix_micros("time") >= lo_us) & (F.unix_micros("time") < hi_us))
+
+    def sink(df, i):
+        t = with_batch(parse_ticks(df, BAR_FIELDS, with_arrival=True), "broker_time").where(F.col("time").isNotNull())
+        t = t.persist()  # decoded once per micro-batch, used by the watermark and the bars
+        try:
+            emit(t, i)
+        finally:
+            t.unpersist()
+
+    def emit(t, i):
+        spark = t.sparkSession
+        marked, prev, summ = clock.mark(t, i)
+        kept = marked.where(~F.col("late")).select(*BAR_FIELDS, "arrival", (
+            F.unix_micros("time") - F.pmod(F.unix_micros("time"), F.lit(hour))).alias("hour"))
+        before, after = BrokerSecondWatermark.greatest(prev), BrokerSecondWatermark.greatest(summ)
+        if prev is None:
+            # No earlier batch landed anything: this batch's kept ticks are the
+            # whole history, so its bars serve both tables directly.
+            kept.write.mode("overwrite").partitionBy("hour").parquet(os.path.join(kept_dir, f"batch_id={i}"))
+            bars = vwap_bars(spark.read.parquet(os.path.join(kept_dir, f"batch_id={i}")), width).persist()
+            try:
+                if not bars.isEmpty():
+                    live.write(bars, i)
+                    if after is not None:
+                        publish_bar_batch(bars.where(F.unix_micros("end") <= F.lit(after - d)), i, final, published)
+            finally:
+                bars.unpersist()
+            return
+        if not kept.isEmpty():
+            kept.write.mode("overwrite").partitionBy("hour").parquet(os.path.join(kept_dir, f"batch_id={i}"))
+            span = kept.agg(F.min(F.unix_micros("time")), F.max(F.unix_micros("time"))).first()
+            lo, hi = span[0] - span[0] % w, span[1] - span[1] % w + w
+            touched = kept.select(F.col("symbol").alias("_sym"), (
+                F.unix_micros("time") - F.pmod(F.unix_micros("time"), F.lit(w))).alias("_s")).distinct()
+            hist = landed(spark, i, lo, hi)
+            hist = hist.join(touched, F.col("symbol").eqNullSafe(F.col("_sym"))
+                             & ((F.unix_micros("time") - F.pmod(F.unix_micros("time"), F.lit(w))) == F.col("_s")),
+                             "left_semi")
+            live.write(vwap_bars(hist, width), i)
+        if after is None or (before is not None and after <= before):
+            return
+        # Bars whose end lies in (watermark before, watermark after] close now.
+        start_lo = 0 if before is None else before - d - w + 1
+        start_hi = after - d - w
+        if start_hi < start_lo:
+            return
+        lo = start_lo - start_lo % w if before is None else start_lo + (-start_lo) % w
+        hist = landed(spark, i, lo, start_hi - start_hi % w + w)
+        if hist is None:
+            return
+        closing = vwap_bars(hist, width).where(F.unix_micros("end") <= F.lit(after - d))
+        if before is not None:
+            closing = closing.where(F.unix_micros("end") > F.lit(before - d))
+        publish_bar_batch(closing, i, final, published)
+    return _start(records, sink, checkpoint, trigger)
+
+
+def exact_live_bars(spark: SparkSession, out: str) -> DataFrame:
+    return UpsertTable(os.path.join(out, "live"), ("symbol", "start")).read(spark).select(*BAR_COLUMNS)
+
+
+def live_bars_schema() -> str:
+    return ("symbol string, vwap_price_per_sec double, volume_till_now bigint, size_per_sec bigint, "
+            "last_data_time timestamp, isContinuous boolean, start timestamp, end timestamp, current_time timestamp")

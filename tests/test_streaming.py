@@ -190,3 +190,23 @@ def test_late_quarantine_does_not_depend_on_micro_batch_cuts(spark, tmp_path, sf
     _run(jobs.start_late_quarantine(_source(spark, src), out, ck, trigger=ONE_FILE_PER_BATCH))
     got = sorted((r.partition, r.offset, r.watermark) for r in spark.read.parquet(os.path.join(out, "late")).collect())
     assert got == want and len(want) > 0
+
+
+def test_exact_bars_stream_matches_the_replay_however_cut(spark, tmp_path, sf001_dir):
+    from barsmith.plans import replay
+    from barsmith.sources import read_table
+    from tests.golden import write_records
+    cols = ["symbol", "start", "vwap_price_per_sec", "size_per_sec", "volume_till_now", "last_data_time", "isContinuous"]
+    rec = read_table(spark, sf001_dir, "tick_records").orderBy("timestamp", "partition", "offset").collect()
+    src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    os.makedirs(src)
+    step = max(1, len(rec) // 5)
+    for n, lo in enumerate(range(0, len(rec), step)):
+        write_records(spark, os.path.join(src, f"cut-{n:03d}.parquet"), [tuple(r) for r in rec[lo:lo + step]],
+                      1_700_000_000 + n)
+    _run(jobs.start_exact_bars(_source(spark, src), out, ck, trigger=ONE_FILE_PER_BATCH))
+    final = spark.read.parquet(os.path.join(out, "bars"))
+    key = lambda df: sorted((tuple(r) for r in df.select(*cols).collect()), key=repr)
+    assert key(final) == key(replay.stream_final_bars(spark, sf001_dir))
+    assert final.groupBy("symbol", "start").count().where("count > 1").count() == 0
+    assert key(jobs.exact_live_bars(spark, out)) == key(replay.stream_live_bars_upsert(spark, sf001_dir))
