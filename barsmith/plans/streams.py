@@ -154,3 +154,12 @@ def stream_moving_average(spark: SparkSession, data_dir: str, out_dir: str | Non
     from barsmith.operators.averages import trailing_mean
     bars = _final(spark, _exact_bars(spark, data_dir, "stream_moving_average", out_dir=out_dir))
     return trailing_mean(bars, "5 seconds", "1 second", chunk="1 hour")
+
+
+def stream_partial_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Partial bars of the per-batch job, one reduction per second of broker
+    time, as the job publishes them with one-second micro-batches."""
+    out = output_folder(spark, "stream_partial_bars", out_dir)
+    run(jobs.start_partial_bars(_source(spark, data_dir, "tick_records"), sub(out, "table"), sub(out, "checkpoint"),
+                                trigger=UNTIL_CAUGHT_UP, per_broker_second=True))
+    return _final(spark, sub(out, "table"))

@@ -77,16 +77,25 @@ def latest_bar_table(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_partial_bars(records: DataFrame, out: str, checkpoint: str, *, width="1 second",
-                       trigger: dict | None = None, publish_to=None) -> StreamingQuery:
+                       trigger: dict | None = None, publish_to=None,
+                       per_broker_second: bool = False) -> StreamingQuery:
     """The per-batch job: each micro-batch is reduced to bars on its own and
     published; nothing is kept across batches, so a second that spans
-    batches yields one partial bar per batch."""
+    batches yields one partial bar per batch.
+
+    With ``per_broker_second`` each second of broker time inside a
+    micro-batch is reduced on its own, as one-second micro-batches would
+    be, so the output does not depend on how the stream is cut."""
     table = BatchFolder(os.path.join(out, "bars"))
     published = publish_to or BatchFolder(os.path.join(out, "published"), "key")
 
     def sink(df, i):
         ticks = parse_ticks(df, BAR_FIELDS, with_arrival=True)
-        publish_bar_batch(vwap_bars(ticks, width), i, table, published)
+        if per_broker_second:
+            bars = vwap_bars(with_batch(ticks, "broker_time"), width, group_by=("batch",)).drop("batch")
+        else:
+            bars = vwap_bars(ticks, width)
+        publish_bar_batch(bars, i, table, published)
     return _start(records, sink, checkpoint, trigger, "append")
 
 
