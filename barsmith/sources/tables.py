@@ -1,38 +1,25 @@
 """Landed tables and the shared work folder."""
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from a folder of ``<name>.parquet`` tables.
-
-    A large table arrives in many file splits and is read as is. A table
-    that yields fewer splits than the session has task slots (one row group,
-    say) is hash-spread first, so the JSON decoding that follows runs on
-    every core instead of one. Hashing on the record position keeps the
-    spread deterministic when a task is retried."""
-    df = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
-    slots = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        by = [c for c in ("partition", "offset") if c in df.columns] or df.columns[:1]
-        df = df.repartition(slots, *by)
-    return df
+    """Read table ``name`` from a folder of ``<name>.parquet`` tables."""
+    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The cluster's shared checkpoint folder, read from ``spark.checkpoint.dir``.
 
-    The setting is read from the session. Only when it is unset, as in a
-    local test session, a temporary folder is created and registered, so
-    later calls and ``DataFrame.checkpoint`` share it."""
+    Landed tables, stream checkpoints and helper tables go there because every
+    executor must see them. A session without the setting is an error: a
+    machine-local folder would scatter the files over the cluster."""
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        base = tempfile.mkdtemp(prefix="barsmith-")
-        spark.conf.set("spark.checkpoint.dir", base)
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
     return base
