@@ -4,9 +4,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsmith.llm.bpe import round_trip
 from barsmith.llm.mixing import mixing_schedule
 from barsmith.llm.sharding import assign_shards
-from barsmith.sources.tables import read_table
+from barsmith.llm.token_files import read_token_files, write_token_files
+from barsmith.sources.tables import read_table, work_folder
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,3 +22,16 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = mixing_schedule(read_table(spark, data_dir, "documents"))
     return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
                        "source", "copies", "finish")
+
+
+def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    return round_trip(read_table(spark, data_dir, "documents"))
+
+
+def write_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as binary token files and read every document's
+    place and checksum back from them."""
+    folder = work_folder(spark, "document_tokens")
+    write_token_files(read_table(spark, data_dir, "documents"), folder)
+    return read_token_files(spark, folder)
