@@ -1,13 +1,14 @@
 """Corpus jobs over a folder of ``<table>.parquet`` tables (``documents``,
 ``embeddings``, ``labels``), each ``job(spark, data_dir)``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.llm.bpe import round_trip
 from barsmith.llm.mixing import mixing_schedule
 from barsmith.llm.sharding import assign_shards
 from barsmith.llm.token_files import read_token_files, write_token_files
+from barsmith.llm.toxicity import score_toxicity, train_toxicity
 from barsmith.sources.tables import read_table, work_folder
 
 
@@ -35,3 +36,17 @@ def write_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "document_tokens")
     write_token_files(read_table(spark, data_dir, "documents"), folder)
     return read_token_files(spark, folder)
+
+
+def held_out(id_col: str = "doc_id") -> Column:
+    """True for the fifth of all ids whose labels are never learned from."""
+    return F.crc32(F.col(id_col).cast("string")) % 5 == 0
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels that aren't held out."""
+    docs = read_table(spark, data_dir, "documents")
+    model = train_toxicity(docs, read_table(spark, data_dir, "labels"), ~held_out())
+    scored = score_toxicity(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))

@@ -3,6 +3,7 @@
 All functions work on one flat array of characters for a whole batch, so no
 Python code runs per word."""
 
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -49,19 +50,32 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def chunks(texts: pa.Array, most: int = 1 << 21) -> Iterator[tuple[int, int]]:
+    """Row ranges of about ``most`` bytes of text, one row at least, so that
+    the arrays of a scan stay small however large a batch is."""
+    _, offsets = utf8(texts)
+    at = 0
+    while at < len(texts):
+        stop = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, side="right")) - 1)
+        yield at, stop
+        at = stop
+
+
+def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of true values within each text: starts, ends, and the offsets of
+    each text's runs."""
+    now, before, edge = (np.zeros(len(inside) + 1, bool) for _ in range(3))
+    now[:-1] = inside
+    before[1:] = inside
+    edge[offsets] = True
+    starts = np.flatnonzero(now & (~before | edge))
+    return starts, np.flatnonzero(before & (~now | edge)), np.searchsorted(starts, offsets)
+
+
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Words of all texts (runs of characters other than ASCII white space):
     byte starts, byte ends, and the offsets of each text's words."""
-    space = (data == 32) | ((data >= 9) & (data <= 13))
-    inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = ~space
-    before = np.zeros(len(data) + 1, bool)
-    before[1:] = inside[:-1]
-    edge = np.zeros(len(data) + 1, bool)
-    edge[offsets] = True
-    starts = np.flatnonzero(inside & (~before | edge))
-    ends = np.flatnonzero(before & (~inside | edge))
-    return starts, ends, np.searchsorted(starts, offsets)
+    return runs((data != 32) & ((data < 9) | (data > 13)), offsets)
 
 
 LETTER, NUMBER, SPACE, UNSETTLED = 1, 2, 3, 4
