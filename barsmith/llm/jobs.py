@@ -9,6 +9,7 @@ from barsmith.llm.mixing import mixing_schedule
 from barsmith.llm.sharding import assign_shards
 from barsmith.llm.token_files import read_token_files, write_token_files
 from barsmith.llm.toxicity import score_toxicity, train_toxicity
+from barsmith.llm.vector_search import top_inner_products
 from barsmith.sources.tables import read_table, work_folder
 
 
@@ -50,3 +51,8 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_toxicity(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, by inner product."""
+    return top_inner_products(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
