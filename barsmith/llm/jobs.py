@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from barsmith.llm.bpe import round_trip
 from barsmith.llm.mixing import mixing_schedule
+from barsmith.llm.near_vectors import near_duplicate_vectors
 from barsmith.llm.sharding import assign_shards
 from barsmith.llm.token_files import read_token_files, write_token_files
 from barsmith.llm.toxicity import score_toxicity, train_toxicity
@@ -56,3 +57,8 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector, by inner product."""
     return top_inner_products(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate groups of all embeddings."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
