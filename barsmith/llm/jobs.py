@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from barsmith.llm.bpe import round_trip
 from barsmith.llm.mixing import mixing_schedule
 from barsmith.llm.near_vectors import near_duplicate_vectors
+from barsmith.llm.secrets import secret_report
 from barsmith.llm.sharding import assign_shards
 from barsmith.llm.token_files import read_token_files, write_token_files
 from barsmith.llm.toxicity import score_toxicity, train_toxicity
@@ -62,3 +63,8 @@ def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and near-duplicate groups of all embeddings."""
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials found in every document."""
+    return secret_report(read_table(spark, data_dir, "documents"))
