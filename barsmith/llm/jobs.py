@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from barsmith.llm.bpe import round_trip
 from barsmith.llm.mixing import mixing_schedule
+from barsmith.llm.near_texts import near_duplicate_texts
 from barsmith.llm.near_vectors import near_duplicate_vectors
 from barsmith.llm.secrets import secret_report
 from barsmith.llm.sharding import assign_shards
@@ -68,3 +69,8 @@ def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials found in every document."""
     return secret_report(read_table(spark, data_dir, "documents"))
+
+
+def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups of all documents."""
+    return near_duplicate_texts(read_table(spark, data_dir, "documents"))

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barsmith.llm.buckets import deal_buckets, each_bucket
 from barsmith.llm.components import connected_components
 from barsmith.llm.vectors import usable_vectors
 from barsmith.sources.tables import shared_folder
@@ -84,7 +85,7 @@ def _place(rows: DataFrame, tables: int, rotations: int) -> DataFrame:
     return rows.mapInArrow(run, "dim int, table int, code bigint, id bigint, vector binary, codes binary")
 
 
-def _verify(dim: int, table: int, code: int, ids: np.ndarray, vectors: np.ndarray, codes: np.ndarray,
+def _verify(table: int, code: int, ids: np.ndarray, vectors: np.ndarray, codes: np.ndarray,
             halves: np.ndarray | None, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Links of each vector that this bucket is the first to find, and the
     smallest id that links within the bucket reach. ``halves`` tells the two
@@ -143,60 +144,22 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, id_col:
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
     placed = _place(rows.where("id IS NOT NULL"), tables, rotations)
     keys = ["dim", "table", "code"]
-    counts = placed.groupBy(*keys).count().where("count > 1").withColumn(
-        "parts", F.ceil(F.col("count") / F.lit(bucket_rows // 2)).cast("int"))
-    part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    whole = F.col("parts") <= 2
-    partners = F.when(whole, F.array(F.struct(F.lit(0).alias("i"), F.lit(0).alias("j")))).otherwise(
-        F.transform(F.sequence(F.lit(0), F.col("parts") - 1),
-                    lambda other: F.struct(F.least("part", other).alias("i"), F.greatest("part", other).alias("j"))))
-    dealt = (placed.join(counts.drop("count"), keys).withColumn("part", F.when(whole, 0).otherwise(part))
-             .withColumn("pair", F.explode(partners))
-             .select(*keys, "pair.i", "pair.j", "part", "id", "vector", "codes"))
-    group = [*keys, "i", "j"]
-
-    def verify_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Buckets arrive one after the other; the last one of a batch waits
-        for the next batch."""
-        rest = None
-        for batch in batches:
-            have = pa.Table.from_batches([batch]) if rest is None else pa.concat_tables(
-                [rest, pa.Table.from_batches([batch])]).combine_chunks()
-            cut = _edges(have, group)
-            yield from _buckets(have, cut)
-            rest = have[int(cut[-2]):] if len(cut) > 1 else None
-        if rest is not None:
-            yield from _buckets(rest, np.array([0, len(rest), len(rest)]))
-
-    def _buckets(have: pa.Table, cut: np.ndarray) -> Iterator[pa.RecordBatch]:
-        out = []
-        for lo, hi in zip(cut[:-2], cut[1:-1], strict=True):
-            if hi - lo < 2:
-                continue
-            some = have[int(lo):int(hi)]
-            dim, table, code, i, j = (some.column(c)[0].as_py() for c in group)
-            ids = some.column("id").to_numpy()
-            unit = np.frombuffer(b"".join(some.column("vector").to_pylist())).reshape(len(ids), dim)
-            codes = np.frombuffer(b"".join(some.column("codes").to_pylist()), np.int64).reshape(
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket in each_bucket(batches, keys):
+            dim, table, code, i, j = (bucket.column(c)[0].as_py() for c in (*keys, "i", "j"))
+            ids = bucket.column("id").to_numpy()
+            unit = np.frombuffer(b"".join(bucket.column("vector").to_pylist())).reshape(len(ids), dim)
+            codes = np.frombuffer(b"".join(bucket.column("codes").to_pylist()), np.int64).reshape(
                 len(ids), tables, rotations + 1)
-            links, near = _verify(dim, table, code, ids, unit, codes,
-                                  some.column("part").to_numpy() if i != j else None, threshold)
+            links, near = _verify(table, code, ids, unit, codes, bucket.column("part").to_numpy() if i != j else None,
+                                  threshold)
             told = (links > 0) | (near != ids)
-            out.append((ids[told], links[told], near[told]))
-        if out:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out, strict=True)],
-                                             ["id", "links", "near"])
-
-    def _edges(have: pa.Table, names: list[str]) -> np.ndarray:
-        change = np.zeros(len(have), bool)
-        change[:1] = True
-        for name in names:
-            values = have.column(name).to_numpy()
-            change[1:] |= values[1:] != values[:-1]
-        return np.append(np.flatnonzero(change), len(have))
-
-    found = (dealt.repartition(*group).sortWithinPartitions(*group)
-             .mapInArrow(verify_runs, "id bigint, links bigint, near bigint").checkpoint())
+            if told.any():
+                yield pa.RecordBatch.from_arrays([pa.array(x[told]) for x in (ids, links, near)], ["id", "links", "near"])
+
+    found = (deal_buckets(placed, keys, bucket_rows)
+             .mapInArrow(verify, "id bigint, links bigint, near bigint").checkpoint())
     totals = found.groupBy("id").agg(F.sum("links").alias("n_links"))
     roots = connected_components(found.select(F.col("id").alias("a"), F.col("near").alias("b")))
     return (rows.select("id").join(totals, "id", "left").join(roots.withColumnRenamed("node", "id"), "id", "left")
