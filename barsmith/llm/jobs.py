@@ -8,6 +8,7 @@ from barsmith.llm.bpe import round_trip
 from barsmith.llm.mixing import mixing_schedule
 from barsmith.llm.near_texts import near_duplicate_texts
 from barsmith.llm.near_vectors import near_duplicate_vectors
+from barsmith.llm.repeated_text import remove_repeats
 from barsmith.llm.secrets import secret_report
 from barsmith.llm.sharding import assign_shards
 from barsmith.llm.token_files import read_token_files, write_token_files
@@ -74,3 +75,8 @@ def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
     return near_duplicate_texts(read_table(spark, data_dir, "documents"))
+
+
+def trim_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that every document keeps once passages of earlier ones are gone."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).drop("kept_text")
