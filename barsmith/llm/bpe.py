@@ -282,30 +282,13 @@ def decode(ids: np.ndarray, tokenizer: bytes) -> str:
     return b"".join(map(text_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
-def tokenize(docs: DataFrame, text_col: str = "text", tokenizer: bytes | None = None) -> DataFrame:
-    """Add ``token_ids`` to ``docs``: the token ids of each whole text. A null
-    or empty text has none. A column of that name is replaced."""
-    tokenizer = tokenizer or default_tokenizer()
-    kept = docs.drop("token_ids")
-    schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in kept.schema)}, token_ids array<int>"
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [t or "" for t in batch.column(text_col).to_pylist()]
-            ids = [*encode(texts, tokenizer)]
-            upto = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
-            tokens = pa.ListArray.from_arrays(upto, np.concatenate([*ids, np.zeros(0, np.int32)]))
-            yield pa.RecordBatch.from_arrays([*batch.columns, tokens], [*batch.schema.names, "token_ids"])
-
-    return kept.mapInArrow(run, schema)
-
-
 def round_trip(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-               tokenizer: bytes | None = None) -> DataFrame:
+               tokenizer: bytes | None = None, keep_ids: bool = False) -> DataFrame:
     """Encode every text, decode its ids again, and return digests of both:
     ``doc_id``, ``n_tokens``, ``ids_sha256`` (ids as little-endian unsigned
     32-bit integers), ``decoded_sha256`` and ``lossless`` (the decoded text is
-    the text). A null text counts as empty; repeated rows stay repeated."""
+    the text), with ``keep_ids`` also ``token_ids``. A null text counts as
+    empty; repeated rows stay repeated. Other columns are ignored."""
     tokenizer = tokenizer or default_tokenizer()
     rows = docs.select(docs[id_col].alias("doc_id"), docs[text_col].alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
@@ -313,17 +296,15 @@ def round_trip(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            counts, of_ids, of_text, same = [], [], [], []
+            out = []
             for text, ids in zip(texts, encode(texts, tokenizer), strict=True):
                 back = decode(ids, tokenizer)
-                counts.append(len(ids))
-                of_ids.append(hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest())
-                of_text.append(hashlib.sha256(back.encode()).hexdigest())
-                same.append(back == text)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()),
-                 pa.array(of_text, pa.string()), pa.array(same, pa.bool_())],
-                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "lossless"])
+                out.append((len(ids), hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest(),
+                            hashlib.sha256(back.encode()).hexdigest(), back == text, *([ids] if keep_ids else [])))
+            columns = [pa.array(x, kind) for x, kind in zip(zip(*out, strict=True), kinds, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names)
 
+    kinds = [pa.int64(), pa.string(), pa.string(), pa.bool_(), *([pa.list_(pa.int32())] if keep_ids else [])]
+    names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "lossless", *(["token_ids"] if keep_ids else [])]
     return rows.mapInArrow(run, f"doc_id {id_type}, n_tokens bigint, ids_sha256 string, decoded_sha256 string, "
-                                "lossless boolean")
+                                "lossless boolean" + ", token_ids array<int>" * keep_ids)
