@@ -50,7 +50,7 @@ def _anchors(words: np.ndarray, upto: np.ndarray, window: int) -> tuple[np.ndarr
 def _runs(new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First and one past the last position of the runs that ``new`` starts."""
     lo = np.flatnonzero(new)
-    return lo, np.append(lo[1:], len(new))
+    return lo, np.append(lo, len(new))[1:]
 
 
 def _starts(*columns: np.ndarray) -> np.ndarray:
@@ -137,7 +137,7 @@ def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, pa.Array]
     size, packed = batch.column("bytes").to_numpy(), batch.column("packed")
     upto, at = np.cumsum(size), 0
     while at < len(size):
-        stop = max(at + 1, int(np.searchsorted(upto, (upto[at - 1] if at else 0) + (1 << 21), side="right")))
+        stop = max(at + 1, int(np.searchsorted(upto, (upto[at - 1] if at else 0) + (1 << 20), side="right")))
         yield batch.slice(at, stop - at), pa.array(
             [pa.decompress(p, int(n), "zstd", asbytes=True).decode() for p, n in
              zip(packed[at:stop].to_pylist(), size[at:stop], strict=True)], pa.string())
