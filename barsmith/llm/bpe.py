@@ -140,13 +140,13 @@ class PieceTable:
     table in flat arrays with 64-bit piece hashes as keys. At ``most`` pieces
     it starts anew, so its memory is bounded."""
 
-    def __init__(self, encode: Callable[[list[str]], list[np.ndarray]], special: dict[str, int], most: int = 1 << 20):
+    def __init__(self, encode: Callable[[list[str]], list[np.ndarray]], special: dict[str, int], most: int = (1 << 19) - 1):
         self._encode, self._special, self._most = encode, special, most
         self._clear()
 
     def _clear(self) -> None:
-        self._keys = np.zeros(4 * self._most, np.uint64)
-        self._at = np.zeros(4 * self._most, np.int32)
+        slots = 4 << self._most.bit_length()
+        self._keys, self._at = np.zeros(slots, np.uint64), np.zeros(slots, np.int32)
         self._count = 0
         self._start, self._length = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
         self._ids, self._used = np.zeros(1 << 18, np.int32), 0
@@ -188,7 +188,7 @@ class PieceTable:
             slot[left] = (slot[left] + np.uint64(1)) & mask
         self._used, self._count = total, count
 
-    def __call__(self, texts: Sequence[str], chunk: int = 1 << 21) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def __call__(self, texts: Sequence[str], chunk: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Token ids of the texts end to end and the number for each text, in
         runs of texts with about ``chunk`` characters."""
         at = 0

@@ -7,7 +7,8 @@ class FmIndex:
     """FM-index of a sequence: its Burrows-Wheeler transform in a wavelet
     matrix of packed bits. ``order`` lists the positions of the sequence by
     the ``depth`` symbols from there on, so patterns of up to ``depth``
-    symbols can be searched. Symbols are dense integers from 0."""
+    symbols can be searched. Symbols are dense integers from 0; the sequence must
+    end with 0, and patterns must not hold it."""
 
     def __init__(self, sequence: np.ndarray, depth: int = 16):
         n = len(sequence)

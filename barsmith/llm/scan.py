@@ -50,7 +50,7 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def chunks(texts: pa.Array, most: int = 1 << 21) -> Iterator[tuple[int, int]]:
+def chunks(texts: pa.Array, most: int = 1 << 20) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``most`` bytes of text, one row at least, so that
     the arrays of a scan stay small however large a batch is."""
     _, offsets = utf8(texts)
