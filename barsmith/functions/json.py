@@ -6,8 +6,14 @@ from pyspark.sql import functions as F
 
 def is_json_object(text: Column) -> Column:
     """True when the text is one complete JSON object, false otherwise
-    (truncated text, arrays, scalars, null)."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    (truncated text, text after the object, arrays, scalars, null)."""
+    return F.coalesce(F.json_object_keys(object_text(text)).isNotNull(), F.lit(False))
+
+
+def object_text(text: Column) -> Column:
+    """The text where it ends as an object does, else null. The JSON reader
+    itself would ignore anything after the first object."""
+    return F.when(text.rlike(r"\}\s*$"), text)
 
 
 def json_text_length(text: Column, path: str) -> Column:

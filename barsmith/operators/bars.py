@@ -8,7 +8,7 @@ ticks."""
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions import duration_micros, floor_time, last_by, last_non_null
+from barsmith.functions import duration_micros, floor_time, last_by, last_non_null, object_text
 from barsmith.schemas import BAR_COLUMNS, BAR_PAYLOAD_SCHEMA
 
 # Prices are summed as exact decimals so bars agree across engines and row orders.
@@ -18,8 +18,9 @@ WIRE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 
 def notional(price: Column, size: Column) -> Column:
-    """Exact traded value of one tick; null when price or size is null."""
-    return price.cast(PRICE_DECIMAL) * size
+    """Exact traded value of one tick; null when price or size is null or the
+    price is too large to be one."""
+    return price.try_cast(PRICE_DECIMAL) * size
 
 
 def ratio(num: Column, den: Column) -> Column:
@@ -123,7 +124,7 @@ def decode_bars(records: DataFrame) -> DataFrame:
     the parse is not copied into later filters)."""
     parsed = records.select(
         "partition", "offset", F.col("timestamp").alias("broker_time"), F.col("key").cast("string").alias("key"),
-        F.inline(F.array(F.from_json(F.col("value").cast("string"), BAR_PAYLOAD_SCHEMA))))
+        F.inline(F.array(F.from_json(object_text(F.col("value").cast("string")), BAR_PAYLOAD_SCHEMA))))
     cols = []
     for name in BAR_COLUMNS:
         c = F.col(name)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions import arrival_key, event_time_from_micros, is_json_object
+from barsmith.functions import arrival_key, event_time_from_micros, is_json_object, object_text
 from barsmith.schemas import TICK_FIELDS, TICK_PAYLOAD_SCHEMA
 
 ARRIVAL = "arrival"
@@ -21,7 +21,7 @@ def with_payload(df: DataFrame, text: Column, fields=TICK_FIELDS, keep=None) ->
     becomes null on its own; text that is not a JSON object nulls every
     field. ``time`` becomes a timestamp."""
     keep = list(df.columns if keep is None else keep)
-    parsed = df.select(*keep, text.alias("_raw"), F.inline(F.array(F.from_json(text, TICK_PAYLOAD_SCHEMA))))
+    parsed = df.select(*keep, text.alias("_raw"), F.inline(F.array(F.from_json(object_text(text), TICK_PAYLOAD_SCHEMA))))
     cols = []
     for name in fields:
         if name == "time":
@@ -49,7 +49,7 @@ def _digits_as_written(value: Column, raw: Column, name: str) -> Column:
 def payload_field(text: Column, name: str) -> Column:
     """One text-typed payload field (``symbol``, ``exchange``, ...) from tick
     JSON, parsed with the tick schema."""
-    return F.from_json(text, TICK_PAYLOAD_SCHEMA)[name].alias(name)
+    return F.from_json(object_text(text), TICK_PAYLOAD_SCHEMA)[name].alias(name)
 
 
 def parse_ticks(records: DataFrame, fields=TICK_FIELDS, *, with_arrival: bool = False,

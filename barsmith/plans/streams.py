@@ -8,6 +8,7 @@ not depend on how records are cut into micro-batches."""
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,20 +19,23 @@ from barsmith.streaming import jobs
 UNTIL_CAUGHT_UP = {"availableNow": True}
 
 
-def _spread(spark: SparkSession, stream: DataFrame, *by: str) -> DataFrame:
-    # A landed table arrives as one or a few files; hash-spread its records
-    # over the task slots (on their position, so a retried task sees the
-    # same rows) so decoding does not run in a single task.
-    return stream.repartition(spark.sparkContext.defaultParallelism, *by)
-
-
 def _source(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return _spread(spark, read_records_stream(spark, os.path.join(data_dir, f"{table}*.parquet")),
-                   "partition", "offset")
+    return read_records_stream(spark, os.path.join(data_dir, f"{table}*.parquet"))
 
 
 def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _spread(spark, read_frames_stream(spark, os.path.join(data_dir, "feed_frames*.parquet")), "frame_id")
+    return read_frames_stream(spark, os.path.join(data_dir, "feed_frames*.parquet"))
+
+
+def _read_written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """What a stream wrote to ``path``; an empty table if it wrote nothing.
+    Any other read error surfaces."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def run(query: StreamingQuery) -> None:
@@ -96,11 +100,8 @@ def stream_late_tick_quarantine(spark: SparkSession, data_dir: str, out_dir: str
     out = output_folder(spark, "stream_late_tick_quarantine", out_dir)
     run(jobs.start_late_quarantine(_source(spark, data_dir, "tick_records"), sub(out, "table"),
                                    sub(out, "checkpoint"), trigger=UNTIL_CAUGHT_UP))
-    try:
-        return spark.read.parquet(sub(out, "table/late")).drop("batch_id")
-    except Exception:  # nothing was late: an empty table of the same columns
-        return spark.createDataFrame([], "partition int, offset bigint, symbol string, time timestamp, "
-                                         "broker_time timestamp, lag_seconds double, watermark timestamp")
+    return _read_written(spark, sub(out, "table/late"), "partition int, offset bigint, symbol string, time timestamp, "
+                         "broker_time timestamp, lag_seconds double, watermark timestamp").drop("batch_id")
 
 
 def _exact_bars(spark: SparkSession, data_dir: str, job: str, width="1 second", out_dir: str | None = None,
@@ -114,10 +115,7 @@ def _exact_bars(spark: SparkSession, data_dir: str, job: str, width="1 second",
 
 def _final(spark: SparkSession, table: str) -> DataFrame:
     from barsmith.schemas import BAR_COLUMNS
-    try:
-        return spark.read.parquet(sub(table, "bars")).select(*BAR_COLUMNS)
-    except Exception:  # no bar closed
-        return spark.createDataFrame([], jobs.live_bars_schema())
+    return _read_written(spark, sub(table, "bars"), jobs.live_bars_schema()).select(*BAR_COLUMNS)
 
 
 def stream_final_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

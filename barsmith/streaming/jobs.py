@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 from barsmith.functions import arrival_key, duration_micros, seconds_between, utc_day
 from barsmith.operators.bars import bar_aggregates, bar_columns, decode_bars, latest_bars, vwap_bars
 from barsmith.operators.feed import classify_frames, decode_frames, forwarded_records
-from barsmith.operators.joins import broadcast_if_small
 from barsmith.operators.published import consolidate, publications
 from barsmith.operators.replay import watermarks_from_maxima, with_batch
 from barsmith.operators.ticks import parse_ticks, with_payload
@@ -327,7 +326,7 @@ class BrokerSecondWatermark:
             F.timestamp_micros("b").alias("batch"), "mx")
         per = cur.unionByName(extra_df).groupBy("batch").agg(F.max("mx").alias("mx"))
         wm = watermarks_from_maxima(per, self.delay)
-        marked = t.join(broadcast_if_small(wm.select("batch", "wm_us", "watermark")), "batch", "left")
+        marked = t.join(wm.select("batch", "wm_us", "watermark"), "batch", "left")
         late = (F.col("time").isNotNull() & F.col("wm_us").isNotNull()
                 & (F.unix_micros("time") <= F.col("wm_us")))
         marked = marked.withColumn("late", late)

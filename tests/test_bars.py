@@ -95,3 +95,16 @@ def test_encode_then_decode_gives_the_bar_back(spark):
 
 def test_payload_helper_matches_wire_format():
     assert payload("X", 1, 1.0, 2, None, True) == '{"symbol":"X","price":1.0,"size":2,"isContinuous":true,"time":1704067200001000}'
+
+
+def test_dirty_values_touch_only_their_own_tick(spark):
+    # Corrupt on purpose: text after the object, and a price no market has.
+    rows = [(b'{"symbol":"A","price":10,"size":2,"time":1757300000000000}', 0),
+            (b'{"symbol":"A","price":1e15,"size":1,"time":1757300000000000}', 1),
+            (b'{"symbol":"A","price":10,"size":2,"time":1757300000000000}x', 2)]
+    records = spark.createDataFrame([(v, 0, o, T0) for v, o in rows],
+                                    "value binary, partition int, offset bigint, timestamp timestamp")
+    ticks = parse_ticks(records, with_arrival=True, with_status=True)
+    assert [r.is_object for r in ticks.orderBy("offset").collect()] == [True, True, False]
+    bar = vwap_bars(ticks.where("symbol IS NOT NULL"), "1 second").collect()
+    assert len(bar) == 1 and bar[0].size_per_sec == 3
