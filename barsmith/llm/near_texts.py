@@ -168,8 +168,8 @@ def near_duplicate_texts(docs: DataFrame, threshold: float = 0.8, id_col: str =
 
     Exact copies are one text throughout. Within a bucket all texts are first
     verified against the smallest id; only texts that stay in different groups
-    are then compared with each other, so a group of n near-copies costs about
-    n comparisons, and no link between groups is lost."""
+    are then compared with each other inside their bucket, which passes on one
+    link for two groups. So a group of n near-copies makes about n rows."""
     shared_folder(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     frequencies, total = document_frequencies(rows, "text", shingle_words)
@@ -195,15 +195,29 @@ def near_duplicate_texts(docs: DataFrame, threshold: float = 0.8, id_col: str =
         for bucket in each_bucket(batches, keys):
             ids, group, part = (bucket.column(c).to_numpy() for c in ("id", "grp", "part"))
             drawn = np.frombuffer(b"".join(bucket.column("signature").to_pylist()), np.float32).reshape(len(ids), -1)
+            names, count = np.unique(group, return_counts=True)
             apart = bucket.column("i")[0] != bucket.column("j")[0]
-            for at in range(len(ids)):
-                other = np.flatnonzero((group > group[at]) & ((part != part[at]) | (not apart)))
-                other = other[(drawn[other] == drawn[at]).mean(1) >= least]
-                if len(other):
-                    yield pa.RecordBatch.from_arrays([pa.array(ids[other]), pa.array(np.full(len(other), ids[at]))], ["a", "b"])
-
-    rest = deal_buckets(placed.join(mixed, keys), keys, bucket_rows).mapInArrow(across, "a bigint, b bigint").distinct()
-    links = links.union(_similar(rest, texts, shingle_words, threshold, frequencies, total))
+            owner = None
+            for at in np.flatnonzero(group != names[count.argmax()]):  # the largest group needs no turn of its own
+                near = (group != group[at]) & ((part != part[at]) | (not apart)) & ((drawn == drawn[at]).mean(1) >= least)
+                if not near.any():
+                    continue
+                if owner is None:
+                    owner, runs, times = shingles(bucket.column("text").combine_chunks(), shingle_words)
+                    weight = weights(runs, times, frequencies, total, 20.0)
+                    size, upto = np.bincount(owner, weight, len(ids)), np.searchsorted(owner, np.arange(len(ids) + 1))
+                mine, mass = runs[upto[at]:upto[at + 1]], weight[upto[at]:upto[at + 1]]
+                some = near[owner]
+                spot = np.minimum(np.searchsorted(mine, runs[some]), len(mine) - 1)
+                common = np.bincount(owner[some], np.where(mine[spot] == runs[some], np.minimum(mass[spot], weight[some]), 0),
+                                     len(ids))
+                linked = np.flatnonzero(near & (common >= threshold * (size + size[at] - common)))
+                linked = linked[np.unique(group[linked], return_index=True)[1]]  # one link joins two groups
+                if len(linked):
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(np.full(len(linked), ids[at]))], ["a", "b"])
+
+    rest = deal_buckets(placed.join(mixed, keys).join(texts, "id"), keys, bucket_rows)
+    links = links.union(rest.mapInArrow(across, "a bigint, b bigint"))
     groups = connected_components(links)
     classes = (distinct.select("digest", F.col("id").alias("node"), "copies").join(groups, "node", "left")
                .select("digest", F.coalesce("component", "node").alias("class_id"), "copies"))
