@@ -10,7 +10,7 @@ import importlib
 
 from pyspark.sql import SparkSession
 
-MODULES = ("bars", "ticks", "venues", "published", "feed", "replay", "streams")
+MODULES = ("bars", "ticks", "venues", "published", "feed", "streams", "replay")
 
 
 def find_job(name: str):

@@ -3,8 +3,9 @@
 Each function starts the live job of ``barsmith.streaming.jobs`` on the
 table as a file stream (``availableNow``: everything present, then stop),
 with its checkpoint and output under the shared folder, and returns the
-resulting table. These jobs drop nothing as late, so their final table does
-not depend on how records are cut into micro-batches."""
+resulting table. It does not depend on how records are cut into
+micro-batches: the bar jobs run behind ``start_late_split``, the others drop
+nothing as late."""
 
 import os
 
@@ -13,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from barsmith.plans.common import output_folder, sub
+from barsmith.schemas import BAR_COLUMNS
 from barsmith.sources import read_frames_stream, read_records_stream, read_table
 from barsmith.streaming import jobs
 
 UNTIL_CAUGHT_UP = {"availableNow": True}
+BAR_SCHEMA = ("symbol string, vwap_price_per_sec double, volume_till_now bigint, size_per_sec bigint, "
+              "last_data_time timestamp, isContinuous boolean, start timestamp, end timestamp, current_time timestamp")
 
 
 def _source(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -95,63 +99,61 @@ def stream_consolidate_published_bars(spark: SparkSession, data_dir: str, out_di
 
 
 def stream_late_tick_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Late ticks set aside by the live quarantine stream, with the
+    """Late ticks set aside in front of the final-bar stream, with the
     watermark of their broker second."""
-    out = output_folder(spark, "stream_late_tick_quarantine", out_dir)
-    run(jobs.start_late_quarantine(_source(spark, data_dir, "tick_records"), sub(out, "table"),
-                                   sub(out, "checkpoint"), trigger=UNTIL_CAUGHT_UP))
-    return _read_written(spark, sub(out, "table/late"), "partition int, offset bigint, symbol string, time timestamp, "
-                         "broker_time timestamp, lag_seconds double, watermark timestamp").drop("batch_id")
-
-
-def _exact_bars(spark: SparkSession, data_dir: str, job: str, width="1 second", out_dir: str | None = None,
-                runs: int = 1) -> str:
-    out = output_folder(spark, job, out_dir)
-    for _ in range(runs):  # a later run resumes from the same checkpoint
-        run(jobs.start_exact_bars(_source(spark, data_dir, "tick_records"), sub(out, "table"), sub(out, "checkpoint"),
-                                  width=width, trigger=UNTIL_CAUGHT_UP))
+    return jobs.late_ticks(spark, _behind_split(spark, data_dir, "stream_late_tick_quarantine", jobs.start_final_bars, out_dir))
+
+
+def _behind_split(spark: SparkSession, data_dir: str, name: str, job, out_dir: str | None, **options) -> str:
+    out = output_folder(spark, name, out_dir)
+    for query in jobs.start_behind_split(job, _source(spark, data_dir, "tick_records"), sub(out, "table"),
+                                         sub(out, "checkpoint"), trigger=UNTIL_CAUGHT_UP, **options):
+        run(query)
     return sub(out, "table")
 
 
-def _final(spark: SparkSession, table: str) -> DataFrame:
-    from barsmith.schemas import BAR_COLUMNS
-    return _read_written(spark, sub(table, "bars"), jobs.live_bars_schema()).select(*BAR_COLUMNS)
+def final_bar_table(spark: SparkSession, table: str) -> DataFrame:
+    """The bars a bar stream landed under ``table``."""
+    return _read_written(spark, sub(table, "bars"), BAR_SCHEMA).select(*BAR_COLUMNS)
 
 
 def stream_final_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Final one-second bars published by the watermarked bar stream."""
-    return _final(spark, _exact_bars(spark, data_dir, "stream_final_bars", out_dir=out_dir))
-
-
-def stream_bars_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The final-bar stream run, stopped and started again on the same
-    checkpoint: the second run resumes after the last completed batch and
-    publishes nothing twice."""
-    return _final(spark, _exact_bars(spark, data_dir, "stream_bars_restart", out_dir=out_dir, runs=2))
+    return final_bar_table(spark, _behind_split(spark, data_dir, "stream_final_bars", jobs.start_final_bars, out_dir))
 
 
 def stream_vwap_bars_1m(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Final one-minute bars published by the watermarked bar stream."""
-    return _final(spark, _exact_bars(spark, data_dir, "stream_vwap_bars_1m", "1 minute", out_dir))
+    return final_bar_table(spark, _behind_split(spark, data_dir, "stream_vwap_bars_1m", jobs.start_final_bars, out_dir,
+                                                width="1 minute"))
 
 
 def stream_live_bars_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The bars table the stream keeps fresh by upserting revised bars."""
-    return jobs.exact_live_bars(spark, _exact_bars(spark, data_dir, "stream_live_bars_upsert", out_dir=out_dir))
+    return jobs.live_bars_table(spark, _behind_split(spark, data_dir, "stream_live_bars_upsert", jobs.start_live_bars, out_dir))
 
 
 def stream_latest_bar_per_symbol(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Per-symbol latest bar, read from the stream's live bars table."""
-    from barsmith.operators.bars import latest_bars
-    live = jobs.exact_live_bars(spark, _exact_bars(spark, data_dir, "stream_latest_bar_per_symbol", out_dir=out_dir))
-    return latest_bars(live)
+    """The table of each symbol's latest bar that the stream upserts."""
+    return jobs.latest_bar_table(spark, _behind_split(spark, data_dir, "stream_latest_bar_per_symbol", jobs.start_live_bars,
+                                                      out_dir))
 
 
 def stream_moving_average(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Five-second moving average over the stream's final one-second bars."""
-    from barsmith.operators.averages import trailing_mean
-    bars = _final(spark, _exact_bars(spark, data_dir, "stream_moving_average", out_dir=out_dir))
-    return trailing_mean(bars, "5 seconds", "1 second", chunk="1 hour")
+    """Five-second moving average chained after the stream's final one-second bars."""
+    table = _behind_split(spark, data_dir, "stream_moving_average", jobs.start_moving_average, out_dir)
+    return _read_written(spark, sub(table, "averages"), "symbol string, start timestamp, vwap_price_per_sec double, "
+                         "ma_price double, ma_points bigint").drop("batch_id")
+
+
+def stream_feed_to_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The service as it runs: frames through the subscription filter onto the
+    raw topic and on into final one-second bars."""
+    out = output_folder(spark, "stream_feed_to_bars", out_dir)
+    for query in jobs.start_feed_to_bars(spark, _frames(spark, data_dir), read_table(spark, data_dir, "subscriptions"),
+                                         sub(out, "table"), sub(out, "checkpoint"), trigger=UNTIL_CAUGHT_UP):
+        run(query)
+    return final_bar_table(spark, sub(out, "table"))
 
 
 def stream_partial_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -160,4 +162,4 @@ def stream_partial_bars(spark: SparkSession, data_dir: str, out_dir: str | None
     out = output_folder(spark, "stream_partial_bars", out_dir)
     run(jobs.start_partial_bars(_source(spark, data_dir, "tick_records"), sub(out, "table"), sub(out, "checkpoint"),
                                 trigger=UNTIL_CAUGHT_UP, per_broker_second=True))
-    return _final(spark, sub(out, "table"))
+    return final_bar_table(spark, sub(out, "table"))

@@ -4,7 +4,6 @@ and checkpoint folders, and returns the running ``StreamingQuery``."""
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,10 +15,13 @@ from barsmith.operators.published import consolidate, publications
 from barsmith.operators.replay import watermarks_from_maxima, with_batch
 from barsmith.operators.ticks import parse_ticks, with_payload
 from barsmith.schemas import BAR_COLUMNS, TICK_COLUMNS
-from barsmith.streaming.sinks import BatchFolder, UpsertTable, publish_bar_batch
+from barsmith.sources import read_records_stream
+from barsmith.streaming.sinks import BATCH, BatchFolder, UpsertTable, publish_bar_batch
 
 BAR_FIELDS = ("symbol", "price", "size", "volume", "isContinuous", "time")
 EVERY_SECOND = {"processingTime": "1 second"}
+LATE_SCHEMA = ("partition int, offset bigint, symbol string, time timestamp, timestamp timestamp, "
+               "watermark timestamp, late boolean")
 
 
 def _start(df: DataFrame, sink, checkpoint: str, trigger: dict | None, mode: str = "append",
@@ -56,23 +58,37 @@ def start_final_bars(records: DataFrame, out: str, checkpoint: str, *, width="1
 def start_live_bars(records: DataFrame, out: str, checkpoint: str, *, width="1 second", delay="1 minute",
                     trigger: dict | None = None) -> StreamingQuery:
     """Bars in update mode: every micro-batch emits the bars it changed and
-    upserts them by (symbol, start) into ``<out>/bars``."""
+    upserts them by (symbol, start) into ``<out>/bars`` and the latest of each
+    symbol into ``<out>/latest``."""
     bars = stream_bars(records, width, delay).drop("window")
-    table = UpsertTable(os.path.join(out, "bars"), ("symbol", "start"))
 
     def sink(df, i):
-        if not df.isEmpty():
-            table.write(df, i)
+        df = df.persist()
+        try:
+            if not df.isEmpty():
+                _live_bars(out).write(df, i)
+                _latest_bars(out).write(latest_bars(df), i)
+        finally:
+            df.unpersist()
     return _start(bars, sink, checkpoint, trigger, "update")
 
 
+def _live_bars(out: str) -> UpsertTable:
+    return UpsertTable(os.path.join(out, "bars"), ("symbol", "start"))
+
+
+def _latest_bars(out: str) -> UpsertTable:
+    # A batch may revise an older bar only, so the start decides before the batch.
+    return UpsertTable(os.path.join(out, "latest"), ("symbol",), newest=("start",))
+
+
 def live_bars_table(spark: SparkSession, out: str) -> DataFrame:
-    return UpsertTable(os.path.join(out, "bars"), ("symbol", "start")).read(spark).select(*BAR_COLUMNS)
+    return _live_bars(out).read(spark).select(*BAR_COLUMNS)
 
 
 def latest_bar_table(spark: SparkSession, out: str) -> DataFrame:
-    """Per-symbol latest bar, read from the live bars table."""
-    return latest_bars(live_bars_table(spark, out))
+    """Each symbol's latest bar, open ones included."""
+    return _latest_bars(out).read(spark).select(*BAR_COLUMNS)
 
 
 def start_partial_bars(records: DataFrame, out: str, checkpoint: str, *, width="1 second",
@@ -99,7 +115,7 @@ def start_partial_bars(records: DataFrame, out: str, checkpoint: str, *, width="
 
 
 def start_moving_average(records: DataFrame, out: str, checkpoint: str, *, span="5 seconds", width="1 second",
-                         delay="1 minute", trigger: dict | None = None) -> StreamingQuery:
+                         delay="1 minute", trigger: dict | None = None, publish_to=None) -> StreamingQuery:
     """Moving average chained after the final bars: a sliding window of
     ``span`` over bar times, kept when its last slot holds a bar, which is
     then the bar the average belongs to."""
@@ -115,16 +131,17 @@ def start_moving_average(records: DataFrame, out: str, checkpoint: str, *, span=
     ma = agg.where(F.unix_micros("_last") >= F.unix_micros("frame.end") - F.lit(w)).select(
         "symbol", start.alias("start"), "vwap_price_per_sec", "ma_price", "ma_points")
     table = BatchFolder(os.path.join(out, "averages"))
-    published = BatchFolder(os.path.join(out, "published"), "key")
+    published = publish_to or BatchFolder(os.path.join(out, "published"), "key")
 
     def sink(df, i):
-        if df.isEmpty():
-            return
         df = df.persist()
-        table.write(df, i)
-        published.write(df.select(F.col("symbol").cast("binary").alias("key"),
-                                  F.to_json(F.struct(*df.columns)).cast("binary").alias("value")), i)
-        df.unpersist()
+        try:
+            if not df.isEmpty():
+                table.write(df, i)
+                published.write(df.select(F.col("symbol").cast("binary").alias("key"),
+                                          F.to_json(F.struct(*df.columns)).cast("binary").alias("value")), i)
+        finally:
+            df.unpersist()
     return _start(ma, sink, checkpoint, trigger, "append")
 
 
@@ -247,22 +264,20 @@ def feed_records(forwarded: DataFrame, partitions: int) -> DataFrame:
 
 def start_feed_to_bars(spark: SparkSession, frames: DataFrame, subscriptions: DataFrame, out: str,
                        checkpoint: str, *, partitions: int = 5, width="1 second", delay="1 minute",
-                       trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
-    """The whole service as two chained streams, each with its own
-    checkpoint: frames -> subscription filter -> keyed raw records in
-    ``<out>/raw`` (partitioned by key), then raw records -> final bars in
-    ``<out>/bars`` with keyed JSON in ``<out>/published``."""
-    from barsmith.schemas import RECORD_SCHEMA
+                       trigger: dict | None = None, publish_to=None) -> tuple[StreamingQuery, ...]:
+    """The whole service as chained streams, each with its own checkpoint:
+    frames -> subscription filter -> keyed raw records in ``<out>/raw``
+    (partitioned by key) -> late ticks set aside -> final bars in
+    ``<out>/bars`` with keyed JSON in ``<out>/published`` or ``publish_to``."""
     raw = os.path.join(out, "raw")
     ingest = _start(frames, _append(lambda df: feed_records(forwarded_records(classify_frames(df, subscriptions)),
                                                             partitions), raw, "key"),
                     os.path.join(checkpoint, "ingest"), trigger)
     if (trigger or {}).get("availableNow"):
         ingest.awaitTermination()
-    records = spark.readStream.schema(RECORD_SCHEMA).parquet(raw)
-    bars = start_final_bars(records, out, os.path.join(checkpoint, "bars"), width=width, delay=delay,
-                            trigger=trigger)
-    return ingest, bars
+    records = read_records_stream(spark, os.path.join(raw, "*"))
+    return ingest, *start_behind_split(start_final_bars, records, out, os.path.join(checkpoint, "bars"), width=width,
+                                       delay=delay, trigger=trigger, publish_to=publish_to)
 
 
 class BrokerSecondWatermark:
@@ -270,187 +285,75 @@ class BrokerSecondWatermark:
     greatest event time of all earlier broker seconds minus the delay",
     applied to a stream however it is cut into micro-batches.
 
-    Inside a micro-batch it is a prefix scan over the batch's broker
-    seconds; across micro-batches each batch leaves a one-row summary in
-    ``folder`` (first and last broker second, greatest event time below
-    the last second and at it), and only the previous batch's summary is
-    read, so the state stays constant. Records are assumed to arrive in
-    broker-time order, as a topic partition delivers them."""
+    Each micro-batch writes one row per broker second it holds to ``folder``.
+    The next one carries on from the last of them, so a batch reads only its
+    predecessor's rows; if those are lost, it fails. Records are assumed to
+    arrive in broker-time order, as one topic partition delivers them."""
 
     def __init__(self, folder: str, delay="1 minute"):
         self.folder, self.delay = folder, delay
 
-    def _path(self, i):
-        return os.path.join(self.folder, f"batch_id={i}")
-
-    def previous(self, spark, i):
-        if i <= 0:
-            return None
-        try:
-            return spark.read.parquet(self._path(i - 1)).first()
-        except AnalysisException:  # nothing carried yet
-            return None
-
-    @staticmethod
-    def greatest(summary):
-        """Greatest event time seen up to and including a summary's batch."""
-        if summary is None:
-            return None
-        vals = [v for v in (summary["below"], summary["at_b"]) if v is not None]
-        return max(vals) if vals else None
-
-    def mark(self, t: DataFrame, i: int):
-        """``t`` (with ``batch`` and ``time``) with ``watermark``, ``wm_us``
-        and ``late``; returns (marked, previous summary, this summary)."""
-        spark = t.sparkSession
-        prev = self.previous(spark, i)
-        cur = t.where(F.col("time").isNotNull()).groupBy("batch").agg(F.max(F.unix_micros("time")).alias("mx"))
-        span = cur.agg(F.min(F.unix_micros("batch")).alias("a"), F.max(F.unix_micros("batch")).alias("b")).first()
-        schema = "a bigint, b bigint, below bigint, at_b bigint"
-        if span["a"] is None:  # no timed tick: carry the summary forward
-            summ = prev
-            if prev is not None:
-                spark.createDataFrame([tuple(prev)], schema).write.mode("overwrite").parquet(self._path(i))
-            marked = t.select("*", F.lit(None).cast("timestamp").alias("watermark"),
-                              F.lit(None).cast("bigint").alias("wm_us"), F.lit(False).alias("late"))
-            return marked, prev, summ
-        a, b = span["a"], span["b"]
-        carried, boundary = None, None
-        if prev is not None:
-            if prev["b"] == a:  # this batch continues the previous batch's last second
-                carried, boundary = prev["below"], prev["at_b"]
-            else:
-                carried = self.greatest(prev)
-        extra = [(x, m) for x, m in ((a - 1_000_000, carried), (a, boundary)) if m is not None]
-        extra_df = spark.createDataFrame(extra, "b bigint, mx bigint").select(
-            F.timestamp_micros("b").alias("batch"), "mx")
-        per = cur.unionByName(extra_df).groupBy("batch").agg(F.max("mx").alias("mx"))
-        wm = watermarks_from_maxima(per, self.delay)
-        marked = t.join(wm.select("batch", "wm_us", "watermark"), "batch", "left")
-        late = (F.col("time").isNotNull() & F.col("wm_us").isNotNull()
-                & (F.unix_micros("time") <= F.col("wm_us")))
-        marked = marked.withColumn("late", late)
-        bsec = F.unix_micros("batch")
-        row = per.agg(F.max(F.when(bsec < b, F.col("mx"))).alias("below"),
-                      F.max(F.when(bsec == b, F.col("mx"))).alias("at_b")).first()
-        summ = (a, b, row["below"], row["at_b"])
-        spark.createDataFrame([summ], schema).write.mode("overwrite").parquet(self._path(i))
-        return marked, prev, spark.read.parquet(self._path(i)).first()
-
-
-def start_late_quarantine(records: DataFrame, out: str, checkpoint: str, *, delay="1 minute",
-                          trigger: dict | None = None) -> StreamingQuery:
-    """Side output of the watermarked bar stream: ticks whose event time is
-    at or before the watermark of their broker second are appended to
-    ``<out>/late`` with that watermark. Spark drops late rows without
-    exposing them, so the job keeps its own ``BrokerSecondWatermark`` (in
-    ``<out>/summary``)."""
-    clock, late = BrokerSecondWatermark(os.path.join(out, "summary"), delay), BatchFolder(os.path.join(out, "late"))
+    def _path(self, i: int) -> str:
+        return os.path.join(self.folder, f"{BATCH}={i}")
+
+    def mark(self, ticks: DataFrame, i: int) -> DataFrame:
+        """``ticks`` (timed, with their broker second ``batch``) with
+        ``watermark`` and ``late``."""
+        spark = ticks.sparkSession
+        seconds = ticks.groupBy("batch").agg(F.max(F.unix_micros("time")).alias("mx"))
+        if i > 0:
+            last = spark.read.parquet(self._path(i - 1)).agg(F.max(F.struct("batch", "mx", "wm_us")).alias("last"))
+            before = F.struct((F.col("last.batch") - F.expr("INTERVAL 1 SECOND")).alias("batch"),
+                              (F.col("last.wm_us") + F.lit(duration_micros(self.delay))).alias("mx"))
+            carried = last.select(F.inline(F.array(before, F.struct("last.batch", "last.mx")))).where("mx IS NOT NULL")
+            seconds = seconds.unionByName(carried).groupBy("batch").agg(F.max("mx").alias("mx"))
+        watermarks_from_maxima(seconds, self.delay).write.mode("overwrite").parquet(self._path(i))
+        known = spark.read.parquet(self._path(i)).select("batch", "watermark", "wm_us")
+        late = F.coalesce(F.unix_micros("time") <= F.col("wm_us"), F.lit(False))
+        return ticks.join(known, "batch", "left").withColumn("late", late).drop("wm_us")
+
+
+def start_late_split(records: DataFrame, out: str, checkpoint: str, *, delay="1 minute",
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Set late ticks aside before the bar jobs see them. Spark drops late rows
+    without a trace and judges them one micro-batch behind; here each record
+    is judged by its broker second and lands in ``<out>/split``, in a folder
+    of its micro-batch for kept or for late ones. Records without an event
+    time are dropped. See ``kept_records`` and ``late_ticks``."""
+    clock = BrokerSecondWatermark(os.path.join(out, "watermarks"), delay)
 
     def sink(df, i):
-        t = with_batch(parse_ticks(df, ("symbol", "time")), "broker_time").where(F.col("time").isNotNull())
-        marked, _, _ = clock.mark(t, i)
-        rows = marked.where("late").select(
-            "partition", "offset", "symbol", "time", "broker_time",
-            seconds_between(F.col("broker_time"), F.col("time")).alias("lag_seconds"), "watermark")
-        if not rows.isEmpty():
-            late.write(rows, i)
+        ticks = with_payload(df, F.col("value").cast("string"), ("symbol", "time")).where(F.col("time").isNotNull())
+        marked = clock.mark(with_batch(ticks, "timestamp"), i).drop("batch")
+        marked.write.mode("overwrite").partitionBy("late").parquet(os.path.join(out, "split", f"{BATCH}={i}"))
     return _start(records, sink, checkpoint, trigger)
 
 
-def start_exact_bars(records: DataFrame, out: str, checkpoint: str, *, width="1 second", delay="1 minute",
-                     trigger: dict | None = None) -> StreamingQuery:
-    """Bars under the broker-second watermark rule, however the stream is
-    cut into micro-batches.
+def kept_records(spark: SparkSession, out: str) -> DataFrame:
+    """The records that ``start_late_split`` kept, as a stream in the topic's layout."""
+    return read_records_stream(spark, os.path.join(out, "split", "*", "late=false"))
 
-    Each micro-batch marks its late ticks (``BrokerSecondWatermark``) and
-    lands the kept ones in ``<out>/kept``, partitioned by event hour. Then:
 
-    - ``<out>/live``: every bar the batch touched, recomputed from all kept
-      ticks of its second and upserted by (symbol, start) — the update-mode
-      table, open bars included;
-    - ``<out>/bars`` and ``<out>/published``: the bars whose end the
-      watermark passed in this batch, each exactly once (append mode); a
-      kept tick can never belong to a bar that is already final.
+def late_ticks(spark: SparkSession, out: str) -> DataFrame:
+    """The quarantine table of ``start_late_split``: late ticks with the
+    watermark of their broker second."""
+    split = spark.read.schema(LATE_SCHEMA).parquet(os.path.join(out, "split")).where("late")
+    return split.select("partition", "offset", "symbol", "time", F.col("timestamp").alias("broker_time"),
+                        seconds_between(F.col("timestamp"), F.col("time")).alias("lag_seconds"), "watermark")
 
-    Reads of the landed ticks are pruned to the hours the batch touches."""
-    w = duration_micros(width)
-    d = duration_micros(delay)
-    clock = BrokerSecondWatermark(os.path.join(out, "summary"), delay)
-    kept_dir = os.path.join(out, "kept")
-    live = UpsertTable(os.path.join(out, "live"), ("symbol", "start"))
-    final, published = BatchFolder(os.path.join(out, "bars")), BatchFolder(os.path.join(out, "published"), "key")
-    hour = 3_600 * 1_000_000
-
-    def landed(spark, i, lo_us, hi_us):
-        """Kept ticks with event time in [lo_us, hi_us), from batches up to i."""
-        try:
-            t = spark.read.parquet(kept_dir)
-        except AnalysisException:  # nothing landed yet
-            return None
-        return t.where((F.col("batch_id") <= i) & (F.col("hour") >= lo_us - lo_us % hour) & (F.col("hour") <= hi_us)
-                       & (F.unix_micros("time") >= lo_us) & (F.unix_micros("time") < hi_us))
-
-    def sink(df, i):
-        t = with_batch(parse_ticks(df, BAR_FIELDS, with_arrival=True), "broker_time").where(F.col("time").isNotNull())
-        t = t.persist()  # decoded once per micro-batch, used by the watermark and the bars
-        try:
-            emit(t, i)
-        finally:
-            t.unpersist()
-
-    def emit(t, i):
-        spark = t.sparkSession
-        marked, prev, summ = clock.mark(t, i)
-        kept = marked.where(~F.col("late")).select(*BAR_FIELDS, "arrival", (
-            F.unix_micros("time") - F.pmod(F.unix_micros("time"), F.lit(hour))).alias("hour"))
-        before, after = BrokerSecondWatermark.greatest(prev), BrokerSecondWatermark.greatest(summ)
-        if prev is None:
-            # No earlier batch landed anything: this batch's kept ticks are the
-            # whole history, so its bars serve both tables directly.
-            kept.write.mode("overwrite").partitionBy("hour").parquet(os.path.join(kept_dir, f"batch_id={i}"))
-            bars = vwap_bars(spark.read.parquet(os.path.join(kept_dir, f"batch_id={i}")), width).persist()
-            try:
-                if not bars.isEmpty():
-                    live.write(bars, i)
-                    if after is not None:
-                        publish_bar_batch(bars.where(F.unix_micros("end") <= F.lit(after - d)), i, final, published)
-            finally:
-                bars.unpersist()
-            return
-        if not kept.isEmpty():
-            kept.write.mode("overwrite").partitionBy("hour").parquet(os.path.join(kept_dir, f"batch_id={i}"))
-            span = kept.agg(F.min(F.unix_micros("time")), F.max(F.unix_micros("time"))).first()
-            lo, hi = span[0] - span[0] % w, span[1] - span[1] % w + w
-            touched = kept.select(F.col("symbol").alias("_sym"), (
-                F.unix_micros("time") - F.pmod(F.unix_micros("time"), F.lit(w))).alias("_s")).distinct()
-            hist = landed(spark, i, lo, hi)
-            hist = hist.join(touched, F.col("symbol").eqNullSafe(F.col("_sym"))
-                             & ((F.unix_micros("time") - F.pmod(F.unix_micros("time"), F.lit(w))) == F.col("_s")),
-                             "left_semi")
-            live.write(vwap_bars(hist, width), i)
-        if after is None or (before is not None and after <= before):
-            return
-        # Bars whose end lies in (watermark before, watermark after] close now.
-        start_lo = 0 if before is None else before - d - w + 1
-        start_hi = after - d - w
-        if start_hi < start_lo:
-            return
-        lo = start_lo - start_lo % w if before is None else start_lo + (-start_lo) % w
-        hist = landed(spark, i, lo, start_hi - start_hi % w + w)
-        if hist is None:
-            return
-        closing = vwap_bars(hist, width).where(F.unix_micros("end") <= F.lit(after - d))
-        if before is not None:
-            closing = closing.where(F.unix_micros("end") > F.lit(before - d))
-        publish_bar_batch(closing, i, final, published)
-    return _start(records, sink, checkpoint, trigger)
 
+def start_behind_split(job, records: DataFrame, out: str, checkpoint: str, *, delay="1 minute",
+                       trigger: dict | None = None, **options) -> tuple[StreamingQuery, StreamingQuery]:
+    """Chain ``job`` (``start_final_bars``, ``start_live_bars``,
+    ``start_moving_average``) behind ``start_late_split``: two streams, each
+    with its own checkpoint. Bars stay open in Spark's state.
 
-def exact_live_bars(spark: SparkSession, out: str) -> DataFrame:
-    return UpsertTable(os.path.join(out, "live"), ("symbol", "start")).read(spark).select(*BAR_COLUMNS)
-
-
-def live_bars_schema() -> str:
-    return ("symbol string, vwap_price_per_sec double, volume_till_now bigint, size_per_sec bigint, "
-            "last_data_time timestamp, isContinuous boolean, start timestamp, end timestamp, current_time timestamp")
+    A kept tick is newer than the watermark at the start of its micro-batch,
+    so the second stream never drops it as long as it reads a landed
+    micro-batch at once. With ``availableNow`` the second stream starts when
+    the first is done."""
+    split = start_late_split(records, out, os.path.join(checkpoint, "split"), delay=delay, trigger=trigger)
+    if (trigger or {}).get("availableNow"):
+        split.awaitTermination()
+    return split, job(kept_records(records.sparkSession, out), out, os.path.join(checkpoint, "job"), delay=delay,
+                      trigger=trigger, **options)

@@ -29,16 +29,18 @@ class BatchFolder:
 
 class UpsertTable(BatchFolder):
     """Table keyed by ``keys``: each micro-batch lands its changed rows; the
-    current table is the latest row per key across batches (merge on read)."""
+    current table is the latest row per key across batches (merge on read).
+    Of two rows of a key, the one greater in the columns ``newest`` wins, then
+    the later batch."""
 
-    def __init__(self, path: str, keys: tuple):
+    def __init__(self, path: str, keys: tuple, newest: tuple = ()):
         super().__init__(path)
-        self.keys = tuple(keys)
+        self.keys, self.newest = tuple(keys), (*newest, BATCH)
 
     def read(self, spark: SparkSession) -> DataFrame:
         log = spark.read.parquet(self.path)
         cols = [c for c in log.columns if c not in self.keys and c != BATCH]
-        latest = log.groupBy(*self.keys).agg(*[F.max_by(c, BATCH).alias(c) for c in cols])
+        latest = log.groupBy(*self.keys).agg(*[F.max_by(c, F.struct(*self.newest)).alias(c) for c in cols])
         return latest.select(*[c for c in log.columns if c != BATCH])
 
 
@@ -58,11 +60,10 @@ class KafkaTopic:
 def publish_bar_batch(bars: DataFrame, batch_id: int, table: BatchFolder, records) -> None:
     """Land a batch of bars and publish them as keyed JSON records. Empty
     batches write nothing."""
-    if bars.isEmpty():
-        return
     bars = bars.persist()
     try:
-        table.write(bars, batch_id)
-        records.write(encode_bars(bars).select("key", "value"), batch_id)
+        if not bars.isEmpty():
+            table.write(bars, batch_id)
+            records.write(encode_bars(bars).select("key", "value"), batch_id)
     finally:
         bars.unpersist()

@@ -170,8 +170,8 @@ def test_late_quarantine_stream_keeps_the_late_tick(spark, tmp_path):
     from tests.golden import T0
     src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     write_batches(spark, src)
-    _run(jobs.start_late_quarantine(_source(spark, src), out, ck, trigger=ONE_FILE_PER_BATCH))
-    rows = spark.read.parquet(os.path.join(out, "late")).collect()
+    _run(jobs.start_late_split(_source(spark, src), out, ck, trigger=ONE_FILE_PER_BATCH))
+    rows = jobs.late_ticks(spark, out).collect()
     assert [(r.offset, r.watermark) for r in rows] == [(11, (T0 + dt.timedelta(seconds=61)).replace(tzinfo=None))]
 
 
@@ -187,26 +187,43 @@ def test_late_quarantine_does_not_depend_on_micro_batch_cuts(spark, tmp_path, sf
     for n, lo in enumerate(range(0, len(rec), step)):
         write_records(spark, os.path.join(src, f"cut-{n:03d}.parquet"), [tuple(r) for r in rec[lo:lo + step]],
                       1_700_000_000 + n)
-    _run(jobs.start_late_quarantine(_source(spark, src), out, ck, trigger=ONE_FILE_PER_BATCH))
-    got = sorted((r.partition, r.offset, r.watermark) for r in spark.read.parquet(os.path.join(out, "late")).collect())
+    _run(jobs.start_late_split(_source(spark, src), out, ck, trigger=ONE_FILE_PER_BATCH))
+    got = sorted((r.partition, r.offset, r.watermark) for r in jobs.late_ticks(spark, out).collect())
     assert got == want and len(want) > 0
 
 
-def test_exact_bars_stream_matches_the_replay_however_cut(spark, tmp_path, sf001_dir):
+def test_bars_behind_the_late_split_match_the_replay_across_stops(spark, tmp_path, sf001_dir):
+    """Five arrivals, with a stop after each: every bar once, the same ticks
+    late, and a checkpoint that went on counting."""
     from barsmith.plans import replay
     from barsmith.sources import read_table
     from tests.golden import write_records
     cols = ["symbol", "start", "vwap_price_per_sec", "size_per_sec", "volume_till_now", "last_data_time", "isContinuous"]
     rec = read_table(spark, sf001_dir, "tick_records").orderBy("timestamp", "partition", "offset").collect()
-    src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    src, final, live, ck = (str(tmp_path / name) for name in ("in", "final", "live", "ck"))
     os.makedirs(src)
-    step = max(1, len(rec) // 5)
+    step = len(rec) // 5 + 1
     for n, lo in enumerate(range(0, len(rec), step)):
         write_records(spark, os.path.join(src, f"cut-{n:03d}.parquet"), [tuple(r) for r in rec[lo:lo + step]],
                       1_700_000_000 + n)
-    _run(jobs.start_exact_bars(_source(spark, src), out, ck, trigger=ONE_FILE_PER_BATCH))
-    final = spark.read.parquet(os.path.join(out, "bars"))
+        for job, out in ((jobs.start_final_bars, final), (jobs.start_live_bars, live)):
+            for query in jobs.start_behind_split(job, _source(spark, src), out, os.path.join(ck, job.__name__),
+                                                 trigger={"availableNow": True}):
+                _run(query)
+    assert len(os.listdir(os.path.join(final, "watermarks"))) == 5
     key = lambda df: sorted((tuple(r) for r in df.select(*cols).collect()), key=repr)
-    assert key(final) == key(replay.stream_final_bars(spark, sf001_dir))
-    assert final.groupBy("symbol", "start").count().where("count > 1").count() == 0
-    assert key(jobs.exact_live_bars(spark, out)) == key(replay.stream_live_bars_upsert(spark, sf001_dir))
+    assert key(spark.read.parquet(os.path.join(final, "bars"))) == key(replay.stream_final_bars(spark, sf001_dir))
+    assert key(jobs.live_bars_table(spark, live)) == key(replay.stream_live_bars_upsert(spark, sf001_dir))
+    assert key(jobs.latest_bar_table(spark, live)) == key(replay.stream_latest_bar_per_symbol(spark, sf001_dir))
+
+
+def test_a_lost_watermark_log_stops_the_stream(spark, tmp_path):
+    import pytest
+    from pyspark.errors import PySparkException
+    src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    write_batches(spark, src, files={0, 1})
+    _run(jobs.start_late_split(_source(spark, src), out, ck, trigger=ONE_FILE_PER_BATCH))
+    os.rename(os.path.join(out, "watermarks"), os.path.join(out, "elsewhere"))
+    write_batches(spark, src, files={2})
+    with pytest.raises(PySparkException):
+        _run(jobs.start_late_split(_source(spark, src), out, ck, trigger=ONE_FILE_PER_BATCH))
