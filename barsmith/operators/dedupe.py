@@ -1,10 +1,9 @@
 """Producer re-sends: records whose value bytes repeat.
 
-One value may be sent very many times, so copies are folded by hash
+One value may be sent very many times, so copies are folded by one
 aggregation, not by a window over the value: the map side collapses each
-task's copies to one row per (value, key) before the shuffle, and a second,
-much smaller aggregate picks the first copy. The first copy's broker time,
-partition and offset come back out of its packed arrival key."""
+task's copies to one row before the only shuffle. The first copy's broker
+time, partition and offset come back out of its packed arrival key."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +20,11 @@ def first_copies(records: DataFrame, by="value", order="arrival", *, only=None)
     With ``only`` (a boolean column), the first copy is chosen among the
     records where it holds; values with none are left out, while ``copies``
     still counts every record."""
-    eligible = F.col(order) if only is None else F.when(only, F.col(order))
-    per_key = records.groupBy(by, "key").agg(
-        F.count(F.lit(1)).alias("_n"), F.min(eligible).alias("_first"), F.max("timestamp").alias("_last"))
-    agg = per_key.groupBy(by).agg(
-        F.sum("_n").alias("copies"), F.min("_first").alias(order),
-        F.min_by("key", "_first").alias("key"), F.max("_last").alias("last_timestamp"))
+    eligible = F.col(order).isNotNull() if only is None else F.col(order).isNotNull() & only
+    agg = records.groupBy(by).agg(
+        F.count(F.lit(1)).alias("copies"), F.max("timestamp").alias("last_timestamp"),
+        F.min(F.when(eligible, F.struct(order, "key"))).alias("_first"),
+    ).select(by, "copies", "last_timestamp", "_first.*")
     ts, part, offset = split_arrival(F.col(order))
     return agg.where(F.col(order).isNotNull()).select(
         by, "key", part.alias("partition"), offset.alias("offset"), ts.alias("timestamp"), order, "copies",

@@ -36,13 +36,20 @@ def with_payload(df: DataFrame, text: Column, fields=TICK_FIELDS, keep=None) ->
 # Payload fields read as text; a bare JSON number there keeps its digits.
 TEXT_FIELDS = ("symbol", "type", "exchange", "market", "serial", "id", "channel")
 
+# One piece of JSON text: a run without quotes and brackets, a string, or a
+# list or object (with up to four more inside each other).
+_PIECE = r'[^"{}\[\]]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+for _ in range(5):
+    _PIECE = r'[^"{}\[\]]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|[\[{](?:' + _PIECE + r')*+[\]}]'
+
 
 def _digits_as_written(value: Column, raw: Column, name: str) -> Column:
     """The JSON reader re-prints a bare non-integer number in a text field
     (``10000000.0`` becomes ``1.0E7``). In that rare case take the number's
-    digits from the raw text instead; every other value passes through."""
+    digits from the raw text instead, from the object's own field and not from
+    one inside another value; every other value passes through."""
     reprinted = value.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$") & ~value.rlike(r"^-?[0-9]+$")
-    token = F.regexp_extract(raw, '"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    token = F.regexp_extract(raw, r'^\s*\{(?:' + _PIECE + r')*?"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
     return F.when(reprinted & (token != ""), token).otherwise(value)
 
 

@@ -8,10 +8,11 @@ from barsmith.sources.records import (
     read_frames_stream,
     read_records,
     read_records_stream,
+    write_by_key,
     write_keyed_records,
 )
 
 __all__ = [
     "kafka_options", "read_frames", "read_frames_stream", "read_records", "read_records_stream", "read_table",
-    "shared_folder", "work_folder", "write_keyed_records",
+    "shared_folder", "work_folder", "write_by_key", "write_keyed_records",
 ]

@@ -45,23 +45,28 @@ def to_keyed(df: DataFrame, key: str, value: str) -> DataFrame:
     return df.select(F.col(key).cast("binary").alias("key"), F.col(value).cast("binary").alias("value"))
 
 
+def write_by_key(df: DataFrame, path: str, key: str = "key", *, buckets: int = 16, mode: str = "append") -> None:
+    """Write ``df`` into one folder per bucket of ``key``, so that a key stays
+    in one folder as it does in one topic partition. Several tasks share a
+    large bucket, so a hot key doesn't hold up the write."""
+    bucket = F.pmod(F.hash(F.col(key)), F.lit(buckets))
+    df.withColumn("key_bucket", bucket).hint("rebalance", "key_bucket").write.mode(mode).partitionBy("key_bucket").parquet(path)
+
+
 def write_keyed_records(records: DataFrame, path: str | None = None, *, kafka: dict | None = None,
-                        topic: str | None = None, partitions: int | None = None,
+                        topic: str | None = None,
                         mode: str = "append", extra_columns: tuple = ()) -> None:
     """Publish ``key``/``value`` records.
 
     To Kafka the producer hashes the key, so a symbol stays in one topic
-    partition. The Parquet twin gets the same guarantee by hash-partitioning
-    on ``key`` before the write, so each key lands in one file per write."""
+    partition. The Parquet twin keeps it in one folder (``write_by_key``)."""
     cols = ["key", "value", *extra_columns]
     if kafka:
         (records.select(*cols[:2]).write.format("kafka")
          .option("kafka.bootstrap.servers", kafka["kafka.bootstrap.servers"])
          .option("topic", topic).save())
         return
-    out = records.select(*cols)
-    out = out.repartition(partitions, "key") if partitions else out.repartition("key")
-    out.write.mode(mode).parquet(path)
+    write_by_key(records.select(*cols), path, mode=mode)
 
 
 def read_frames(spark: SparkSession, path: str) -> DataFrame:

@@ -275,7 +275,7 @@ def start_feed_to_bars(spark: SparkSession, frames: DataFrame, subscriptions: Da
                     os.path.join(checkpoint, "ingest"), trigger)
     if (trigger or {}).get("availableNow"):
         ingest.awaitTermination()
-    records = read_records_stream(spark, os.path.join(raw, "*"))
+    records = read_records_stream(spark, os.path.join(raw, "*", "*"))  # one folder per batch and key bucket
     return ingest, *start_behind_split(start_final_bars, records, out, os.path.join(checkpoint, "bars"), width=width,
                                        delay=delay, trigger=trigger, publish_to=publish_to)
 

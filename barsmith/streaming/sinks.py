@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.operators.bars import encode_bars
+from barsmith.sources import write_by_key
 
 BATCH = "batch_id"
 
@@ -19,9 +20,11 @@ class BatchFolder:
         self.partition_key = partition_key
 
     def write(self, df: DataFrame, batch_id: int) -> None:
+        path = os.path.join(self.path, f"{BATCH}={batch_id}")
         if self.partition_key:
-            df = df.repartition(self.partition_key)
-        df.write.mode("overwrite").parquet(os.path.join(self.path, f"{BATCH}={batch_id}"))
+            write_by_key(df, path, self.partition_key, mode="overwrite")
+        else:
+            df.write.mode("overwrite").parquet(path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path)

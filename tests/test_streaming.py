@@ -130,26 +130,21 @@ def test_live_merge_of_partial_bars_equals_the_batch_merge(spark, tmp_path):
     assert ("2330", 3) in merged
 
 
-def test_feed_to_bars_service_chains_two_checkpointed_streams(spark, tmp_path, sf001_dir):
+def test_feed_to_bars_service_chains_its_checkpointed_streams(spark, tmp_path, sf001_dir):
     from pyspark.sql import functions as F
-    from barsmith.plans.feed import feed_to_bars
+    from barsmith.plans import replay
     from barsmith.sources import read_frames_stream, read_table
     frames = read_frames_stream(spark, os.path.join(sf001_dir, "feed_frames*.parquet"))
     subs = read_table(spark, sf001_dir, "subscriptions")
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    ingest, bars_q = jobs.start_feed_to_bars(spark, frames, subs, out, ck, trigger=ONE_FILE_PER_BATCH)
-    _run(ingest)
-    _run(bars_q)
+    for query in jobs.start_feed_to_bars(spark, frames, subs, out, ck, trigger=ONE_FILE_PER_BATCH):
+        _run(query)
     raw = spark.read.parquet(os.path.join(out, "raw"))
     assert raw.groupBy("key").agg(F.countDistinct("partition").alias("n")).where("n > 1").count() == 0
-    live = spark.read.parquet(os.path.join(out, "bars"))
-    batch = feed_to_bars(spark, sf001_dir, str(tmp_path / "batch"))
-    # One micro-batch per stage: nothing is late, bars close up to the final watermark.
-    final_wm = batch.agg(F.max("last_data_time")).first()[0]
-    closed = batch.where(F.col("end") <= F.lit(final_wm) - F.expr("INTERVAL 1 MINUTE"))
     cols = ["symbol", "start", "vwap_price_per_sec", "size_per_sec", "volume_till_now", "last_data_time"]
-    assert sorted((tuple(r) for r in live.select(*cols).collect()), key=repr) == \
-        sorted((tuple(r) for r in closed.select(*cols).collect()), key=repr)
+    live, want = (sorted((tuple(r) for r in df.select(*cols).collect()), key=repr)
+                  for df in (spark.read.parquet(os.path.join(out, "bars")), replay.stream_feed_to_bars(spark, sf001_dir)))
+    assert live == want and want
 
 
 def test_dedupe_stream_drops_a_resend_within_the_watermark(spark, tmp_path):

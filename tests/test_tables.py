@@ -155,3 +155,21 @@ def test_lag_quantiles_are_within_one_percent_rank(spark, sf01, decoded):
         vals = groups[r.partition]
         assert r.timed == len(vals)
         assert all(_rank_ok(vals, v, q) for v, q in ((r.p50, .5), (r.p90, .9), (r.p99, .99)))
+
+
+def test_copies_are_folded_with_one_shuffle(spark, sf001_dir):
+    from barsmith.operators.dedupe import first_copies
+    from barsmith.operators.ticks import with_record_arrival
+    from barsmith.sources import read_table
+    copies = first_copies(with_record_arrival(read_table(spark, sf001_dir, "tick_records")))
+    plan = copies._jdf.queryExecution().sparkPlan().toString() + copies._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(value") == 1
+
+
+def test_digits_come_from_the_own_field_only(spark):
+    from pyspark.sql import functions as F
+    from barsmith.operators.ticks import with_payload
+    texts = ['{"x":{"serial":1.5},"serial":2.25}', '{"serial":10000000.0,"x":[{"serial":3.5}]}',
+             '{"note":"\\"serial\\":7.5 }{","serial" : 2.50}', '{"x":[[{"serial":1.5}]]}', '{"note":"' + "a]" * 50_000 + '","serial":1.50}']
+    got = with_payload(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string"), F.col("t"), ("serial",))
+    assert [r.serial for r in got.orderBy("i").collect()] == ["2.25", "10000000.0", "2.50", None, "1.50"]
