@@ -68,7 +68,7 @@ def document_frequencies(docs: DataFrame, text_col: str, size: int) -> tuple[np.
     return table.reshape(_HASHES, _COUNTERS), int(n[slot < 0].sum())
 
 
-def weights(ids: np.ndarray, times: np.ndarray, frequencies: np.ndarray, texts: int, damping: float) -> np.ndarray:
+def weights(ids: np.ndarray, times: np.ndarray, frequencies: np.ndarray, texts: int, damping: float = 20.0) -> np.ndarray:
     """TF-IDF weights: (1 + ln occurrences) * (damping + ln(texts / texts with
     the shingle)). With a large ``damping`` all shingles weigh nearly alike."""
     known = np.minimum(*[row[slot.astype(np.int64)] for row, slot in zip(frequencies, _counters(ids), strict=True)])
@@ -113,7 +113,7 @@ def _signatures(docs: DataFrame, size: int, hashes: int, frequencies: np.ndarray
             for lo, hi in scan.chunks(batch.column("text")):
                 part = batch.slice(lo, hi - lo)
                 text, ids, times = shingles(part.column("text"), size)
-                drawn = samples(text, ids, weights(ids, times, frequencies, texts, 0.0), hashes).T.copy()
+                drawn = samples(text, ids, weights(ids, times, frequencies, texts), hashes).T.copy()
                 some = pa.array(np.unique(text))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id").take(some),
@@ -137,7 +137,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, size: int, threshold: float, fr
                 for side in ("text_a", "text_b"):
                     row, ids, times = shingles(part.column(side), size)
                     keys.append((row.astype(np.uint64) << np.uint64(48)) | ids)
-                    weight.append(weights(ids, times, frequencies, total, 20.0))
+                    weight.append(weights(ids, times, frequencies, total))
                     sums += np.bincount(row, weight[-1], hi - lo)
                 both, a, b = np.intersect1d(*keys, assume_unique=True, return_indices=True)
                 common = np.bincount((both >> np.uint64(48)).astype(np.int64), np.minimum(weight[0][a], weight[1][b]), hi - lo)
@@ -158,10 +158,9 @@ def near_duplicate_texts(docs: DataFrame, threshold: float = 0.8, id_col: str =
 
     Texts link when the weighted Jaccard similarity of their runs of
     ``shingle_words`` words is at least ``threshold``. Groups are what links
-    join. Candidates share the samples of a band; these draw by plain TF-IDF
-    weights, so a passage that many texts hold brings few of them together.
-    The similarity itself is verified with damped TF-IDF weights, which differ
-    by a quarter at most between common and rare runs.
+    join. The damped TF-IDF weights keep common and rare runs nearly alike.
+    Candidates share the samples of a band. These draw by the same weights, so
+    copies find each other by their similarity however large their group is.
 
     Null and empty texts, texts without words and rows with a null id are in
     no group. Ids should be distinct integers. Other columns are ignored.
@@ -204,7 +203,7 @@ def near_duplicate_texts(docs: DataFrame, threshold: float = 0.8, id_col: str =
                     continue
                 if owner is None:
                     owner, runs, times = shingles(bucket.column("text").combine_chunks(), shingle_words)
-                    weight = weights(runs, times, frequencies, total, 20.0)
+                    weight = weights(runs, times, frequencies, total)
                     size, upto = np.bincount(owner, weight, len(ids)), np.searchsorted(owner, np.arange(len(ids) + 1))
                 mine, mass = runs[upto[at]:upto[at + 1]], weight[upto[at]:upto[at + 1]]
                 some = near[owner]

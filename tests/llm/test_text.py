@@ -189,6 +189,24 @@ def test_near_duplicates(spark):
     assert near_duplicate_texts(docs(spark, [])).count() == 0
 
 
+def test_copies_of_a_large_group_find_each_other(spark):
+    draw = random.Random(12)
+
+    def text():
+        return [f"w{draw.randint(0, 50000)}" for _ in range(340)]
+
+    base = text()
+    rows = [(0, " ".join(base))]
+    for i in range(1, 200):  # six changed words each: plain similarity to the first text 0.84
+        copy = list(base)
+        for part in range(6):
+            copy[56 * part + draw.randint(5, 50)] = f"own{i}"
+        rows.append((i, " ".join(copy)))
+    rows += [(1000 + i, " ".join(text())) for i in range(400)]
+    out = near_duplicate_texts(docs(spark, rows)).where("kept").collect()
+    assert sorted(r.doc_id for r in out) == [0, *range(1000, 1400)]
+
+
 def test_samples_estimate_weighted_similarity():
     draw = np.random.default_rng(4)
     ids = np.sort(draw.choice(1 << 47, 400, replace=False)).astype(np.uint64)
