@@ -23,9 +23,13 @@ from barsmith.sources.tables import read_table, work_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose toxicity score is below a half. Null and empty texts stay."""
+    """Documents whose toxicity score is below a half. Null and empty texts
+    stay. Labels that do not tell texts apart, such as none at all or toxic
+    ones only, drop nothing."""
     model = train_toxicity(docs, read_table(spark, data_dir, "labels"), ~held_out())
-    return score_toxicity(docs, model).where("toxicity < 0.5").select(*docs.columns)
+    if not len(model.features):
+        return docs
+    return score_toxicity(docs, model).where("toxicity < 0.5 OR coalesce(text, '') = ''").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import os
 import zlib
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -86,6 +87,15 @@ def test_mixing_without_words(spark):
     assert mixing_schedule(table(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("toxic", [None, 1])
+def test_labels_of_one_class_drop_no_document(spark, tmp_path, toxic):
+    rows = [(i, f"plain text {i}", "en", "web", 12) for i in range(50)] + [(50, None, None, None, None), (51, "", "en", None, 0)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars int")
+    labels = spark.createDataFrame([(i, toxic) for i in range(50) if toxic], "doc_id bigint, toxic int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == len(rows)
+
+
 def test_pipeline_stages(spark):
     sf = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = spark.read.parquet(f"{sf}/documents.parquet")
