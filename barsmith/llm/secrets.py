@@ -100,9 +100,29 @@ def randomness(value: Column) -> Column:
     return F.when(kind.isNotNull(), _let(places, tests))
 
 
+def _outside(match: Column, others: Column) -> Column:
+    """The parts of ``match`` of 20 or more characters that no match of
+    ``others`` covers."""
+    over = F.filter(others, lambda b: (b["start"] < match["end"]) & (match["start"] < b["end"]))
+
+    def part(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"),
+                        match["value"].substr(start - match["start"] + 1, end - start).alias("value"))
+
+    def step(done: Column, b: Column) -> Column:
+        return F.struct(F.greatest(done["at"], b["end"]).alias("at"),
+                        F.concat(done["out"], F.array(part(done["at"], b["start"]))).alias("out"))
+
+    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    parts = F.aggregate(F.array_sort(over), F.struct(match["start"].alias("at"), none.alias("out")), step,
+                        lambda done: F.concat(done["out"], F.array(part(done["at"], match["end"]))))
+    return F.when(F.size(over) == 0, F.array(match)).otherwise(F.filter(parts, lambda p: p["end"] - p["start"] >= 20))
+
+
 def _scan(docs: DataFrame, text_col: str) -> DataFrame:
-    """Add ``_found``: the matches of each kind, and for random-looking strings
-    outside the others the probability ``p`` of their unevenness."""
+    """Add ``_found``, the matches of each kind, and ``_tested``, what the
+    other kinds leave of random-looking strings, with the probability ``p`` of
+    its unevenness."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     assign = F.filter(_matches(text, ASSIGN), lambda m: F.length(F.regexp_extract(m["value"], ASSIGN, 1)) >= 6)
     found = F.struct(assign.alias("assign"), _matches(text, ACCESS).alias("access"), _matches(text, HEX).alias("hex"),
@@ -110,7 +130,7 @@ def _scan(docs: DataFrame, text_col: str) -> DataFrame:
     # A generator computes its input once; plain columns would be copied into every later use.
     scanned = docs.withColumn("_found", F.explode(F.array(found)))
     base = F.concat("_found.assign", "_found.access", "_found.hex")
-    apart = F.filter("_found.random", lambda m: ~F.exists(base, lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
+    apart = F.flatten(F.transform("_found.random", lambda m: _outside(m, base)))
     tested = F.filter(F.transform(apart, lambda m: F.struct(
         m["start"].alias("start"), m["end"].alias("end"), randomness(m["value"]).alias("p"))), lambda m: m["p"].isNotNull())
     return scanned.withColumn("_tested", F.explode(F.array(tested)))
@@ -146,7 +166,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text", cutoffs: dict[int, flo
     points, in that order.
 
     Kinds ``assign``, ``access`` and ``hex`` are patterns; ``random`` are long
-    strings outside them that pass as encoded random bytes. ``cutoffs`` come
+    strings, or parts of them, outside those that pass as encoded random bytes. ``cutoffs`` come
     from ``ordinary_cutoffs`` over the same texts unless given. A null or
     empty text has no spans; repeated rows get the same. Columns named
     ``secrets``, ``_found`` and ``_tested`` are replaced."""

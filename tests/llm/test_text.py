@@ -124,6 +124,15 @@ def test_random_strings_are_told_from_names(spark):
     assert sum(i in found for i in range(len(keys), len(keys) + len(names))) <= 0.1 * len(names)
 
 
+def test_keys_beside_pattern_matches_are_tested(spark):
+    # Made-up keys.
+    key, digits, access = "q7RtZ2mKx9LpW4vNc8YbH3sDf6GjT1aEu5QoXi0M", "3f9a" * 8, "AKIA" + "C3" * 8
+    texts = [f"/{digits}/{key}", f"é {key}/{digits}-{key}", f"{digits}/short-Part1", f"{key}-{access}", f"token={key}/{digits}"]
+    found = find_secrets(docs(spark, [*enumerate(texts)]), cutoffs={}).select("doc_id", "secrets").collect()
+    spans = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.secrets if s.kind_no == 3] for r in found}
+    assert spans == {0: [f"/{key}"], 1: [f"{key}/", f"-{key}"], 2: [], 3: [f"{key}-"], 4: []}
+
+
 def test_redaction_leaves_the_rest(spark):
     made_up = "é password=abcdefghi, then AKIA" + "B2" * 8 + " end"
     out = {r.doc_id: r.text for r in redact_secrets(docs(spark, [(1, made_up), (2, None), (3, "clean")])).collect()}
