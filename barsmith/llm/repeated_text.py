@@ -194,7 +194,7 @@ def earliest_documents(words: np.ndarray, size: np.ndarray, doc: np.ndarray, win
     take = np.repeat((ends - size)[first] - stop + length, length) + np.arange(stop[-1])
     sequence = np.unique(words, return_inverse=True)[1][np.minimum(take, len(words) - 1)] + 1
     sequence[stop - 1] = 0
-    index = FmIndex(sequence)
+    index = FmIndex(sequence, depth=window)
     owner = np.repeat(np.arange(len(first)), length)
     count = length - window  # windows of each distinct passage
     begin = np.repeat(stop - length - np.cumsum(count) + count, count) + np.arange(count.sum())

@@ -153,18 +153,19 @@ def brute_repeats(rows, window):
     return out
 
 
-@pytest.mark.parametrize("hot,index_words", [(1024, 1 << 20), (3, 200)])
-def test_repeated_passages_equal_brute_force(spark, hot, index_words):
+@pytest.mark.parametrize("hot,index_words,window", [(1024, 1 << 20, 13), (3, 200, 13), (1024, 1 << 20, 40)])
+def test_repeated_passages_equal_brute_force(spark, hot, index_words, window):
     draw = random.Random(5)
     words = [f"w{i}" for i in range(60)]
     passages = [draw.choices(words, k=n) for n in (13, 20, 45)]
+    passages += [[*passages[2][:k], "other", *passages[2][k:]] for k in (18, 30)]
     rows = [(0, None), (1, ""), (2, "short text"), (3, "| " * 80), (4, "x\x85y\x1cz " * 20), (5, "| " * 30)]
     for i in range(6, 70):
         parts = [draw.choices(words, k=draw.randint(0, 30)) for _ in range(3)]
         rows.append((i, " ".join(sum([*parts[:2], draw.choice(passages), parts[2]], []))))
     rows += [(100, rows[20][1]), (-5, rows[30][1])]
-    got = remove_repeats(docs(spark, rows).repartition(5), hot_documents=hot, index_words=index_words).collect()
-    assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in got} == brute_repeats(rows, 13)
+    got = remove_repeats(docs(spark, rows).repartition(5), window, hot_documents=hot, index_words=index_words).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in got} == brute_repeats(rows, window)
     assert remove_repeats(docs(spark, [])).count() == 0
 
 
