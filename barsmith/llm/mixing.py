@@ -112,12 +112,14 @@ def _until_budget(copies: DataFrame, slices: int) -> DataFrame:
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 **options) -> DataFrame:
     """The mixed corpus: the rows of ``docs`` that the schedule takes, each as
-    often as it says, range-sorted by finish time. Columns stay as they are."""
+    often as it says, range-sorted by the finish time of each copy, so every
+    stretch holds the target mix. Columns stay as they are."""
     plan = mixing_schedule(docs, id_col, text_col, source_col, **options).where("copies > 0").select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_from"), "copies", "finish")
+        F.col("doc_id").alias("_id"), F.col("source").alias("_from"), "copies", "finish",
+        F.coalesce(F.try_divide("source_size", "target"), F.lit(0.0)).alias("_pass"))
     names = docs.columns
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("_row"))
     joined = row.join(plan, F.col("_row")[id_col].eqNullSafe(F.col("_id"))
                       & F.col("_row")[source_col].eqNullSafe(F.col("_from")))
     repeated = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.orderBy("_copy", "finish").select(*[F.col("_row")[c].alias(c) for c in names])
+    return repeated.orderBy(F.col("finish") + (F.col("_copy") - 1) * F.col("_pass")).select(*[F.col("_row")[c].alias(c) for c in names])

@@ -82,6 +82,13 @@ def test_sources_reach_their_targets(spark):
     assert counts == {i: c for i, c in again.items() if c}
 
 
+def test_every_stretch_holds_the_target_mix(spark):
+    rows = [(i, "word", "big" if i < 400 else "small") for i in range(440)]
+    mixed = [r.source for r in mix_sources(table(spark, rows), slices=16).collect()]
+    assert len(mixed) == 440
+    assert all(abs(mixed[at:at + 110].count("small") - 30) <= 2 for at in range(0, 440, 110))  # 40 texts, three times
+
+
 def test_mixing_without_words(spark):
     assert [r.copies for r in mixing_schedule(table(spark, [(1, None, "a"), (2, "", None)])).collect()] == [1, 1]
     assert mixing_schedule(table(spark, [])).count() == 0
