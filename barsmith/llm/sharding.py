@@ -1,4 +1,4 @@
-"""Assign rows to shards with a hierarchical weighted hash tree."""
+"""Assign rows to shards with a weighted hash tree."""
 
 import math
 from collections.abc import Sequence
@@ -35,14 +35,17 @@ def _draw(key: Column, shard: Shard) -> Column:
 
 
 def tree_shard(key: Column, shards: Sequence[Shard]) -> Column:
-    """The shard that ``key`` reaches by descending region, rack and shard,
-    taking the child with the smallest draw at each level.
+    """The shard with the smallest draw for ``key``: the smallest of its rack,
+    of its region and of all.
 
     A node's draw is the smallest draw below it, which is distributed as one
     exponential draw with the summed weight of its subtree. So subtrees get
     keys in proportion to their weights, and when a shard is added or gains
     weight, only its own draw changes: keys move into that shard and nowhere
-    else. Shards of weight 0 or less get nothing."""
+    else. With draws of their own, regions and racks that grow would also take
+    keys into their old shards. The result therefore equals flat weighted
+    rendezvous hashing over all shards; places do not influence it. Shards of
+    weight 0 or less get nothing."""
     regions: dict[int, dict[int, list[Column]]] = {}
     for s in shards:
         if s.weight > 0 and math.isfinite(s.weight):
