@@ -1,5 +1,5 @@
 """Corpus jobs over a folder of ``<table>.parquet`` tables (``documents``,
-``embeddings``, ``labels``), each ``job(spark, data_dir)``."""
+``embeddings``, ``labels``, ``pages``), each ``job(spark, data_dir)``."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from barsmith.llm.sharding import assign_shards
 from barsmith.llm.token_files import read_token_files, write_token_files
 from barsmith.llm.toxicity import score_toxicity, train_toxicity
 from barsmith.llm.vector_search import top_inner_products
+from barsmith.llm.web_archive import find_captures, read_captures, write_archive
 from barsmith.sources.tables import read_table, work_folder
 
 
@@ -80,3 +81,12 @@ def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def trim_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that every document keeps once passages of earlier ones are gone."""
     return remove_repeats(read_table(spark, data_dir, "documents")).drop("kept_text")
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to a web archive, look every page up in its index and
+    read the records back."""
+    pages, folder = read_table(spark, data_dir, "pages"), work_folder(spark, "page_archive")
+    write_archive(pages, folder)
+    found = read_captures(find_captures(pages, folder), folder, with_payload=False)
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
