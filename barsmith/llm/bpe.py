@@ -137,11 +137,15 @@ class PieceTable:
     """Encodes texts piece by piece and remembers the ids of known pieces.
 
     ``encode`` gives the ids of pieces not seen before. The table is a hash
-    table in flat arrays with 64-bit piece hashes as keys. At ``most`` pieces
-    it starts anew, so its memory is bounded."""
-
-    def __init__(self, encode: Callable[[list[str]], list[np.ndarray]], special: dict[str, int], most: int = (1 << 19) - 1):
-        self._encode, self._special, self._most = encode, special, most
+    table in flat arrays with 64-bit piece hashes as keys; every hit is compared
+    with the piece's own characters. At ``most`` pieces it starts anew, so its
+    memory is bounded. ``cut`` marks the first character of each piece, given
+    the code points of the texts and a mark at the start of each text; by
+    default pieces are those of byte-level BPE."""
+
+    def __init__(self, encode: Callable[[list[str]], list[np.ndarray]], special: dict[str, int], most: int = (1 << 19) - 1,
+                 cut: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None):
+        self._encode, self._special, self._most, self._cut = encode, special, most, cut
         self._clear()
 
     def _clear(self) -> None:
@@ -150,6 +154,8 @@ class PieceTable:
         self._count = 0
         self._start, self._length = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
         self._ids, self._used = np.zeros(1 << 18, np.int32), 0
+        self._chars, self._written = np.zeros(1 << 18, np.uint32), 0
+        self._text = np.zeros((2, 1 << 16), np.int64)  # first character and size of each piece
 
     def _find(self, hashes: np.ndarray) -> np.ndarray:
         """Number of each known piece, -1 for the others."""
@@ -166,8 +172,16 @@ class PieceTable:
             open_ = open_[~hit & (key != 0)]
         return out
 
-    def _add(self, hashes: np.ndarray, tokens: list[np.ndarray]) -> None:
-        """Add distinct new pieces."""
+    def _add(self, hashes: np.ndarray, pieces: list[np.ndarray], tokens: list[np.ndarray]) -> None:
+        """Add new pieces, given as code points, with distinct hashes."""
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        while len(self._chars) < self._written + sizes.sum():
+            self._chars = np.concatenate([self._chars, np.zeros_like(self._chars)])
+        while self._text.shape[1] < self._count + len(pieces):
+            self._text = np.concatenate([self._text, np.zeros_like(self._text)], axis=1)
+        self._text[:, self._count:self._count + len(pieces)] = self._written + np.cumsum(sizes) - sizes, sizes
+        self._chars[self._written:self._written + sizes.sum()] = np.concatenate(pieces)
+        self._written += int(sizes.sum())
         lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
         total, count = self._used + int(lengths.sum()), self._count + len(tokens)
         while len(self._ids) < total:
@@ -218,10 +232,11 @@ class PieceTable:
         for lo, hi in marks:
             first[[lo, hi]] = True
         first = first[:-1]
-        starts = scan.piece_starts(chars, first)
+        starts = (self._cut or scan.piece_starts)(chars, first)
         for lo, hi in marks:
             starts[lo + 1:hi] = False
-        self._settle(joined, chars, first, starts)
+        if self._cut is None:
+            self._settle(joined, chars, first, starts)
         begin = np.flatnonzero(starts)
         end = np.append(begin[1:], len(chars))
         hashes = scan.span_hashes(chars, begin, end) | np.uint64(1)
@@ -235,14 +250,30 @@ class PieceTable:
             pieces = [joined[a:b] for a, b in zip(begin[where].tolist(), end[where].tolist(), strict=True)]
             while len(self._keys) < 2 * len(new):
                 self._keys, self._at = np.zeros(2 * len(self._keys), np.uint64), np.zeros(2 * len(self._at), np.int32)
-            self._add(new, self._encode_new(pieces))
+            self._add(new, [chars[a:b] for a, b in zip(begin[where].tolist(), end[where].tolist(), strict=True)],
+                      self._encode_new(pieces))
             number = self._find(hashes)
+        piece_of = np.searchsorted(begin, offsets)
+        if not self._same(number, chars, end - begin):
+            pieces = [joined[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
+            distinct = [*dict.fromkeys(pieces)]
+            known = dict(zip(distinct, self._encode_new(distinct), strict=True))
+            tokens = [known[p] for p in pieces]
+            return np.concatenate(tokens), np.diff(np.cumsum([0, *map(len, tokens)])[piece_of])
         length = self._length[number]
         upto = np.cumsum(length)
         take = np.repeat(self._start[number] - upto + length, length) + np.arange(upto[-1])
-        piece_of = np.searchsorted(begin, offsets)
         return self._ids[take], np.diff(np.append(0, upto)[piece_of])
 
+    def _same(self, number: np.ndarray, chars: np.ndarray, size: np.ndarray) -> bool:
+        """Whether the known pieces ``number`` are those that ``chars`` consists
+        of. Two pieces may share a hash."""
+        start, known = self._text[:, number]
+        if not np.array_equal(known, size):
+            return False
+        at = np.cumsum(size) - size
+        return np.array_equal(self._chars[np.repeat(start - at, size) + np.arange(len(chars))], chars)
+
     def _encode_new(self, pieces: list[str]) -> list[np.ndarray]:
         plain = [p for p in pieces if p not in self._special]
         ids = iter(self._encode(plain))

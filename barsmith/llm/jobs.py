@@ -11,6 +11,7 @@ from barsmith.llm.near_vectors import near_duplicate_vectors
 from barsmith.llm.repeated_text import remove_repeats
 from barsmith.llm.secrets import secret_report
 from barsmith.llm.sharding import assign_shards
+from barsmith.llm.token_alignment import align_tokens
 from barsmith.llm.token_files import read_token_files, write_token_files
 from barsmith.llm.toxicity import score_toxicity, train_toxicity
 from barsmith.llm.vector_search import top_inner_products
@@ -90,3 +91,8 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     write_archive(pages, folder)
     found = read_captures(find_captures(pages, folder), folder, with_payload=False)
     return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def align_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document."""
+    return align_tokens(read_table(spark, data_dir, "documents"))

@@ -251,3 +251,12 @@ def test_toxicity_learns_insults_not_groups(spark):
     fair, plain = (fit(features, toxic, IDENTITY_TERMS, fairness=f).scores(texts) for f in (10.0, 0.0))
     assert abs(fair[0] - fair[1]) < 0.2 * abs(plain[0] - plain[1])
     assert train_toxicity(table, labels.where("false")).scores(texts).tolist() == [0.5, 0.5]
+
+
+def test_pieces_that_share_a_hash_stay_apart(library):
+    """The letters of a Thue-Morse word and of its complement have equal
+    polynomial hashes modulo powers of two."""
+    word = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    texts = [word, word.translate(str.maketrans("ab", "ba")), word + " " + word[:9]]
+    for text, ids in zip(texts, bpe.encode(texts, bpe.default_tokenizer()), strict=True):
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
