@@ -97,61 +97,77 @@ class _Side:
         runs = [*table(texts)]
         self.ids = np.concatenate([np.zeros(0, np.int32), *(ids for ids, _ in runs)])
         self.counts = np.concatenate([np.zeros(0, np.int64), *(counts for _, counts in runs)])
-        sizes = (at[1:] - at[:-1])[self.ids]
-        upto = np.concatenate([[0], np.cumsum(self.counts)])
-        ends = np.cumsum(sizes)
-        size = np.diff(np.concatenate([[0], ends])[upto])
+        self._sizes = np.diff(at)
+        sizes, upto = self._sizes[self.ids], np.concatenate([[0], np.cumsum(self.counts)])
+        size = np.diff(np.concatenate([[0], np.cumsum(sizes)])[upto])
         self.whole = size == np.diff(offsets)
         # Compare the bytes of texts whose length is right.
         fit = np.repeat(self.whole, self.counts)
         told, real = bytes_[_take(at[:-1][self.ids[fit]], sizes[fit])], data[_take(offsets[:-1][self.whole], size[self.whole])]
-        wrong = np.concatenate([[0], np.cumsum(told != real)])
-        edge = np.concatenate([[0], np.cumsum(size[self.whole])])
-        self.whole[np.flatnonzero(self.whole)] = wrong[edge[1:]] == wrong[edge[:-1]]
+        if not np.array_equal(told, real):
+            wrong = np.concatenate([[0], np.cumsum(told != real)])
+            edge = np.concatenate([[0], np.cumsum(size[self.whole])])
+            self.whole[np.flatnonzero(self.whole)] = wrong[edge[1:]] == wrong[edge[:-1]]
 
-    def keep(self, texts: np.ndarray, sizes_of: np.ndarray) -> None:
-        """Drop the tokens of other texts."""
+    def keep(self, texts: np.ndarray) -> None:
+        """Drop the tokens of other texts, and mark where tokens end."""
         self.ids = self.ids[np.repeat(texts, self.counts)]
         self.counts = np.where(texts, self.counts, 0)
-        self.ends = np.cumsum((sizes_of[1:] - sizes_of[:-1])[self.ids])
-
-
-def align(texts: Sequence[str], a_encoder: tuple, b_encoder: tuple) -> tuple[_Side, _Side, np.ndarray, np.ndarray, np.ndarray]:
-    """Both sides' tokens of the texts, each with a blank in front, and the
-    links between them: token number on either side and text number. A text
-    that one side doesn't give back byte by byte has no tokens."""
-    spaced = [" " + t if t else "" for t in texts]
-    data, offsets = scan.utf8(pa.array(spaced, pa.large_string()))
-    a, b = (_Side(e, spaced, data, offsets) for e in (a_encoder, b_encoder))
-    both = a.whole & b.whole
-    a.keep(both, a_encoder[2])
-    b.keep(both, b_encoder[2])
-    # Each stretch between two neighbouring token ends belongs to one link.
-    edges = np.union1d(a.ends, b.ends)
-    left, right = np.searchsorted(a.ends, edges), np.searchsorted(b.ends, edges)
-    text = np.searchsorted(np.cumsum(a.counts), left, side="right")
-    return a, b, left, right, text
-
-
-def _groups(a: _Side, b: _Side, count: int) -> tuple[list[str], np.ndarray]:
-    """Groups of each text as ``a1,a2|b1;a3|b2``, and their numbers."""
-    both = np.intersect1d(a.ends, b.ends)
-    a_stop, b_stop = np.searchsorted(a.ends, both) + 1, np.searchsorted(b.ends, both) + 1
-    a_names, b_names = [*map(str, a.ids.tolist())], [*map(str, b.ids.tolist())]
-    spans = zip([0, *a_stop[:-1].tolist()], a_stop.tolist(), [0, *b_stop[:-1].tolist()], b_stop.tolist(), strict=True) if len(both) else ()
-    told = [f"{','.join(a_names[i:j])}|{','.join(b_names[k:m])}" for i, j, k, m in spans]
-    sizes = np.bincount(np.searchsorted(np.cumsum(a.counts), a_stop - 1, side="right"), minlength=count)
-    upto = np.concatenate([[0], np.cumsum(sizes)]).tolist()
-    return [";".join(told[i:j]) for i, j in zip(upto, upto[1:], strict=False)], sizes
+        ends = np.cumsum(self._sizes[self.ids])
+        self.ends = np.zeros(1 + (ends[-1] if len(ends) else 0), bool)
+        self.ends[ends] = True
+        self.before = np.cumsum(self.ends) - self.ends  # tokens that end before each byte
+
+
+class Alignment:
+    """Texts, each with a blank in front, as tokens of both sides. A text that
+    one side doesn't give back byte by byte has no tokens."""
+
+    def __init__(self, texts: Sequence[str], a_encoder: tuple, b_encoder: tuple):
+        spaced = [" " + t if t else "" for t in texts]
+        data, offsets = scan.utf8(pa.array(spaced, pa.large_string()))
+        self.a, self.b = a, b = [_Side(e, spaced, data, offsets) for e in (a_encoder, b_encoder)]
+        both = a.whole & b.whole
+        a.keep(both)
+        b.keep(both)
+        # The stretch up to each token end belongs to one token of either side: a link.
+        edges = np.flatnonzero(a.ends | b.ends)
+        self.pairs = b.ids[b.before[edges]].astype(np.int64) << 32 | a.ids[a.before[edges]]
+        self.n_links = self._per_text(a.before[edges])
+        common = np.flatnonzero(a.ends & b.ends)
+        self._stops = [side.before[common] + 1 for side in (a, b)]  # one past the last token of each group
+        self.n_groups = self._per_text(self._stops[0] - 1)
+
+    def _per_text(self, a_token: np.ndarray) -> np.ndarray:
+        """Number of entries of each text, given their A tokens in order."""
+        return np.diff(np.searchsorted(a_token, np.concatenate([[0], np.cumsum(self.a.counts)])))
+
+    def group_texts(self) -> Iterator[bytes]:
+        """The groups of each text as ``a1,a2|b1;a3|b2``."""
+        (a_stop, b_stop), a, b = self._stops, self.a, self.b
+        # A group's A tokens come first, then its B tokens.
+        a_size, b_size = np.diff(a_stop, prepend=0), np.diff(b_stop, prepend=0)
+        ids = np.zeros(len(a.ids) + len(b.ids), np.int64)
+        ids[np.arange(len(a.ids)) + np.repeat(b_stop - b_size, a_size)] = a.ids
+        ids[np.arange(len(b.ids)) + np.repeat(a_stop, b_size)] = b.ids
+        names, at = _numbers(1 << int(ids.max(initial=1)).bit_length())
+        size = np.diff(at)[ids]
+        told, ends = names[_take(at[:-1][ids], size)], np.cumsum(size)
+        told[ends[a_stop + b_stop - b_size - 1] - 1] = ord("|")
+        told[ends[a_stop + b_stop - 1] - 1] = ord(";")
+        upto = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(a.counts + b.counts)])].tolist()
+        return (told[lo:max(lo, hi - 1)].tobytes() for lo, hi in zip(upto, upto[1:], strict=False))
 
 
-def _packed(*columns: np.ndarray) -> bytes:
-    """Columns of integers, each as differences, compressed."""
-    return pa.compress(b"".join(np.diff(c.astype(np.int64), prepend=0).tobytes() for c in columns), "zstd", asbytes=True)
+@cache
+def _numbers(stop: int) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers below ``stop`` in decimal, each with a comma behind it."""
+    return _joined([b"%d," % i for i in range(stop)])
 
 
-def _unpacked(data: bytes, rows: int, columns: int) -> np.ndarray:
-    return np.cumsum(np.frombuffer(pa.decompress(data, 8 * rows * columns, "zstd", asbytes=True), np.int64).reshape(columns, rows), axis=1)
+def _packed(*columns: np.ndarray) -> bytes:
+    """Columns of 64-bit integers, each as differences, compressed."""
+    return pa.compress(b"".join(np.diff(c, prepend=0).tobytes() for c in columns), "zstd", asbytes=True)
 
 
 _PARTS = ("part bigint, span int, size int, run binary, docs array<bigint>, n_a array<int>, n_b array<int>, n_groups array<int>, "
@@ -164,30 +180,36 @@ def _write_parts(docs: DataFrame, folder: str, a_tokenizer: bytes, b_model: byte
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoders = _byte_level(a_tokenizer), _sentence_piece(b_model)
-        number, ids, texts, size = TaskContext.get().partitionId() << 32, [], [], 0
+        number, done, size = TaskContext.get().partitionId() << 32, [], 0
         for batch in batches:
-            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                ids.append(doc)
-                texts.append(text or "")
-                size += len(texts[-1])
+            for lo, hi in scan.chunks(batch.column("text")):
+                texts = [t or "" for t in batch.column("text")[lo:hi].to_pylist()]
+                done.append(aligned(batch.column("doc_id")[lo:hi].to_pylist(), texts, encoders))
+                size += sum(map(len, texts))
                 if size >= part_chars:
-                    yield told(number, ids, texts, encoders)
-                    number, ids, texts, size = number + 1, [], [], 0
-        if ids:
-            yield told(number, ids, texts, encoders)
-
-    def told(part: int, ids: list, texts: list[str], encoders: tuple) -> pa.RecordBatch:
-        a, b, left, right, text = align(texts, *encoders)
-        groups, n_groups = _groups(a, b, len(texts))
-        digests = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups]
-        pairs, which, counts = np.unique(b.ids[right].astype(np.int64) << 32 | a.ids[left], return_inverse=True, return_counts=True)
+                    yield told(number, done)
+                    number, done, size = number + 1, [], 0
+        if done:
+            yield told(number, done)
+
+    def aligned(ids: list, texts: list[str], encoders: tuple) -> dict:
+        found = Alignment(texts, *encoders)
+        pairs, which, counts = np.unique(found.pairs, return_inverse=True, return_counts=True)
+        return {"docs": ids, "n_a": found.a.counts, "n_b": found.b.counts, "n_groups": found.n_groups, "n_links": found.n_links,
+                "groups_sha256": [hashlib.sha256(g).hexdigest() if g else "" for g in found.group_texts()],
+                "pairs": pairs, "which": which.astype(np.int32), "counts": counts}
+
+    def told(part: int, done: list[dict]) -> pa.RecordBatch:
+        docs = {"part": part, "span": -1, **{name: [x for d in done for x in d[name]] for name in
+                                             ("docs", "n_a", "n_b", "n_groups", "n_links", "groups_sha256")}}
+        pairs, where = np.unique(np.concatenate([d["pairs"] for d in done]), return_inverse=True)
+        counts = np.bincount(where, np.concatenate([d["counts"] for d in done]), len(pairs)).astype(np.int64)
         # The range of a pair is its B id modulo their number, which deals frequent ids out evenly.
         span = (pairs >> 32) % spans
         order = np.argsort(span, kind="stable")
-        n_links = np.bincount(text, minlength=len(texts))
-        docs = {"part": part, "span": -1, "size": len(which), "docs": ids, "n_a": a.counts, "n_b": b.counts, "n_groups": n_groups,
-                "n_links": n_links, "groups_sha256": digests, "links": _packed(np.argsort(order)[which])}
-        rows = [docs]
+        place, first = np.argsort(order)[where], np.cumsum([0, *(len(d["pairs"]) for d in done)])
+        links = np.concatenate([place[lo + d["which"]] for lo, d in zip(first.tolist(), done, strict=False)])
+        rows = [docs | {"size": len(links), "links": pa.compress(links.astype("<i4").tobytes(), "zstd", asbytes=True)}]
         for s in np.unique(span).tolist():
             mine = span == s
             rows.append({"part": part, "span": s, "size": int(mine.sum()), "run": _packed(pairs[mine], counts[mine])})
@@ -238,7 +260,8 @@ def _count(runs: DataFrame) -> DataFrame:
 
 def _pairs(packed: bytes, size: int) -> Iterator[tuple[int, int]]:
     """Entries of a run, unpacked when the merge first asks for them."""
-    pairs, counts = _unpacked(packed, size, 2)
+    steps = np.frombuffer(pa.decompress(packed, 16 * size, "zstd", asbytes=True), np.int64)
+    pairs, counts = np.cumsum(steps.reshape(2, size), axis=1)
     yield from zip(pairs.tolist(), counts.tolist(), strict=True)
 
 
@@ -258,7 +281,7 @@ def align_tokens(docs: DataFrame, a_tokenizer: bytes | None = None, b_model: byt
     ``a_tokenizer`` is the content of a byte-level tokenizer file and ``b_model``
     that of a SentencePiece model, by default ``byte_bpe_50k.json`` and
     ``piece_bpe_32k.model`` in the folder TOKENIZER_DIR. A task holds one part of
-    ``part_chars`` characters (or one longer text), or the packed runs of one of
+    about ``part_chars`` characters (or one longer text), or the packed runs of one of
     ``spans`` ranges of B ids: raise that number for corpora of very many parts."""
     spark, folder = docs.sparkSession, os.environ.get("TOKENIZER_DIR", "")
     files = []
@@ -283,7 +306,7 @@ def align_tokens(docs: DataFrame, a_tokenizer: bytes | None = None, b_model: byt
         # Range by range, the counts have the order of the part's pairs.
         answers = sorted(row["told"] or (), key=itemgetter("span"))
         totals = np.frombuffer(b"".join(a["told"] for a in answers), np.int64)
-        link = totals[_unpacked(row["links"], row["size"], 1)[0]]
+        link = totals[np.frombuffer(pa.decompress(row["links"], 4 * row["size"], "zstd", asbytes=True), "<i4")]
         upto = np.concatenate([[0], np.cumsum(row["n_links"])])
         sums, best = (np.concatenate([[0], np.cumsum(x)])[upto] for x in (link >> 1, link & 1))
         return pa.RecordBatch.from_arrays(
