@@ -1,7 +1,7 @@
 """Column expressions used across operators. All are built-in Spark
 expressions, so they stay inside whole-stage code generation."""
 
-from barsmith.functions.json import is_json_object, json_text_length, object_text
+from barsmith.functions.json import is_json_object, json_text_length, parse_objects
 from barsmith.functions.order import arrival_key, last_non_null, last_by
 from barsmith.functions.time import (
     MICROS_PER_SECOND,
@@ -14,6 +14,6 @@ from barsmith.functions.time import (
 
 __all__ = [
     "MICROS_PER_SECOND", "arrival_key", "duration_micros", "event_time_from_micros",
-    "floor_time", "is_json_object", "json_text_length", "last_by", "last_non_null", "object_text",
+    "floor_time", "is_json_object", "json_text_length", "last_by", "last_non_null", "parse_objects",
     "seconds_between", "utc_day",
 ]

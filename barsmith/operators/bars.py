@@ -8,19 +8,28 @@ ticks."""
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions import duration_micros, floor_time, last_by, last_non_null, object_text
+from barsmith.functions import duration_micros, floor_time, last_by, last_non_null, parse_objects
 from barsmith.schemas import BAR_COLUMNS, BAR_PAYLOAD_SCHEMA
 
-# Prices are summed as exact decimals so bars agree across engines and row orders.
-PRICE_DECIMAL = "decimal(18,4)"
+# Prices and sizes within these types are summed exactly, so bars don't depend on the order of rows.
+PRICE_DECIMAL, SIZE_DECIMAL = "decimal(17,8)", "decimal(12,0)"
 # Text form of a bar timestamp on the wire: UTC, cut to milliseconds.
 WIRE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 
-def notional(price: Column, size: Column) -> Column:
-    """Exact traded value of one tick; null when price or size is null or the
-    price is too large to be one."""
-    return price.try_cast(PRICE_DECIMAL) * size
+def traded_value(price: Column, size: Column) -> Column:
+    """Aggregate: sum of price times size as double, null when no row has both.
+    Ordinary amounts are summed as exact decimals; very large ones and prices of
+    more than eight decimals as doubles."""
+    p, s = price.try_cast(PRICE_DECIMAL), size.try_cast(SIZE_DECIMAL)
+    fits = F.coalesce((p.cast("double") == price) & s.isNotNull(), F.lit(False))
+    exact, rest = F.sum(F.when(fits, p * s)).cast("double"), F.sum(F.when(~fits, price * size.cast("double")))
+    return F.coalesce(exact + rest, exact, rest)
+
+
+def total_size(size: Column) -> Column:
+    """Aggregate: sum of sizes, null when it exceeds a bigint."""
+    return F.try_sum(size)
 
 
 def ratio(num: Column, den: Column) -> Column:
@@ -35,8 +44,8 @@ def add_micros(ts: Column, micros: int) -> Column:
 def bar_aggregates(order: Column) -> list[Column]:
     """Aggregate columns of a bar; ``order`` is the arrival-order column."""
     return [
-        F.sum(notional(F.col("price"), F.col("size"))).alias("_notional"),
-        F.sum("size").alias("size_per_sec"),
+        traded_value(F.col("price"), F.col("size")).alias("_notional"),
+        total_size(F.col("size")).alias("size_per_sec"),
         last_non_null(F.col("volume"), order).alias("volume_till_now"),
         last_by(F.col("time"), order).alias("last_data_time"),
         last_non_null(F.col("isContinuous"), order).alias("isContinuous"),
@@ -62,7 +71,7 @@ def vwap_bars(ticks: DataFrame, width="1 second", order: str = "arrival", *,
     arrival-order column ``order``. Ticks with null time are skipped.
 
     - ``size_per_sec``: sum of size;
-    - ``vwap_price_per_sec``: exact sum of price x size over that size, null
+    - ``vwap_price_per_sec``: sum of price x size over that size, null
       when the size is 0 or null (a null-price tick adds only its size);
     - ``volume_till_now``, ``isContinuous``: latest non-null value;
     - ``last_data_time``: event time of the latest tick;
@@ -81,8 +90,8 @@ def window_totals(ticks: DataFrame, width="1 hour") -> DataFrame:
     w = duration_micros(width)
     keyed = ticks.where(F.col("time").isNotNull()).withColumn("start", floor_time(F.col("time"), w))
     agg = keyed.groupBy("symbol", "start").agg(
-        F.sum(notional(F.col("price"), F.col("size"))).alias("_notional"),
-        F.sum("size").alias("size_total"),
+        traded_value(F.col("price"), F.col("size")).alias("_notional"),
+        total_size(F.col("size")).alias("size_total"),
     )
     return agg.select("symbol", "start", add_micros(F.col("start"), w).alias("end"),
                       F.col("_notional").cast("double").alias("notional"), "size_total")
@@ -120,13 +129,12 @@ def decode_bars(records: DataFrame) -> DataFrame:
 
     Missing fields are null, unknown ones ignored; text that is not a JSON
     object gives null bar fields. Times are parsed from ISO-8601 text with
-    zone. The JSON is parsed once per record (unpacked by a generator, so
-    the parse is not copied into later filters)."""
-    parsed = records.select(
-        "partition", "offset", F.col("timestamp").alias("broker_time"), F.col("key").cast("string").alias("key"),
-        F.inline(F.array(F.from_json(object_text(F.col("value").cast("string")), BAR_PAYLOAD_SCHEMA))))
+    zone."""
+    base = records.select("partition", "offset", F.col("timestamp").alias("broker_time"),
+                          F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("_text"))
+    parsed = parse_objects(base, F.col("_text"), BAR_PAYLOAD_SCHEMA, ["partition", "offset", "broker_time", "key"])
     cols = []
     for name in BAR_COLUMNS:
-        c = F.col(name)
+        c = F.col("_object")[name]
         cols.append((_iso_time(c) if name in ("last_data_time", "start", "end", "current_time") else c).alias(name))
     return parsed.select("partition", "offset", "broker_time", "key", *cols)

@@ -10,24 +10,13 @@ from pyspark.sql import functions as F
 
 from barsmith.functions import duration_micros, floor_time, last_by, last_non_null
 from barsmith.functions.order import split_arrival
-from barsmith.operators.bars import add_micros, ratio
+from barsmith.operators.bars import add_micros, ratio, total_size, traded_value
 from barsmith.schemas import BAR_COLUMNS
 
 IDENTITY = tuple(c for c in BAR_COLUMNS if c != "current_time")
 DECODED = ("partition", "offset", "broker_time", "key") + BAR_COLUMNS
 
 
-# Published prices carry at most a few decimals; weighting them as exact
-# decimals makes merged prices independent of summation order.
-WEIGHT_DECIMAL = "decimal(24,8)"
-
-
-def weighted_price():
-    """vwap x size as an exact decimal, null unless both are present."""
-    return F.when(F.col("vwap_price_per_sec").isNotNull() & F.col("size_per_sec").isNotNull(),
-                  F.col("vwap_price_per_sec").cast(WEIGHT_DECIMAL) * F.col("size_per_sec"))
-
-
 def publications(decoded: DataFrame, order: str = "arrival") -> DataFrame:
     """One row per publication: the decoded columns of its earliest record,
     ``copies`` (the number of its records) and ``first_stamp`` /
@@ -63,10 +52,10 @@ def consolidate(pubs: DataFrame, order: str = "arrival") -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("symbol", "start").orderBy("current_time", order))
     ranked = parts.withColumn("_rank", rank)
     r = F.col("_rank")
-    weighted = weighted_price()
+    weighted = traded_value(F.col("vwap_price_per_sec"), F.col("size_per_sec"))
     agg = ranked.groupBy("symbol", "start").agg(
-        F.sum(weighted).alias("_weighted"),
-        F.sum("size_per_sec").alias("size_per_sec"),
+        weighted.alias("_weighted"),
+        total_size(F.col("size_per_sec")).alias("size_per_sec"),
         last_non_null(F.col("volume_till_now"), r).alias("volume_till_now"),
         last_by(F.col("last_data_time"), r).alias("last_data_time"),
         last_non_null(F.col("isContinuous"), r).alias("isContinuous"),
@@ -86,10 +75,10 @@ def rollup(bars: DataFrame, width="1 minute") -> DataFrame:
     w = duration_micros(width)
     keyed = bars.withColumn("_bucket", floor_time(F.col("start"), w)).withColumn("_o", F.unix_micros("start"))
     o = F.col("_o")
-    weighted = weighted_price()
+    weighted = traded_value(F.col("vwap_price_per_sec"), F.col("size_per_sec"))
     agg = keyed.groupBy("symbol", "_bucket").agg(
-        F.sum(weighted).alias("_weighted"),
-        F.sum("size_per_sec").alias("size_per_sec"),
+        weighted.alias("_weighted"),
+        total_size(F.col("size_per_sec")).alias("size_per_sec"),
         last_non_null(F.col("volume_till_now"), o).alias("volume_till_now"),
         last_by(F.col("last_data_time"), o).alias("last_data_time"),
         last_non_null(F.col("isContinuous"), o).alias("isContinuous"),

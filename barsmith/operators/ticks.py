@@ -3,33 +3,31 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions import arrival_key, event_time_from_micros, is_json_object, object_text
+from barsmith.functions import arrival_key, event_time_from_micros, parse_objects
 from barsmith.schemas import TICK_FIELDS, TICK_PAYLOAD_SCHEMA
 
 ARRIVAL = "arrival"
 
 
-def with_payload(df: DataFrame, text: Column, fields=TICK_FIELDS, keep=None) -> DataFrame:
+def with_payload(df: DataFrame, text: Column, fields=TICK_FIELDS, keep=None, *, with_status: bool = False) -> DataFrame:
     """``keep`` columns (default: all) plus typed payload fields parsed from
-    tick JSON ``text``.
+    tick JSON ``text``, and with ``with_status`` also ``is_object`` (the text is
+    one complete JSON object).
 
-    The text is parsed exactly once per record: the parsed struct is
-    unpacked by a generator (``inline``), which the optimizer does not
-    inline into later projections or pushed-down filters, as it would a
-    plain ``from_json(...)`` column referenced per field. A field of the wrong JSON kind (a
+    The text is parsed exactly once per record. A field of the wrong JSON kind (a
     quoted or fractional number for a bigint, a quoted number for a double)
     becomes null on its own; text that is not a JSON object nulls every
     field. ``time`` becomes a timestamp."""
     keep = list(df.columns if keep is None else keep)
-    parsed = df.select(*keep, text.alias("_raw"), F.inline(F.array(F.from_json(object_text(text), TICK_PAYLOAD_SCHEMA))))
-    cols = []
+    parsed = parse_objects(df.select(*keep, text.alias("_raw")), F.col("_raw"), TICK_PAYLOAD_SCHEMA, [*keep, "_raw"])
+    cols = [F.col("_object").isNotNull().alias("is_object")] if with_status else []
     for name in fields:
+        value = F.col("_object")[name]
         if name == "time":
-            cols.append(event_time_from_micros(F.col("time")).alias("time"))
+            value = event_time_from_micros(value)
         elif name in TEXT_FIELDS:
-            cols.append(_digits_as_written(F.col(name), F.col("_raw"), name).alias(name))
-        else:
-            cols.append(F.col(name))
+            value = _digits_as_written(value, F.col("_raw"), name)
+        cols.append(value.alias(name))
     return parsed.select(*keep, *cols)
 
 
@@ -48,17 +46,11 @@ def _digits_as_written(value: Column, raw: Column, name: str) -> Column:
     (``10000000.0`` becomes ``1.0E7``). In that rare case take the number's
     digits from the raw text instead, from the object's own field and not from
     one inside another value; every other value passes through."""
-    reprinted = value.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$") & ~value.rlike(r"^-?[0-9]+$")
+    reprinted = value.rlike(r"^-?[0-9]++(?:\.[0-9]+(?:[eE][-+]?[0-9]+)?|[eE][-+]?[0-9]+)$")
     token = F.regexp_extract(raw, r'^\s*\{(?:' + _PIECE + r')*?"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
     return F.when(reprinted & (token != ""), token).otherwise(value)
 
 
-def payload_field(text: Column, name: str) -> Column:
-    """One text-typed payload field (``symbol``, ``exchange``, ...) from tick
-    JSON, parsed with the tick schema."""
-    return F.from_json(object_text(text), TICK_PAYLOAD_SCHEMA)[name].alias(name)
-
-
 def parse_ticks(records: DataFrame, fields=TICK_FIELDS, *, with_arrival: bool = False,
                 with_status: bool = False, keep_value: bool = False) -> DataFrame:
     """Decode topic records (``key, value, partition, offset, timestamp``)
@@ -69,12 +61,12 @@ def parse_ticks(records: DataFrame, fields=TICK_FIELDS, *, with_arrival: bool =
     object); ``keep_value`` keeps the raw value text."""
     base = records.select(F.col("value").cast("string").alias("_text"), "partition", "offset",
                           F.col("timestamp").alias("broker_time"))
-    t = with_payload(base, F.col("_text"), fields)
+    t = with_payload(base, F.col("_text"), fields, with_status=with_status)
     extra = []
     if with_arrival:
         extra.append(arrival_key(F.col("broker_time"), F.col("partition"), F.col("offset")).alias(ARRIVAL))
     if with_status:
-        extra.append(is_json_object(F.col("_text")).alias("is_object"))
+        extra.append(F.col("is_object"))
     if keep_value:
         extra.append(F.col("_text").alias("value_text"))
     return t.select(*fields, "partition", "offset", "broker_time", *extra)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from barsmith.operators.averages import trailing_mean
 from barsmith.operators.bars import decode_bars, encode_bars, vwap_bars
 from barsmith.operators.ticks import parse_ticks
+from barsmith.schemas import RECORD_SCHEMA
 from tests.golden import EXPECTED, GOLDEN, T0, bar_tuple, golden_records, payload, record
 
 
@@ -108,3 +109,20 @@ def test_dirty_values_touch_only_their_own_tick(spark):
     assert [r.is_object for r in ticks.orderBy("offset").collect()] == [True, True, False]
     bar = vwap_bars(ticks.where("symbol IS NOT NULL"), "1 second").collect()
     assert len(bar) == 1 and bar[0].size_per_sec == 3
+
+
+def test_only_one_complete_object_counts(spark):
+    texts = ['{"symbol":"A"}', ' {"symbol":"A"}\n', '{"symbol":"A"} junk}', '{"symbol":"A"}{"symbol":"B"}', '{"symbol":"A"}}',
+             '{"symbol":"A"},{"symbol":"B"}', "{'symbol':'A'}", '{"symbol":"A",}', "[{}]", "5", "", '{"symbol":"A"']
+    ticks = parse_ticks(spark.createDataFrame([record(t, None, 0, i, T0) for i, t in enumerate(texts)], RECORD_SCHEMA), with_status=True)
+    assert {r.offset for r in ticks.where("is_object").collect()} == {r.offset for r in ticks.where("symbol = 'A'").collect()} == {0, 1}
+
+
+def test_small_and_huge_amounts_count(spark):
+    trades = {"small": [(0.00004, 10), (0.00006, 10)], "huge": [(1e15, 2), (1.0, 2)], "fine": [(1e-12, 4)], "size": [(2.0, 9 * 10**18), (4.0, 10**17)],
+              "over": [(2.0, 9 * 10**18), (2.0, 9 * 10**18)], "none": [(None, 5)]}
+    rows = [record(payload(s, 1, p, n, None, None), None, 0, i, T0) for i, (s, p, n) in enumerate((s, p, n) for s, t in trades.items() for p, n in t)]
+    bars = vwap_bars(parse_ticks(spark.createDataFrame(rows, RECORD_SCHEMA), with_arrival=True))
+    got = {r.symbol: (r.vwap_price_per_sec, r.size_per_sec) for r in bars.collect()}
+    assert got["small"] == (0.00005, 20) and got["fine"] == (1e-12, 4) and got["none"] == (None, 5) and got["over"] == (None, None)
+    assert got["huge"] == (5e14 + 0.5, 4) and got["size"][1] == 9 * 10**18 + 10**17 and 2 < got["size"][0] < 2.1
