@@ -8,7 +8,7 @@ ticks."""
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions import duration_micros, floor_time, last_by, last_non_null, parse_objects
+from barsmith.functions import duration_micros, floor_time, last_by, last_non_null, parse_objects, utc_day
 from barsmith.schemas import BAR_COLUMNS, BAR_PAYLOAD_SCHEMA
 
 # Prices and sizes within these types are summed exactly, so bars don't depend on the order of rows.
@@ -17,16 +17,24 @@ PRICE_DECIMAL, SIZE_DECIMAL = "decimal(17,8)", "decimal(12,0)"
 WIRE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 
-def traded_value(price: Column, size: Column) -> Column:
-    """Aggregate: sum of price times size as double, null when no row has both.
-    Ordinary amounts are summed as exact decimals; very large ones and prices of
-    more than eight decimals as doubles."""
+def _value_sums(price: Column, size: Column) -> tuple[Column, Column]:
+    """Ordinary amounts are summed as exact decimals; very large ones and prices
+    of more than eight decimals as doubles."""
     p, s = price.try_cast(PRICE_DECIMAL), size.try_cast(SIZE_DECIMAL)
     fits = F.coalesce((p.cast("double") == price) & s.isNotNull(), F.lit(False))
-    exact, rest = F.sum(F.when(fits, p * s)).cast("double"), F.sum(F.when(~fits, price * size.cast("double")))
+    return F.sum(F.when(fits, p * s)), F.sum(F.when(~fits, price * size.cast("double")))
+
+
+def _value(exact: Column, rest: Column) -> Column:
+    exact = exact.cast("double")
     return F.coalesce(exact + rest, exact, rest)
 
 
+def traded_value(price: Column, size: Column) -> Column:
+    """Aggregate: sum of price times size as double, null when no row has both."""
+    return _value(*_value_sums(price, size))
+
+
 def total_size(size: Column) -> Column:
     """Aggregate: sum of sizes, null when it exceeds a bigint."""
     return F.try_sum(size)
@@ -52,6 +60,31 @@ def bar_aggregates(order: Column) -> list[Column]:
     ]
 
 
+_LATEST = ("volume", "time", "isContinuous")
+
+
+def tick_parts(order: Column) -> list[Column]:
+    """Aggregates of a part of a bar's ticks, from which ``merged_parts`` and
+    ``final_bar`` make the whole bar."""
+    exact, rest = _value_sums(F.col("price"), F.col("size"))
+    return [exact.alias("exact"), rest.alias("rest"), total_size(F.col("size")).alias("size_per_sec"),
+            *[F.max(F.when(F.col(c).isNotNull(), F.struct(order.alias("order"), F.col(c).alias("value")))).alias(c) for c in _LATEST]]
+
+
+def merged_parts() -> list[Column]:
+    """Aggregates that join parts of a bar to one."""
+    return [F.sum("exact").cast("decimal(38,8)").alias("exact"), F.sum("rest").alias("rest"),
+            total_size(F.col("size_per_sec")).alias("size_per_sec"), *[F.max(c).alias(c) for c in _LATEST]]
+
+
+def final_bar(start: Column, end: Column) -> list[Column]:
+    """The published bar columns from those of ``merged_parts``."""
+    return [F.col("symbol"), ratio(_value(F.col("exact"), F.col("rest")), F.col("size_per_sec")).alias("vwap_price_per_sec"),
+            F.col("volume.value").alias("volume_till_now"), F.col("size_per_sec"), F.col("time.value").alias("last_data_time"),
+            F.col("isContinuous.value").alias("isContinuous"), start.alias("start"), end.alias("end"),
+            F.current_timestamp().alias("current_time")]
+
+
 def bar_columns(start: Column, end: Column, as_of: Column | None = None) -> list[Column]:
     """Project aggregated bar rows to the published bar columns."""
     return [
@@ -106,6 +139,14 @@ def latest_bars(bars: DataFrame) -> DataFrame:
     return agg.select(*BAR_COLUMNS)
 
 
+def daily_closes(ticks: DataFrame, order: str = "arrival") -> DataFrame:
+    """``close`` of each ``symbol`` and UTC ``day``: the price of its last tick by
+    event time, then arrival."""
+    priced = ticks.where(F.col("time").isNotNull() & F.col("price").isNotNull() & F.col("symbol").isNotNull())
+    return priced.groupBy("symbol", utc_day(F.col("time")).alias("day")).agg(
+        F.max_by("price", F.struct("time", order)).alias("close"))
+
+
 def bar_json(columns=BAR_COLUMNS) -> Column:
     """Bar columns as the wire JSON text: fields in order, nulls left out,
     times as UTC text cut to milliseconds."""

@@ -12,7 +12,7 @@ from barsmith.functions.order import split_arrival
 
 
 def first_copies(records: DataFrame, by="value", order="arrival", *, only=None) -> DataFrame:
-    """One row per distinct ``by`` value: ``by``, ``copies`` (all records
+    """One row per distinct ``by`` value (a column or several): ``by``, ``copies`` (all records
     with the value), the first record's ``key``, ``partition``, ``offset``,
     ``timestamp`` and ``order`` key, and ``last_timestamp`` (latest broker
     time among the copies).
@@ -20,12 +20,13 @@ def first_copies(records: DataFrame, by="value", order="arrival", *, only=None)
     With ``only`` (a boolean column), the first copy is chosen among the
     records where it holds; values with none are left out, while ``copies``
     still counts every record."""
+    by = [by] if isinstance(by, str) else by
     eligible = F.col(order).isNotNull() if only is None else F.col(order).isNotNull() & only
-    agg = records.groupBy(by).agg(
+    agg = records.groupBy(*by).agg(
         F.count(F.lit(1)).alias("copies"), F.max("timestamp").alias("last_timestamp"),
         F.min(F.when(eligible, F.struct(order, "key"))).alias("_first"),
-    ).select(by, "copies", "last_timestamp", "_first.*")
+    ).select(*by, "copies", "last_timestamp", "_first.*")
     ts, part, offset = split_arrival(F.col(order))
     return agg.where(F.col(order).isNotNull()).select(
-        by, "key", part.alias("partition"), offset.alias("offset"), ts.alias("timestamp"), order, "copies",
+        *by, "key", part.alias("partition"), offset.alias("offset"), ts.alias("timestamp"), order, "copies",
         "last_timestamp")

@@ -129,6 +129,20 @@ SELECT "partition", "offset", symbol, time, broker_time, (epoch_us(broker_time)
        watermark FROM replayed WHERE late
 """
 
+# Over the forwarded payloads decoded as `ticks` (received_at as broker_time, frame id as offset).
+PRICE_BOARD_SQL = """
+WITH p AS (SELECT *, CAST(time AS DATE) AS day FROM ticks WHERE time IS NOT NULL AND price IS NOT NULL),
+d AS (SELECT symbol, day, last(price ORDER BY time, broker_time, "offset") AS last_price, max(time) AS last_time,
+             max(price) AS day_high, min(price) AS day_low, CAST(sum(size) AS BIGINT) AS day_size
+      FROM p GROUP BY symbol, day),
+b AS (SELECT *, (SELECT last(price ORDER BY e.time, e.broker_time, e."partition", e."offset") FROM earlier e
+                 WHERE e.symbol = d.symbol AND e.price IS NOT NULL AND CAST(e.time AS DATE) < d.day) AS previous_close
+      FROM d WHERE day = (SELECT max(day) FROM d x WHERE x.symbol = d.symbol))
+SELECT symbol, last_price, last_time, day, day_high, day_low, day_size, previous_close,
+       (last_price - previous_close) / nullif(previous_close, 0) * 100 AS change_pct
+FROM b
+"""
+
 DEDUPED_KEPT_SQL = """
 SELECT "partition", "offset", key, value, broker_time, copies FROM (
   SELECT r.*, k.broker_time, row_number() OVER (PARTITION BY r.value ORDER BY k.broker_time, r."partition", r."offset") AS rn

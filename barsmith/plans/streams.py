@@ -11,9 +11,11 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barsmith.plans.common import output_folder, sub
+from barsmith.operators.bars import daily_closes
+from barsmith.plans.common import load_ticks, materialize, output_folder, sub
 from barsmith.schemas import BAR_COLUMNS
 from barsmith.sources import read_frames_stream, read_records_stream, read_table
 from barsmith.streaming import jobs
@@ -150,10 +152,43 @@ def stream_feed_to_bars(spark: SparkSession, data_dir: str, out_dir: str | None
     """The service as it runs: frames through the subscription filter onto the
     raw topic and on into final one-second bars."""
     out = output_folder(spark, "stream_feed_to_bars", out_dir)
-    for query in jobs.start_feed_to_bars(spark, _frames(spark, data_dir), read_table(spark, data_dir, "subscriptions"),
+    _run_service(jobs.start_final_bars, spark, data_dir, out)
+    return final_bar_table(spark, sub(out, "table"))
+
+
+def _run_service(job, spark: SparkSession, data_dir: str, out: str) -> None:
+    for query in jobs.start_feed_service(job, spark, _frames(spark, data_dir), read_table(spark, data_dir, "subscriptions"),
                                          sub(out, "table"), sub(out, "checkpoint"), trigger=UNTIL_CAUGHT_UP):
         run(query)
-    return final_bar_table(spark, sub(out, "table"))
+
+
+def stream_price_chart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every point of the live price chart: the one-second price of each symbol
+    and its five-second mean, as last revised."""
+    out = output_folder(spark, "stream_price_chart", out_dir)
+    _run_service(jobs.start_price_chart, spark, data_dir, out)
+    return jobs.chart_table(spark, sub(out, "table"))
+
+
+def stream_price_board(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The live price board: each symbol's latest price, its change since the
+    close before that day, and the day's high, low and traded size."""
+    out = output_folder(spark, "stream_price_board", out_dir)
+    closes = materialize(daily_closes(load_ticks(spark, data_dir, ("symbol", "price", "time"), with_arrival=True)), sub(out, "closes"))
+    run(jobs.start_price_board(_frames(spark, data_dir), read_table(spark, data_dir, "subscriptions"), closes, sub(out, "table"),
+                               sub(out, "checkpoint"), trigger=UNTIL_CAUGHT_UP))
+    return jobs.board_table(spark, sub(out, "table"))
+
+
+def stream_dedupe_ticks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The records that the stream keeps when it drops re-sent ones, each with
+    the number of its copies in the whole topic."""
+    out = output_folder(spark, "stream_dedupe_ticks", out_dir)
+    run(jobs.start_dedupe_ticks(_source(spark, data_dir, "tick_records"), sub(out, "table"), sub(out, "checkpoint"),
+                                trigger=UNTIL_CAUGHT_UP))
+    copies = read_table(spark, data_dir, "tick_records").groupBy("value").agg(F.count("*").alias("copies"))
+    kept = spark.read.parquet(sub(out, "table/kept")).select("partition", "offset", "key", "value", "broker_time")
+    return kept.join(copies, "value").select("partition", "offset", "key", "value", "broker_time", "copies")
 
 
 def stream_partial_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,16 +4,19 @@ and checkpoint folders, and returns the running ``StreamingQuery``."""
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barsmith.functions import arrival_key, duration_micros, seconds_between, utc_day
-from barsmith.operators.bars import bar_aggregates, bar_columns, decode_bars, latest_bars, vwap_bars
+from barsmith.operators.bars import (
+    bar_aggregates, bar_columns, decode_bars, latest_bars, ratio, total_size, traded_value, vwap_bars,
+)
+from barsmith.operators.dedupe import first_copies
 from barsmith.operators.feed import classify_frames, decode_frames, forwarded_records
 from barsmith.operators.published import consolidate, publications
 from barsmith.operators.replay import watermarks_from_maxima, with_batch
-from barsmith.operators.ticks import parse_ticks, with_payload
+from barsmith.operators.ticks import parse_ticks, with_payload, with_record_arrival
 from barsmith.schemas import BAR_COLUMNS, TICK_COLUMNS
 from barsmith.sources import read_records_stream
 from barsmith.streaming.sinks import BATCH, BatchFolder, UpsertTable, publish_bar_batch
@@ -181,10 +184,12 @@ def start_read_published(records: DataFrame, out: str, checkpoint: str, trigger:
 
 
 def start_ingest_feed(frames: DataFrame, subscriptions: DataFrame, out: str, checkpoint: str,
-                      trigger: dict | None = None) -> StreamingQuery:
-    """Forward subscribed trade frames as keyed records (partitioned by key);
-    the subscription log is a static table joined to each batch."""
-    return _start(frames, _append(lambda df: forwarded_records(classify_frames(df, subscriptions)), out, "key"),
+                      trigger: dict | None = None, publish_to=None) -> StreamingQuery:
+    """Forward subscribed trade frames as keyed records (partitioned by key) to
+    the folder ``out`` and, if given, to the topic ``publish_to``; the
+    subscription log is a static table joined to each batch."""
+    folder = BatchFolder(out, "key")
+    return _start(frames, lambda df, i: _publish(forwarded_records(classify_frames(df, subscriptions)), i, folder, publish_to),
                   checkpoint, trigger)
 
 
@@ -241,17 +246,6 @@ def consolidated_table(spark: SparkSession, out: str) -> DataFrame:
     return UpsertTable(os.path.join(out, "bars"), ("symbol", "start")).read(spark)
 
 
-def start_dedupe_ticks(records: DataFrame, out: str, checkpoint: str, *, delay="1 minute",
-                       trigger: dict | None = None) -> StreamingQuery:
-    """Drop re-sent records (same value bytes) within the event-time
-    watermark and append the kept ones, partitioned by key. State holds the
-    values seen within the watermark delay."""
-    t = with_payload(records, F.col("value").cast("string"), ("time",))
-    t = t.where(F.col("time").isNotNull()).withWatermark("time", delay).dropDuplicatesWithinWatermark(["value"])
-    rows = t.select("partition", "offset", "key", "value", F.col("timestamp").alias("broker_time"))
-    return _start(rows, _append(lambda df: df, out, "key"), checkpoint, trigger)
-
-
 def feed_records(forwarded: DataFrame, partitions: int) -> DataFrame:
     """Forwarded frames in the raw topic's record layout: a symbol keeps one
     partition (hash of the key), the frame id is the position and the
@@ -262,22 +256,136 @@ def feed_records(forwarded: DataFrame, partitions: int) -> DataFrame:
                             F.lit(1).alias("timestampType"))
 
 
-def start_feed_to_bars(spark: SparkSession, frames: DataFrame, subscriptions: DataFrame, out: str,
-                       checkpoint: str, *, partitions: int = 5, width="1 second", delay="1 minute",
-                       trigger: dict | None = None, publish_to=None) -> tuple[StreamingQuery, ...]:
-    """The whole service as chained streams, each with its own checkpoint:
-    frames -> subscription filter -> keyed raw records in ``<out>/raw``
-    (partitioned by key) -> late ticks set aside -> final bars in
-    ``<out>/bars`` with keyed JSON in ``<out>/published`` or ``publish_to``."""
-    raw = os.path.join(out, "raw")
-    ingest = _start(frames, _append(lambda df: feed_records(forwarded_records(classify_frames(df, subscriptions)),
-                                                            partitions), raw, "key"),
-                    os.path.join(checkpoint, "ingest"), trigger)
+def start_feed_service(job, spark: SparkSession, frames: DataFrame, subscriptions: DataFrame, out: str, checkpoint: str, *,
+                       symbols: tuple = (), partitions: int = 5, delay="1 minute", trigger: dict | None = None,
+                       raw_topic=None, raw_records: DataFrame | None = None, **options) -> tuple[StreamingQuery, ...]:
+    """The whole service as chained streams, each with its own checkpoint under
+    ``checkpoint``: frames -> subscription filter -> keyed raw records in
+    ``<out>/raw`` (partitioned by key) -> late ticks set aside -> ``job``
+    (``start_final_bars``, ``start_live_bars``, ``start_price_chart``), which gets
+    ``options`` such as ``width`` and the topic ``publish_to``.
+
+    ``symbols`` narrows the service to some symbols. To run from topic to topic,
+    pass the raw topic as a sink (``raw_topic``, e.g. a ``KafkaTopic``) and as
+    the stream that reads it back (``raw_records``)."""
+    raw = BatchFolder(os.path.join(out, "raw"), "key")
+
+    def sink(df, i):
+        forwarded = forwarded_records(classify_frames(df, subscriptions))
+        if symbols:
+            forwarded = forwarded.where(F.col("key").cast("string").isin(*symbols))
+        _publish(feed_records(forwarded, partitions), i, raw, raw_topic)
+    ingest = _start(frames, sink, os.path.join(checkpoint, "ingest"), trigger)
     if (trigger or {}).get("availableNow"):
         ingest.awaitTermination()
-    records = read_records_stream(spark, os.path.join(raw, "*", "*"))  # one folder per batch and key bucket
-    return ingest, *start_behind_split(start_final_bars, records, out, os.path.join(checkpoint, "bars"), width=width,
-                                       delay=delay, trigger=trigger, publish_to=publish_to)
+    if raw_records is None:
+        raw_records = read_records_stream(spark, os.path.join(out, "raw", "*", "*"))  # one folder per batch and key bucket
+    return ingest, *start_behind_split(job, raw_records, out, os.path.join(checkpoint, "bars"), delay=delay,
+                                       trigger=trigger, **options)
+
+
+def _publish(records: DataFrame, i: int, folder: BatchFolder, topic) -> None:
+    """Land keyed records and hand them to ``topic``, if there is one. Empty
+    batches write nothing."""
+    records = records.persist()
+    try:
+        if not records.isEmpty():
+            folder.write(records, i)
+            if topic is not None:
+                topic.write(records, i)
+    finally:
+        records.unpersist()
+
+
+def stream_chart_points(records: DataFrame, span="5 seconds", width="1 second", delay="1 minute") -> DataFrame:
+    """Prices of each ``width`` and their mean over the trailing ``span``, revised
+    by every tick (use update mode): ``symbol``, ``start``,
+    ``vwap_price_per_sec``, ``ma_price``, ``ma_points``.
+
+    A tick counts in its own second and, by age, in the next ones that its price
+    is averaged into. So one aggregation holds all that a point needs, and a
+    revised second revises the points after it."""
+    w = duration_micros(width)
+    ages = range(duration_micros(span) // w)
+    ticks = parse_ticks(records, ("symbol", "price", "size", "time")).where(F.col("time").isNotNull())
+    aged = ticks.withColumn("age", F.explode(F.array(*map(F.lit, ages))))
+    aged = aged.withColumn("at", F.timestamp_micros(F.unix_micros("time") + F.col("age") * F.lit(w)))
+    # The oldest copy of a tick runs ahead of it, and so does this watermark.
+    aged = aged.withWatermark("at", f"{duration_micros(delay) + ages[-1] * w} microseconds")
+
+    def size(age: int) -> Column:
+        return F.when(F.col("age") == age, F.col("size"))
+
+    agg = aged.groupBy(F.window("at", f"{w} microseconds").alias("window"), "symbol").agg(
+        F.count_if(F.col("age") == 0).alias("_ticks"),
+        *[ratio(traded_value(F.col("price"), size(a)), total_size(size(a))).alias(f"_price{a}") for a in ages])
+    prices = F.filter(F.array(*[f"_price{a}" for a in reversed(ages)]), lambda p: p.isNotNull())
+    mean = F.try_divide(F.aggregate(prices, F.lit(0.0), lambda a, b: a + b), F.size(prices))
+    return agg.where("_ticks > 0").select(
+        "symbol", F.col("window.start").alias("start"), F.col("_price0").alias("vwap_price_per_sec"),
+        F.round(mean, 6).alias("ma_price"), F.size(prices).cast("bigint").alias("ma_points"))
+
+
+def start_price_chart(records: DataFrame, out: str, checkpoint: str, *, span="5 seconds", width="1 second", delay="1 minute",
+                      trigger: dict | None = None, publish_to=None) -> StreamingQuery:
+    """Keep the points of a price chart up to date in ``<out>/chart``, and publish
+    new and revised ones as keyed JSON records to ``<out>/published`` or
+    ``publish_to``. See ``chart_table``."""
+    published = publish_to or BatchFolder(os.path.join(out, "published"), "key")
+
+    def sink(df, i):
+        df = df.persist()
+        try:
+            if not df.isEmpty():
+                _chart(out).write(df, i)
+                published.write(df.select(F.col("symbol").cast("binary").alias("key"),
+                                          F.to_json(F.struct(*df.columns)).cast("binary").alias("value")), i)
+        finally:
+            df.unpersist()
+    return _start(stream_chart_points(records, span, width, delay), sink, checkpoint, trigger, "update")
+
+
+def _chart(out: str) -> UpsertTable:
+    return UpsertTable(os.path.join(out, "chart"), ("symbol", "start"))
+
+
+def chart_table(spark: SparkSession, out: str) -> DataFrame:
+    """Every point of the chart as last revised."""
+    return _chart(out).read(spark)
+
+
+def start_price_board(frames: DataFrame, subscriptions: DataFrame, closes: DataFrame, out: str, checkpoint: str, *,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Keep one row per symbol in ``<out>/board``: its latest price, the day's
+    high, low and traded size, and the change since the last close before that
+    day. ``closes`` has one row per ``symbol`` and ``day`` (see
+    ``operators.bars.daily_closes``). No trade is dropped as late; state grows by
+    one row per symbol and day. See ``board_table``."""
+    forwarded = forwarded_records(classify_frames(frames, subscriptions))
+    ticks = with_payload(forwarded, F.col("value").cast("string"), ("symbol", "price", "size", "time"), keep=("frame_id", "received_at"))
+    priced = ticks.where(F.col("time").isNotNull() & F.col("price").isNotNull())
+    days = priced.groupBy("symbol", utc_day(F.col("time")).alias("day")).agg(
+        F.max(F.struct("time", "received_at", "frame_id", "price")).alias("last"), F.max("price").alias("day_high"),
+        F.min("price").alias("day_low"), total_size(F.col("size")).alias("day_size"))
+    known = closes.select(F.col("symbol").alias("_symbol"), F.col("day").alias("_day"), "close")
+
+    def sink(df, i):
+        rows = df.join(known, (F.col("symbol") == F.col("_symbol")) & (F.col("_day") < F.col("day")), "left")
+        rows = rows.groupBy(*df.columns).agg(F.max_by("close", "_day").alias("previous_close"))
+        if not rows.isEmpty():
+            _board(out).write(rows.select("symbol", F.col("last.price").alias("last_price"), F.col("last.time").alias("last_time"), "day",
+                                          "day_high", "day_low", "day_size", "previous_close"), i)
+    return _start(days, sink, checkpoint, trigger, "update")
+
+
+def _board(out: str) -> UpsertTable:
+    # A batch may change an earlier day only, so the day decides before the batch.
+    return UpsertTable(os.path.join(out, "board"), ("symbol",), newest=("day",))
+
+
+def board_table(spark: SparkSession, out: str) -> DataFrame:
+    change = F.try_divide(F.col("last_price") - F.col("previous_close"), F.col("previous_close")) * 100
+    return _board(out).read(spark).withColumn("change_pct", change)
 
 
 class BrokerSecondWatermark:
@@ -296,6 +404,10 @@ class BrokerSecondWatermark:
     def _path(self, i: int) -> str:
         return os.path.join(self.folder, f"{BATCH}={i}")
 
+    def latest(self, spark: SparkSession, i: int) -> DataFrame:
+        """One row: the watermark ``wm_us`` of the last broker second so far."""
+        return spark.read.parquet(self._path(i)).agg(F.max_by("wm_us", "batch").alias("wm_us"))
+
     def mark(self, ticks: DataFrame, i: int) -> DataFrame:
         """``ticks`` (timed, with their broker second ``batch``) with
         ``watermark`` and ``late``."""
@@ -329,6 +441,33 @@ def start_late_split(records: DataFrame, out: str, checkpoint: str, *, delay="1
     return _start(records, sink, checkpoint, trigger)
 
 
+def start_dedupe_ticks(records: DataFrame, out: str, checkpoint: str, *, delay="1 minute",
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Append the first copy of every record by arrival to ``<out>/kept``
+    (partitioned by key). Records without an event time and late ones (see
+    ``BrokerSecondWatermark``) are dropped.
+
+    Copies have the same event time, so a value is remembered until the watermark
+    passes it: from then on, copies are late. Each micro-batch writes the values
+    to remember to ``<out>/seen``, which the next one reads."""
+    clock = BrokerSecondWatermark(os.path.join(out, "watermarks"), delay)
+    seen, kept = BatchFolder(os.path.join(out, "seen")), BatchFolder(os.path.join(out, "kept"), "key")
+
+    def sink(df, i):
+        timed = with_payload(with_record_arrival(df), F.col("value").cast("string"), ("time",)).where(F.col("time").isNotNull())
+        marked = clock.mark(with_batch(timed, "timestamp"), i)
+        first = first_copies(marked.where("NOT late"), by=("value", "time")).withColumn("digest", F.sha2("value", 256))
+        known = None
+        if i > 0:
+            known = df.sparkSession.read.parquet(seen.path_of(i - 1))
+            first = first.join(known, "digest", "left_anti")
+        kept.write(first.select("partition", "offset", "key", "value", F.col("timestamp").alias("broker_time"), "digest", "time"), i)
+        new = df.sparkSession.read.parquet(kept.path_of(i)).select("digest", "time")
+        held = new if known is None else new.union(known.select("digest", "time"))
+        seen.write(held.join(clock.latest(df.sparkSession, i)).where("wm_us IS NULL OR unix_micros(time) > wm_us").drop("wm_us"), i)
+    return _start(records, sink, checkpoint, trigger)
+
+
 def kept_records(spark: SparkSession, out: str) -> DataFrame:
     """The records that ``start_late_split`` kept, as a stream in the topic's layout."""
     return read_records_stream(spark, os.path.join(out, "split", "*", "late=false"))

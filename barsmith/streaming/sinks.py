@@ -19,8 +19,11 @@ class BatchFolder:
         self.path = path
         self.partition_key = partition_key
 
+    def path_of(self, batch_id: int) -> str:
+        return os.path.join(self.path, f"{BATCH}={batch_id}")
+
     def write(self, df: DataFrame, batch_id: int) -> None:
-        path = os.path.join(self.path, f"{BATCH}={batch_id}")
+        path = self.path_of(batch_id)
         if self.partition_key:
             write_by_key(df, path, self.partition_key, mode="overwrite")
         else:
@@ -40,6 +43,12 @@ class UpsertTable(BatchFolder):
         super().__init__(path)
         self.keys, self.newest = tuple(keys), (*newest, BATCH)
 
+    def append(self, df: DataFrame) -> None:
+        """Rows that come after all micro-batches so far, such as corrections
+        once the stream has stopped."""
+        last = df.sparkSession.read.parquet(self.path).agg(F.max(BATCH)).first()[0]
+        self.write(df, last + 1)
+
     def read(self, spark: SparkSession) -> DataFrame:
         log = spark.read.parquet(self.path)
         cols = [c for c in log.columns if c not in self.keys and c != BATCH]
