@@ -462,7 +462,7 @@ def start_dedupe_ticks(records: DataFrame, out: str, checkpoint: str, *, delay="
             known = df.sparkSession.read.parquet(seen.path_of(i - 1))
             first = first.join(known, "digest", "left_anti")
         kept.write(first.select("partition", "offset", "key", "value", F.col("timestamp").alias("broker_time"), "digest", "time"), i)
-        new = df.sparkSession.read.parquet(kept.path_of(i)).select("digest", "time")
+        new = df.sparkSession.read.schema("digest string, time timestamp").parquet(kept.path_of(i)).select("digest", "time")
         held = new if known is None else new.union(known.select("digest", "time"))
         seen.write(held.join(clock.latest(df.sparkSession, i)).where("wm_us IS NULL OR unix_micros(time) > wm_us").drop("wm_us"), i)
     return _start(records, sink, checkpoint, trigger)

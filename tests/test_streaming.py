@@ -137,7 +137,7 @@ def test_feed_to_bars_service_chains_its_checkpointed_streams(spark, tmp_path, s
     frames = read_frames_stream(spark, os.path.join(sf001_dir, "feed_frames*.parquet"))
     subs = read_table(spark, sf001_dir, "subscriptions")
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    for query in jobs.start_feed_to_bars(spark, frames, subs, out, ck, trigger=ONE_FILE_PER_BATCH):
+    for query in jobs.start_feed_service(jobs.start_final_bars, spark, frames, subs, out, ck, trigger=ONE_FILE_PER_BATCH):
         _run(query)
     raw = spark.read.parquet(os.path.join(out, "raw"))
     assert raw.groupBy("key").agg(F.countDistinct("partition").alias("n")).where("n > 1").count() == 0
@@ -156,7 +156,7 @@ def test_dedupe_stream_drops_a_resend_within_the_watermark(spark, tmp_path):
     again = [record(payload("2330", 1000, 103.0, 20, 70, True), "2330", 0, 99, T0 + dt.timedelta(seconds=2))]
     write_records(spark, os.path.join(src, "batch-002.parquet"), again, 1_700_000_002)
     _run(jobs.start_dedupe_ticks(_source(spark, src), out, ck, trigger=ONE_FILE_PER_BATCH))
-    offsets = sorted(r.offset for r in spark.read.parquet(out).collect())
+    offsets = sorted(r.offset for r in spark.read.parquet(os.path.join(out, "kept")).collect())
     assert offsets == [1, 2, 3, 4, 5, 6, 7, 8]
 
 
