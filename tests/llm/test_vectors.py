@@ -66,3 +66,10 @@ def test_components_of_chains_and_stars(spark):
     links = [(int(a), int(b)) for a, b in draw.permutation(chain + star + [(7, 7), (9, 8), (8, 9)])]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
     assert got == {**{i: 100 for i in range(101, 141)}, **{500 + i: 500 for i in range(1, 50)}, 9: 8}
+
+
+def test_large_components_rank_by_their_size(spark):
+    rows = [(0, [1.0, 1.0]), (1, [200_000.0, 0.0]), (2, [300_000.0, 0.0]), (3, [3e9, -1.0]), (4, [-3e9, 5.0])]
+    df = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = top_inner_products(df, F.col("vec_id") == 0, k=3).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(3, 64 * 64 * (3 * 10**9 - 1)), (2, 64 * 64 * 300_000), (1, 64 * 64 * 200_000)]
