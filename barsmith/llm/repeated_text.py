@@ -27,6 +27,26 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return scan.span_hashes(data, starts, ends), upto
 
 
+def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Positions of all spans, end to end."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+
+
+def word_numbers(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each word of the texts, equal for equal words alone, and the
+    number of words of each text."""
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    starts, ends, upto = scan.words(data, np.cumsum([0, *map(len, texts)]))
+    _, first, number = np.unique(scan.span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+    size, like = ends - starts, first[number]
+    if not (np.array_equal(size, size[like]) and np.array_equal(data[_spans(starts, size)], data[_spans(starts[like], size)])):
+        known: dict[bytes, int] = {}  # two words share a hash
+        raw = data.tobytes()
+        number = np.array([known.setdefault(raw[a:b], len(known)) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)], np.int64)
+    return number, np.diff(upto)
+
+
 def _run_hashes(words: np.ndarray, size: int) -> np.ndarray:
     out = words[:max(0, len(words) - size + 1)].copy()
     for i in range(1, size):
@@ -35,7 +55,8 @@ def _run_hashes(words: np.ndarray, size: int) -> np.ndarray:
 
 
 def _anchors(words: np.ndarray, upto: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, first word and anchor of every window."""
+    """Text number, first word and anchor of every window. Anchors have 48 bits;
+    two runs that share one only bring more text together."""
     least, have, want = _run_hashes(words, _GRAM), 1, window - _GRAM + 1
     while have < want:
         step = min(have, want - have)
@@ -44,7 +65,7 @@ def _anchors(words: np.ndarray, upto: np.ndarray, window: int) -> tuple[np.ndarr
     count = np.maximum(np.diff(upto) - window + 1, 0)
     text = np.repeat(np.arange(len(count)), count)
     at = np.arange(len(text)) + np.repeat(upto[:-1] - np.cumsum(count) + count, count)
-    return text, at, least[at].view(np.int64) & ~_HOT
+    return text, at, (least[at] >> np.uint64(16)).view(np.int64) & ~_HOT
 
 
 def _runs(new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,11 +144,12 @@ def _packed(docs: DataFrame) -> DataFrame:
     """``id`` and compressed ``text``, so that moving texts costs less."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd", compression_level=6)
         for batch in batches:
             raw = [t.encode() for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array([len(r) for r in raw], pa.int64()),
-                 pa.array([pa.compress(r, "zstd", asbytes=True) for r in raw], pa.binary())], ["id", "bytes", "packed"])
+                 pa.array([codec.compress(r, asbytes=True) for r in raw], pa.binary())], ["id", "bytes", "packed"])
 
     return docs.mapInArrow(run, "id bigint, bytes bigint, packed binary")
 
@@ -145,13 +167,15 @@ def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, pa.Array]
 
 
 def _passages(texts: DataFrame, window: int) -> DataFrame:
-    """Text around shared anchors: (shard, doc, first word, word hashes). Around
+    """Text around shared anchors: (shard, doc, first word, text). Around
     an anchor of very many documents every window goes its own way."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch, text_column in _unpacked(whole):
-                words, upto = _word_hashes(text_column)
+                data, offsets = scan.utf8(text_column)
+                starts, stops, upto = scan.words(data, offsets)
+                words = scan.span_hashes(data, starts, stops)
                 text, at, anchor = _anchors(words, upto, window)
                 lists = batch.column("anchors")
                 listed = lists.flatten().to_numpy()
@@ -168,31 +192,31 @@ def _passages(texts: DataFrame, window: int) -> DataFrame:
                 lo, hi = _runs(new)
                 first, size = at[lo], at[hi - 1] - at[lo] + window
                 shard = np.where(hot[lo], _run_hashes(words, window)[first].view(np.int64), anchor[lo])
-                take = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
-                short = (words[take] >> np.uint64(32)).astype(np.uint32)
-                ends = np.append(0, np.cumsum(size)).astype(np.int32) * 4
+                begin, length = starts[first], stops[first + size - 1] - starts[first]
+                ends = np.append(0, np.cumsum(length)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(shard), pa.array(batch.column("id").to_numpy()[text[lo]]),
                      pa.array((first - upto[text[lo]]).astype(np.int32)),
-                     pa.Array.from_buffers(pa.binary(), len(lo), [None, pa.py_buffer(ends), pa.py_buffer(short.tobytes())])],
+                     pa.Array.from_buffers(pa.binary(), len(lo), [None, pa.py_buffer(ends), pa.py_buffer(data[_spans(begin, length)])])],
                     ["shard", "doc", "at", "words"])
 
     return texts.mapInArrow(run, "shard bigint, doc bigint, at int, words binary")
 
 
-def earliest_documents(words: np.ndarray, size: np.ndarray, doc: np.ndarray, window: int) -> np.ndarray:
+def earliest_documents(passages: list[bytes], doc: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """For every window of every passage, end to end, the smallest document
-    that has its words. Passages are given by their word hashes end to end,
-    their lengths and their documents."""
-    ends = np.cumsum(size)
-    _, first, same = np.unique(scan.span_hashes(words, ends - size, ends), return_index=True, return_inverse=True)
+    that has its words; and the number of words of each passage."""
+    known: dict[bytes, int] = {}
+    same = np.fromiter((known.setdefault(p, len(known)) for p in passages), np.int64, len(passages))
+    words, size = word_numbers([*known])
+    ends, first = np.cumsum(size), np.arange(len(size))
     least = np.full(len(first), np.iinfo(np.int64).max)
     np.minimum.at(least, same, doc)
     # Index the distinct passages, each closed by the symbol 0.
     length = size[first] + 1
     stop = np.cumsum(length)
     take = np.repeat((ends - size)[first] - stop + length, length) + np.arange(stop[-1])
-    sequence = np.unique(words, return_inverse=True)[1][np.minimum(take, len(words) - 1)] + 1
+    sequence = words[np.minimum(take, len(words) - 1)] + 1
     sequence[stop - 1] = 0
     index = FmIndex(sequence, depth=window)
     owner = np.repeat(np.arange(len(first)), length)
@@ -215,7 +239,7 @@ def earliest_documents(words: np.ndarray, size: np.ndarray, doc: np.ndarray, win
         out[live] = np.minimum.reduceat(docs, edges)[::2][which]
     each = count[same]
     upto = np.cumsum(count) - count
-    return out[np.repeat(upto[same] - np.cumsum(each) + each, each) + np.arange(each.sum())]
+    return out[_spans(upto[same], each)], size[same]
 
 
 def _repeats(passages: DataFrame, window: int, index_words: int) -> DataFrame:
@@ -226,7 +250,7 @@ def _repeats(passages: DataFrame, window: int, index_words: int) -> DataFrame:
         for batch in batches:
             have = pa.Table.from_batches([batch])
             rest = have if rest is None else pa.concat_tables([rest, have])
-            if rest.column("words").nbytes >= 4 * index_words:
+            if rest.column("words").nbytes >= 6 * index_words:
                 rest = rest.combine_chunks()
                 yield search(rest)
                 # The last shard may go on: keep the first document of each of its passages.
@@ -241,9 +265,8 @@ def _repeats(passages: DataFrame, window: int, index_words: int) -> DataFrame:
 
     def search(have: pa.Table) -> pa.RecordBatch:
         raw = have.column("words").to_pylist()
-        size = np.fromiter(map(len, raw), np.int64, len(raw)) // 4
         doc, at = have.column("doc").to_numpy(), have.column("at").to_numpy()
-        earliest = earliest_documents(np.frombuffer(b"".join(raw), np.uint32), size, doc, window)
+        earliest, size = earliest_documents(raw, doc, window)
         count = size - window + 1
         passage = np.repeat(np.arange(len(raw)), count)
         word = np.repeat(at - np.cumsum(count) + count, count) + np.arange(len(passage))

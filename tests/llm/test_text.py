@@ -260,3 +260,13 @@ def test_pieces_that_share_a_hash_stay_apart(library):
     texts = [word, word.translate(str.maketrans("ab", "ba")), word + " " + word[:9]]
     for text, ids in zip(texts, bpe.encode(texts, bpe.default_tokenizer()), strict=True):
         assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_templates_with_other_numbers_are_not_repeats(spark):
+    """The numbers share 32 bits of a common word hash; the last two texts are
+    words of two letters whose order has equal polynomial hashes."""
+    tail = " ".join(f"w{i}" for i in range(12))
+    word = ["ab"[i.bit_count() % 2] for i in range(2048)]
+    texts = [f"194340 {tail}", f"344252 {tail}", " ".join(word[:1024]), " ".join(word[1024:])]
+    got = remove_repeats(docs(spark, enumerate(texts))).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in got} == brute_repeats([*enumerate(texts)], 13)
