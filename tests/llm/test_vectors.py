@@ -59,6 +59,17 @@ def test_links_equal_brute_force(spark):
     assert near_duplicate_vectors(table(spark, vectors).where("false")).count() == 0
 
 
+def test_equal_vectors_count_each_copy(spark):
+    """Made-up case: one vector fills most of the table, beside a near copy
+    and two strangers."""
+    hot, near = [1.0] * 16, [1.0] * 15 + [1.01]
+    rows = [[1.0] + [0.0] * 15, near, *[hot] * 20_000, [0.0] * 15 + [1.0]]
+    got = near_duplicate_vectors(table(spark, np.array(rows, np.float32)))
+    told = {tuple(r) for r in got.select(F.when(F.col("vec_id").between(2, 20_001), -1).otherwise(F.col("vec_id")),
+                                         "n_links", "component_id", "kept").collect()}
+    assert told == {(0, 0, 0, True), (1, 20_000, 1, True), (-1, 20_000, 1, False), (20_002, 0, 20_002, True)}
+
+
 def test_components_of_chains_and_stars(spark):
     draw = np.random.default_rng(9)
     chain = [(i, i + 1) for i in range(100, 140)]
