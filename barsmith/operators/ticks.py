@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions import arrival_key, event_time_from_micros, parse_objects
+from barsmith.functions.time import MICROS_PER_SECOND
 from barsmith.schemas import TICK_FIELDS, TICK_PAYLOAD_SCHEMA
 
 ARRIVAL = "arrival"
@@ -72,6 +73,24 @@ def parse_ticks(records: DataFrame, fields=TICK_FIELDS, *, with_arrival: bool =
     return t.select(*fields, "partition", "offset", "broker_time", *extra)
 
 
+def shift_records(records: DataFrame, days: int) -> DataFrame:
+    """Raw topic records to send again ``days`` days later: ``partition``,
+    ``offset``, ``key``, ``value`` with the trade's own ``time`` moved as well,
+    and ``send_at``. All other bytes of the value stay.
+
+    A value without a usable time stays as it is. So does one whose field name
+    is written with escapes or comes after lists or objects more than five deep."""
+    moved = with_payload(records.select("partition", "offset", "key", "value", "timestamp"), F.col("value").cast("string"), ("time",))
+    micros = days * 86_400 * MICROS_PER_SECOND
+    # One character per byte, so that text that isn't valid UTF-8 comes back unchanged.
+    text = F.decode("value", "ISO-8859-1")
+    own_time = r'^(?<head>\s*+\{(?:' + _PIECE + r')*"time"\s*+:\s*+"?)-?[0-9]++'
+    later = F.regexp_replace(text, F.lit(own_time), F.concat(F.lit("${head}"), F.unix_micros("time") + micros))
+    return moved.select("partition", "offset", "key",
+                        F.when(F.col("time").isNull(), F.col("value")).otherwise(F.encode(later, "ISO-8859-1")).alias("value"),
+                        F.timestamp_micros(F.unix_micros("timestamp") + micros).alias("send_at"))
+
+
 def with_record_arrival(records: DataFrame) -> DataFrame:
     """Add the arrival-order key to raw topic records."""
     return records.withColumn(ARRIVAL, arrival_key(F.col("timestamp"), F.col("partition"), F.col("offset")))

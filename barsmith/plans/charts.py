@@ -1,4 +1,5 @@
-"""Tables behind price charts: candlesticks, and bars repaired after the fact."""
+"""Tables behind price charts: candlesticks, the market as one line, symbols that
+move alike, and bars repaired after the fact."""
 
 from functools import reduce
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from barsmith.operators.bars import encode_bars
 from barsmith.operators.candles import candles, merge_candles
 from barsmith.operators.corrections import corrected_bars
+from barsmith.operators.market import market_line, most_correlated, price_moves
 from barsmith.operators.replay import mark_late, with_batch
 from barsmith.plans.common import BAR_FIELDS, load_ticks, materialize, output_folder, sub
 from barsmith.plans.replay import DELAY, final_bars
@@ -32,6 +34,20 @@ def candle_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return reduce(DataFrame.union, named)
 
 
+def market_line_1s(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole market as one line by the second: the mean change of all
+    symbols since their first trade of the day, with risers and fallers."""
+    return market_line(load_ticks(spark, data_dir, ("symbol", "price", "time"), with_arrival=True))
+
+
+def correlated_symbols(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """For each symbol, the ten others to show beside it: those whose
+    five-minute price moves correlate most with its own."""
+    out = output_folder(spark, "correlated_symbols", out_dir)
+    moves = price_moves(load_ticks(spark, data_dir, ("symbol", "price", "time"), with_arrival=True))
+    return most_correlated(materialize(moves, sub(out, "moves")))
+
+
 def correct_late_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, live_bars: str | None = None) -> DataFrame:
     """Recompute the seconds from which the bar stream dropped late trades,
     publish them as keyed JSON records and put them in place of the stream's.
@@ -67,3 +83,33 @@ JOIN (SELECT symbol, date_trunc('second', time) AS start, count(*) AS late_ticks
   ON b.symbol IS NOT DISTINCT FROM n.symbol AND b.start = n.start
 LEFT JOIN streamed s ON b.symbol IS NOT DISTINCT FROM s.symbol AND b.start = s.start
 """
+
+MARKET_LINE_SQL = """
+WITH t AS (SELECT symbol, price, CAST(time AS DATE) AS day, date_trunc('second', time) AS start,
+                  row_number() OVER (ORDER BY time, broker_time, "partition", "offset") AS n
+           FROM ticks WHERE symbol IS NOT NULL AND time IS NOT NULL AND price > 0),
+opened AS (SELECT symbol, day, arg_min(price, n) AS opening FROM t GROUP BY ALL),
+latest AS (SELECT symbol, day, start, arg_max(price, n) AS price FROM t GROUP BY ALL),
+seconds AS (SELECT DISTINCT t.day, t.start, o.symbol, opening FROM t JOIN opened o ON t.day = o.day)
+SELECT s.start, count(*) AS symbols, 100 * avg(price / opening) AS line,
+       count(*) FILTER (price > opening) AS risen, count(*) FILTER (price < opening) AS fallen
+FROM seconds s ASOF JOIN latest l ON s.symbol = l.symbol AND s.day = l.day AND s.start >= l.start
+GROUP BY s.start
+"""
+
+CORRELATED_SYMBOLS_SQL = """
+WITH t AS (SELECT symbol, price, CAST(time AS DATE) AS day, epoch_us(time) // 300000000 AS slot,
+                  row_number() OVER (ORDER BY time, broker_time, "partition", "offset") AS n
+           FROM ticks WHERE symbol IS NOT NULL AND time IS NOT NULL AND price > 0),
+latest AS (SELECT symbol, day, slot, arg_max(price, n) AS price FROM t GROUP BY ALL),
+slots AS (SELECT day, unnest(range(min(slot), max(slot) + 1)) AS slot FROM t GROUP BY day),
+grid AS (SELECT symbol, day, slot FROM slots, (SELECT DISTINCT symbol FROM t)),
+prices AS (SELECT g.*, price FROM grid g ASOF JOIN latest l ON g.symbol = l.symbol AND g.day = l.day AND g.slot >= l.slot),
+moves AS (SELECT symbol, slot, ln(price) - ln(lag(price) OVER (PARTITION BY symbol, day ORDER BY slot)) AS move FROM prices),
+pairs AS (SELECT a.symbol, b.symbol AS peer, round(corr(a.move, b.move), 6) AS correlation, count(*) AS slots
+          FROM moves a JOIN moves b ON a.slot = b.slot AND a.symbol <> b.symbol
+          WHERE a.move IS NOT NULL AND b.move IS NOT NULL
+          GROUP BY ALL HAVING count(*) >= 30 AND min(a.move) < max(a.move) AND min(b.move) < max(b.move))
+SELECT symbol, CAST(row_number() OVER (PARTITION BY symbol ORDER BY correlation DESC, peer) AS INT) AS rank, peer, correlation, slots
+FROM pairs QUALIFY rank <= 10
+"""

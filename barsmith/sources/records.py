@@ -45,12 +45,17 @@ def to_keyed(df: DataFrame, key: str, value: str) -> DataFrame:
     return df.select(F.col(key).cast("binary").alias("key"), F.col(value).cast("binary").alias("value"))
 
 
-def write_by_key(df: DataFrame, path: str, key: str = "key", *, buckets: int = 16, mode: str = "append") -> None:
+def write_by_key(df: DataFrame, path: str, key: str = "key", *, buckets: int = 16, mode: str = "append", order: tuple = ()) -> None:
     """Write ``df`` into one folder per bucket of ``key``, so that a key stays
     in one folder as it does in one topic partition. Several tasks share a
-    large bucket, so a hot key doesn't hold up the write."""
-    bucket = F.pmod(F.hash(F.col(key)), F.lit(buckets))
-    df.withColumn("key_bucket", bucket).hint("rebalance", "key_bucket").write.mode(mode).partitionBy("key_bucket").parquet(path)
+    large bucket, so a hot key doesn't hold up the write. With ``order``, the
+    folder's files by name hold its rows in the order of those columns."""
+    dealt = df.withColumn("key_bucket", F.pmod(F.hash(F.col(key)), F.lit(buckets)))
+    if order:
+        dealt = dealt.repartitionByRange("key_bucket", *order).sortWithinPartitions("key_bucket", *order)
+    else:
+        dealt = dealt.hint("rebalance", "key_bucket")
+    dealt.write.mode(mode).partitionBy("key_bucket").parquet(path)
 
 
 def write_keyed_records(records: DataFrame, path: str | None = None, *, kafka: dict | None = None,

@@ -89,6 +89,13 @@ def live_bars_table(spark: SparkSession, out: str) -> DataFrame:
     return _live_bars(out).read(spark).select(*BAR_COLUMNS)
 
 
+def compact_live_bars(spark: SparkSession, out: str) -> None:
+    """Fold the small files of ``start_live_bars`` into few, between two runs of
+    the stream. It goes on with the same checkpoint."""
+    _live_bars(out).compact(spark)
+    _latest_bars(out).compact(spark)
+
+
 def latest_bar_table(spark: SparkSession, out: str) -> DataFrame:
     """Each symbol's latest bar, open ones included."""
     return _latest_bars(out).read(spark).select(*BAR_COLUMNS)

@@ -1,8 +1,10 @@
 """Idempotent micro-batch sinks for ``foreachBatch``."""
 
 import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.operators.bars import encode_bars
@@ -37,7 +39,11 @@ class UpsertTable(BatchFolder):
     """Table keyed by ``keys``: each micro-batch lands its changed rows; the
     current table is the latest row per key across batches (merge on read).
     Of two rows of a key, the one greater in the columns ``newest`` wins, then
-    the later batch."""
+    the later batch.
+
+    ``compact`` folds all micro-batches so far into few files beside the table,
+    in ``<path>_compacted``. Readers then open those and later micro-batches
+    only. Folded batches stay on disk; nothing reads them any more."""
 
     def __init__(self, path: str, keys: tuple, newest: tuple = ()):
         super().__init__(path)
@@ -49,8 +55,33 @@ class UpsertTable(BatchFolder):
         last = df.sparkSession.read.parquet(self.path).agg(F.max(BATCH)).first()[0]
         self.write(df, last + 1)
 
+    def _last_compaction(self, spark: SparkSession) -> Row | None:
+        try:
+            done = spark.read.schema("upto int, folder string").parquet(f"{self.path}_compacted/done")
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+        return done.orderBy(F.desc("upto")).first()
+
+    def compact(self, spark: SparkSession) -> None:
+        """Fold the micro-batches so far. Run it while the stream is stopped.
+
+        Readers learn of the new files by one row that is written last, so a
+        compaction that fails half-way changes nothing for them."""
+        last, done = spark.read.parquet(self.path).agg(F.max(BATCH)).first()[0], self._last_compaction(spark)
+        if last is None or (done and done.upto == last):
+            return
+        folder = uuid.uuid4().hex
+        self.read(spark).hint("rebalance").write.parquet(f"{self.path}_compacted/{folder}")
+        told = spark.createDataFrame([(last, folder)], "upto int, folder string")
+        told.coalesce(1).write.mode("append").parquet(f"{self.path}_compacted/done")
+
     def read(self, spark: SparkSession) -> DataFrame:
-        log = spark.read.parquet(self.path)
+        log, done = spark.read.parquet(self.path), self._last_compaction(spark)
+        if done:
+            folded = spark.read.parquet(f"{self.path}_compacted/{done.folder}").withColumn(BATCH, F.lit(done.upto))
+            log = folded.unionByName(log.where(F.col(BATCH) > done.upto))
         cols = [c for c in log.columns if c not in self.keys and c != BATCH]
         latest = log.groupBy(*self.keys).agg(*[F.max_by(c, F.struct(*self.newest)).alias(c) for c in cols])
         return latest.select(*[c for c in log.columns if c != BATCH])
