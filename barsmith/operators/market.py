@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from barsmith.functions import duration_micros, floor_time, utc_day
 
 _DAY = 86_400_000_000
+_CHUNK = 1 << 20  # doubles that one step in a Python worker makes at a time
 
 
 def _closing_prices(ticks: DataFrame, width) -> DataFrame:
@@ -58,18 +59,20 @@ def price_moves(ticks: DataFrame, width="5 minutes") -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            for ticked in batch["prices"]:
-                slot = np.array([t["slot"] for t in ticked], np.int64)
-                which = np.searchsorted(starts, slot, side="right") - 1
-                price = np.full(places[-1], np.nan)
-                price[places[which] + slot - starts[which]] = np.log([t["price"] for t in ticked])
-                moves = [np.diff(pd.Series(price[a:b]).ffill().to_numpy()) for a, b in zip(places, places[1:], strict=False)]
-                out.append(np.concatenate(moves).tobytes())
-            yield pd.DataFrame({"symbol": batch["symbol"], "moves": out})
+            rows = max(1, _CHUNK // int(places[-1]))
+            for part in (batch[i:i + rows] for i in range(0, len(batch), rows)):
+                out = []
+                for slot, ticked in zip(part["slot"], part["price"], strict=True):
+                    which = np.searchsorted(starts, slot, side="right") - 1
+                    price = np.full(places[-1], np.nan)
+                    price[places[which] + slot - starts[which]] = np.log(ticked)
+                    moves = [np.diff(pd.Series(price[a:b]).ffill().to_numpy()) for a, b in zip(places, places[1:], strict=False)]
+                    out.append(np.concatenate(moves).tobytes())
+                yield pd.DataFrame({"symbol": part["symbol"], "moves": out})
 
     by_symbol = slots.groupBy("symbol").agg(F.collect_list(F.struct("slot", "price")).alias("prices"))
-    return by_symbol.mapInPandas(run, "symbol string, moves binary")
+    # Two lists of numbers reach Python as arrays; a list of structs would become an object for each slot.
+    return by_symbol.select("symbol", "prices.slot", "prices.price").mapInPandas(run, "symbol string, moves binary")
 
 
 def _correlations(a: np.ndarray, b: np.ndarray, least_slots: int) -> tuple[np.ndarray, np.ndarray]:
@@ -87,15 +90,37 @@ def _correlations(a: np.ndarray, b: np.ndarray, least_slots: int) -> tuple[np.nd
     return np.where(usable, np.round((a @ b.T - sum_a * sum_b / some) / scale, 6), -np.inf), n
 
 
-def most_correlated(moves: DataFrame, k: int = 10, least_slots: int = 30, block_bytes: int = 1 << 25) -> DataFrame:
+def _best_peers(a: np.ndarray, b: np.ndarray, same: bool, k: int, least_slots: int) -> tuple[np.ndarray, ...]:
+    """The ``k`` rows of ``b`` that correlate most with each row of ``a``, but not a
+    row with itself where both are the ``same``: row in ``a``, row in ``b``,
+    correlation, slots. Only some rows of ``a`` meet all of ``b`` at a time, so
+    memory doesn't grow with the number of pairs."""
+    rows, out = max(1, _CHUNK // max(1, len(b))), []
+    for i in range(0, max(1, len(a)), rows):
+        found, n = _correlations(a[i:i + rows], b, least_slots)
+        if same:
+            own = np.arange(len(found))
+            found[own, i + own] = -np.inf
+        top = np.argsort(-found, axis=1, kind="stable")[:, :k]
+        row, top = np.repeat(np.arange(len(top)), top.shape[1]), top.ravel()
+        live = found[row, top] > -np.inf
+        row, top = row[live], top[live]
+        out.append((i + row, top, found[row, top], n[row, top].astype(np.int64)))
+    return tuple(map(np.concatenate, zip(*out, strict=True)))
+
+
+def most_correlated(moves: DataFrame, k: int = 10, least_slots: int = 30, block_bytes: int = 1 << 25,
+                    block_symbols: int = 1 << 12) -> DataFrame:
     """The ``k`` symbols whose ``price_moves`` correlate most with each
     symbol's own: ``symbol``, ``rank`` (from 1, ties by peer), ``peer``,
     ``correlation`` and ``slots``. ``moves`` is read twice, so it should be a
     written table.
 
-    Symbols are dealt into blocks of about ``block_bytes`` of moves. Each pair of
-    blocks is a task of its own that passes on only its ``k`` best per symbol."""
-    blocks = max(1, -(-(moves.agg(F.sum(F.length("moves"))).first()[0] or 0) // block_bytes))
+    Symbols are dealt into blocks of about ``block_bytes`` of moves and at most
+    about ``block_symbols``. Each pair of blocks is a task of its own that passes
+    on only its ``k`` best per symbol."""
+    size, symbols = moves.agg(F.sum(F.length("moves")), F.count("*")).first()
+    blocks = max(1, -(-(size or 0) // block_bytes), -(-symbols // block_symbols))
     own = F.pmod(F.xxhash64("symbol"), F.lit(blocks)).cast("int")
     dealt = (moves.withColumn("block", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
              .withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")}))
@@ -108,15 +133,8 @@ def most_correlated(moves: DataFrame, k: int = 10, least_slots: int = 30, block_
         out = []
         for here, there in {(i, j), (j, i)}:
             a, b = np.flatnonzero(block == here), np.flatnonzero(block == there)
-            found, n = _correlations(values[a], values[b], least_slots)
-            found[a[:, None] == b] = -np.inf
-            top = np.argsort(-found, axis=1, kind="stable")[:, :k]
-            row = np.repeat(np.arange(len(a)), top.shape[1])
-            top = top.ravel()
-            live = found[row, top] > -np.inf
-            row, top = row[live], top[live]
-            out.append(pd.DataFrame({"symbol": names[a[row]], "peer": names[b[top]], "correlation": found[row, top],
-                                     "slots": n[row, top].astype(np.int64)}))
+            row, top, correlation, slots = _best_peers(values[a], values[b], here == there, k, least_slots)
+            out.append(pd.DataFrame({"symbol": names[a[row]], "peer": names[b[top]], "correlation": correlation, "slots": slots}))
         return pd.concat(out)
 
     pairs = dealt.groupBy("i", "j").applyInPandas(best, "symbol string, peer string, correlation double, slots bigint")

@@ -3,13 +3,15 @@ and compacted tables. Trades are made up for these tests."""
 
 import glob
 import os
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.operators.bars import vwap_bars
-from barsmith.operators.market import market_line, most_correlated, price_moves
+from barsmith.operators.market import _best_peers, market_line, most_correlated, price_moves
 from barsmith.operators.ticks import parse_ticks, shift_records
 from barsmith.plans import charts, ticks
 from barsmith.plans.common import DECODED_TICKS_SQL, with_views
@@ -61,6 +63,19 @@ def test_market_tables_of_no_ticks(spark):
     assert market_line(none).count() == 0 and most_correlated(price_moves(none)).count() == 0
 
 
+def test_peers_of_many_symbols_are_found_in_little_memory():
+    moves = np.random.default_rng(5).normal(size=(3000, 40))
+    tracemalloc.start()
+    row, peer, correlation, slots = _best_peers(moves, moves, True, 2, 30)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3000 * 3000 * 8 * 2  # two numbers per pair; the whole table takes several
+    whole = np.round(np.corrcoef(moves), 6)
+    np.fill_diagonal(whole, -np.inf)
+    assert row.tolist() == np.repeat(np.arange(3000), 2).tolist() and (slots == 40).all() and (row != peer).all()
+    assert np.allclose(correlation.reshape(-1, 2), -np.sort(-whole, axis=1)[:, :2], atol=2e-6)
+
+
 def test_only_the_own_time_of_a_record_moves(spark):
     old, new = str(EPOCH_US).encode(), str(EPOCH_US + 2 * DAY_MS * 1000).encode()
     values = [
