@@ -97,7 +97,7 @@ def test_lander_resumes_without_loss_or_repeat(spark, tmp_path):
     assert offsets == sorted(t[1] for t in GOLDEN)
 
 
-def test_live_merge_of_partial_bars_equals_the_batch_merge(spark, tmp_path):
+def test_live_merge_of_partial_bars_equals_the_batch_merge(spark, tmp_path, monkeypatch):
     from barsmith.operators.bars import encode_bars
     from barsmith.operators.published import consolidate, publications
     from barsmith.functions import arrival_key
@@ -117,7 +117,14 @@ def test_live_merge_of_partial_bars_equals_the_batch_merge(spark, tmp_path):
         path = os.path.join(src, f"b{i:03d}.parquet")
         g.to_parquet(path, index=False, coerce_timestamps="us", allow_truncated_timestamps=True)
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    plans = []
+
+    def noted(history):
+        plans.append(history._jdf.queryExecution().toString())
+        return publications(history)
+    monkeypatch.setattr(jobs, "publications", noted)
     _run(jobs.start_consolidate(_source(spark, src), out, ck, ONE_FILE_PER_BATCH))
+    assert plans and not any("from_json" in p for p in plans)  # the merge reads landed records only
     live = jobs.consolidated_table(spark, out)
     from barsmith.schemas import RECORD_SCHEMA
     decoded = decode_bars(spark.read.schema(RECORD_SCHEMA).parquet(src)).withColumn(
