@@ -155,6 +155,19 @@ def read_unevenly(records, order):
     return [r for p in order for r in records if r[3] == p]
 
 
+def test_backlog_moves_the_parts_of_bars_once(spark, tmp_path, monkeypatch):
+    plans, write = {}, backlog.BatchFolder.write
+
+    def noted(self, df, batch_id):
+        if os.path.basename(self.path) == "open":
+            plans[batch_id] = df._jdf.queryExecution().executedPlan().toString()
+        write(self, df, batch_id)
+    monkeypatch.setattr(backlog.BatchFolder, "write", noted)
+    for source in arrivals(spark, str(tmp_path / "in"), trades(seed=9), [150]):
+        run(backlog.start_backlog_bars(source, str(tmp_path / "out"), str(tmp_path / "ck"), [0, 1, 2], trigger=NOW))
+    assert [plans[i].count("hashpartitioning(symbol") for i in sorted(plans)] == [1, 1]
+
+
 def test_backlog_does_not_depend_on_the_reading_order(spark, tmp_path):
     records, found = trades(seed=9), []
     for n, (order, cuts) in enumerate([((0, 1, 2), [150, 400]), ((2, 0, 1), [40, 300, 500]), (None, [])]):
