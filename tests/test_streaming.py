@@ -219,6 +219,14 @@ def test_bars_behind_the_late_split_match_the_replay_across_stops(spark, tmp_pat
     assert key(jobs.latest_bar_table(spark, live)) == key(replay.stream_latest_bar_per_symbol(spark, sf001_dir))
 
 
+def test_bars_behind_the_late_split_do_not_decode_again(spark, tmp_path):
+    src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    write_batches(spark, src)
+    _run(jobs.start_late_split(_source(spark, src), out, ck, trigger=ONE_FILE_PER_BATCH))
+    plans = [jobs.stream_bars(r)._jdf.queryExecution().analyzed().toString() for r in (_source(spark, src), jobs.kept_records(spark, out))]
+    assert ["from_json" in p for p in plans] == [True, False]
+
+
 def test_a_lost_watermark_log_stops_the_stream(spark, tmp_path):
     import pytest
     from pyspark.errors import PySparkException
